@@ -111,6 +111,9 @@ DQ_SIGN_SQL = _check_sql(["PRODUCTS_002", "ORDER_ITEMS_002", "ORDER_ITEMS_003",
 DQ_RANGE_SQL = _check_sql(["REVIEW_001"])
 DQ_TIME_ORDER_SQL = _check_sql(["ORDERS_003", "ORDERS_004"])
 DQ_FOREIGN_KEY_SQL = _check_sql(["FK_"])
+DQ_ORDER_CHECKS_SQL = f"""
+SELECT check_name, failed_count, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({_check_sql(["ORDERS_00"])})"""
 QUALITY_REPORT_SQL = f"""
 SELECT check_name, failed_count, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM ({_check_sql([''])}) ORDER BY status DESC, check_name"""
