@@ -2,6 +2,7 @@
 
 from parcelflow.functions.expressions import (
     days_between,
+    exact_mean,
     haversine_km,
     mean_pct,
     pct,
@@ -9,4 +10,4 @@ from parcelflow.functions.expressions import (
     year_filter,
 )
 
-__all__ = ["days_between", "haversine_km", "mean_pct", "pct", "round_half_up", "year_filter"]
+__all__ = ["days_between", "exact_mean", "haversine_km", "mean_pct", "pct", "round_half_up", "year_filter"]

@@ -36,6 +36,17 @@ def mean_pct(flag: Column | str, places: int = 2) -> Column:
     return pct(F.sum(f), F.count(f), places)
 
 
+def exact_mean(c: Column | str, places: int = 2, scale: int = 2) -> Column:
+    """Aggregate: mean of values that carry ``scale`` decimals, rounded half-up exactly.
+
+    Summing as decimals makes the mean independent of summation order, so a
+    tie such as x.xx5 always rounds up.
+    """
+    v = _c(c).cast(f"decimal(18,{scale})")
+    return F.round(F.try_divide(F.sum(v), F.count(v).cast("decimal(20,0)")), places).cast(
+        "double")
+
+
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional days from ``earlier`` to ``later`` (exact microseconds), NULL if either is NULL."""
     return F.timestamp_diff("MICROSECOND", _c(earlier), _c(later)) / F.lit(_MICROS_PER_DAY)

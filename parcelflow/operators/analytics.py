@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions import mean_pct, pct, round_half_up, year_filter
+from parcelflow.functions import exact_mean, mean_pct, pct, round_half_up, year_filter
 
 ORDER_LEVEL_COLUMNS = [
     "order_status", "is_delivery_late", "total_delivery_days", "seller_processing_days",
@@ -188,7 +188,7 @@ def _kpi_aggs(cond, prefix: str = ""):
             f"{prefix}late_delivery_rate"),
         round_half_up(F.avg(w("total_delivery_days")), 2).alias(f"{prefix}avg_delivery_days"),
         round_half_up(F.avg(w("avg_review_score")), 2).alias(f"{prefix}avg_review_score"),
-        round_half_up(F.avg(w("distance_km")), 2).alias(f"{prefix}avg_distance_km"),
+        exact_mean(w("distance_km")).alias(f"{prefix}avg_distance_km"),
     ]
 
 

@@ -119,7 +119,7 @@ class Silver:
 def _item_order_rows(s: Silver) -> DataFrame:
     """Current items inner-joined to their current order (items without one dropped)."""
     items = s.items.select("order_id", "order_item_id", "product_id", "seller_id",
-                           "shipping_limit_date")
+                           "shipping_limit_date", "price", "freight_value")
     orders = s.orders.select("order_id", "customer_id", "order_status",
                              "order_purchase_timestamp", "order_delivered_carrier_date",
                              "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -176,11 +176,16 @@ PERFORMANCE_COLUMNS = [
 ]
 
 
-def performance_fact(s: Silver) -> DataFrame:
-    """Item-grain delivery performance fact."""
+def performance_rows(s: Silver) -> DataFrame:
+    """The performance fact with the item, order and place columns it was built from."""
     rows = with_timings(_placed_items(s))
     scores = order_review_scores(s.reviews).select("order_id", "avg_review_score")
-    return rows.join(scores, "order_id", "left").select(*PERFORMANCE_COLUMNS)
+    return rows.join(scores, "order_id", "left")
+
+
+def performance_fact(s: Silver) -> DataFrame:
+    """Item-grain delivery performance fact."""
+    return performance_rows(s).select(*PERFORMANCE_COLUMNS)
 
 
 def seller_history(perf: DataFrame, as_of=None, carrier_dates: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelflow.operators import analytics as A
 from parcelflow.operators import findings as Fd
 from parcelflow.operators import gold as G
+from parcelflow.operators import insights as I
 from parcelflow.operators.silver import current_rows
 from parcelflow.sources.tables import Tables
 
@@ -151,3 +152,34 @@ def seller_alerts(spark: SparkSession, source_dir: str, year=None, threshold: fl
 def geo_hotspots(spark: SparkSession, source_dir: str, year=None):
     perf = delivery_performance_fact(spark, source_dir)
     return Fd.geo_hotspots(A.distance_vs_late_rate(perf, year), A.state_risk(perf, year))
+
+
+# Open orders are aged at the time of the last nightly run.
+DEFAULT_AGING_AS_OF = "2025-01-01 02:00:00"
+
+
+def seller_lane_delays(spark: SparkSession, source_dir: str, year=None):
+    return I.seller_lane_delays(delivery_performance_fact(spark, source_dir), year)
+
+
+def category_delivery_performance(spark: SparkSession, source_dir: str, year=None):
+    t = Tables(spark, source_dir)
+    rows = G.performance_rows(G.Silver.from_tables(t))
+    return I.category_delivery_performance(rows, t.products, t.category_translation, year)
+
+
+def review_score_by_lateness(spark: SparkSession, source_dir: str, year=None):
+    return I.review_score_by_lateness(delivery_performance_fact(spark, source_dir), year)
+
+
+def estimated_delivery_error(spark: SparkSession, source_dir: str):
+    return I.estimated_delivery_error(silver_current_rows(spark, source_dir, "shop_orders"))
+
+
+def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
+    s = silver(spark, source_dir)
+    return I.risk_score_backtest(G.performance_fact(s), s.orders, as_of)
+
+
+def open_order_aging(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AGING_AS_OF):
+    return I.open_order_aging(silver_current_rows(spark, source_dir, "shop_orders"), as_of)

@@ -16,6 +16,15 @@ def _mean_pct(flag: str, places: int = 2) -> str:
     return _pct(f"sum({flag})", f"count({flag})", places)
 
 
+def _exact_mean(col: str, filt: str = "") -> str:
+    """Half-up mean of a 2-decimal, non-negative column from its integer hundredths."""
+    f = f" FILTER (WHERE {filt})" if filt else ""
+    cents = f"sum(CAST(round({col} * 100) AS BIGINT)){f}"
+    n = f"count({col}){f}"
+    return (f"(CASE WHEN {n} = 0 THEN NULL ELSE "
+            f"((2 * {cents} + {n}) // (2 * {n})) / 100.0 END)")
+
+
 def _committed(table: str) -> str:
     return f"""(SELECT * FROM {table} l WHERE NOT EXISTS (
         SELECT 1 FROM load_runs r WHERE r.table_name = '{table}' AND r.batch_id = l.batch_id
@@ -239,13 +248,13 @@ _KPI = """count(*) FILTER (WHERE {c}) AS {p}total_orders,
        {late} AS {p}late_delivery_rate,
        round(avg(total_delivery_days) FILTER (WHERE {c}), 2) AS {p}avg_delivery_days,
        round(avg(avg_review_score) FILTER (WHERE {c}), 2) AS {p}avg_review_score,
-       round(avg(distance_km) FILTER (WHERE {c}), 2) AS {p}avg_distance_km"""
+       {dist} AS {p}avg_distance_km"""
 
 
 def _kpi(cond: str, prefix: str) -> str:
     late = _pct(f"sum(is_delivery_late) FILTER (WHERE {cond})",
                 f"count(is_delivery_late) FILTER (WHERE {cond})")
-    return _KPI.format(c=cond, p=prefix, late=late)
+    return _KPI.format(c=cond, p=prefix, late=late, dist=_exact_mean("distance_km", cond))
 
 
 OVERVIEW_KPIS_SQL = f"""{_W},
@@ -266,6 +275,84 @@ SELECT total_orders, late_delivery_rate, avg_delivery_days, avg_review_score, av
             THEN round(avg_review_score - p_avg_review_score, 2) END AS avg_review_score_delta
 FROM k, h"""
 
+SELLER_LANE_DELAYS_SQL = f"""{_W}
+SELECT seller_state, customer_state, count(*) AS items,
+       {_mean_pct('is_delivery_late')} AS delivery_late_rate,
+       {_mean_pct('is_seller_late')} AS seller_late_rate,
+       round(avg(total_delivery_days), 2) AS avg_total_days,
+       {_exact_mean('distance_km')} AS avg_distance_km
+FROM perf GROUP BY seller_state, customer_state"""
+
+CATEGORY_DELIVERY_PERFORMANCE_SQL = f"""{_W},
+prod AS (SELECT product_id, min(product_category_name) AS product_category_name
+         FROM products GROUP BY product_id),
+eng AS (SELECT product_category_name, min(product_category_name_english) AS english
+        FROM category_translation GROUP BY product_category_name),
+cat AS (SELECT p.product_id,
+               CASE WHEN p.product_category_name IS NOT NULL
+                    THEN coalesce(e.english, p.product_category_name) END AS category
+        FROM prod p LEFT JOIN eng e ON p.product_category_name = e.product_category_name)
+SELECT c.category, count(*) AS items, {_mean_pct('f.is_delivery_late')} AS delivery_late_rate,
+       round(avg(f.total_delivery_days), 2) AS avg_total_days,
+       round(avg(f.avg_review_score), 2) AS avg_review_score
+FROM perf f JOIN cur_items i ON f.order_id = i.order_id AND f.order_item_id = i.order_item_id
+LEFT JOIN cat c ON i.product_id = c.product_id
+GROUP BY c.category"""
+
+REVIEW_SCORE_BY_LATENESS_SQL = f"""{_W}
+SELECT is_delivery_late, count(*) AS orders, count(avg_review_score) AS reviewed,
+       round(avg(avg_review_score), 2) AS avg_review_score,
+       {_pct('count(*) FILTER (WHERE avg_review_score <= 2)', 'count(avg_review_score)')}
+           AS low_score_pct
+FROM olvl GROUP BY is_delivery_late"""
+
+ESTIMATED_DELIVERY_ERROR_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS DATE) AS period,
+       count(*) AS orders, round(avg(days_early), 2) AS mean_days_early,
+       {_pct('count(*) FILTER (WHERE days_early < 0)', 'count(*)')} AS late_pct,
+       CAST(greatest(max(-days_early), 0) AS INTEGER) AS max_days_late
+FROM (SELECT *, CAST(order_estimated_delivery_date AS DATE)
+                - CAST(order_delivered_customer_date AS DATE) AS days_early
+      FROM {CURRENT_ORDERS_SQL}
+      WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL)
+GROUP BY 1 ORDER BY 1"""
+
+RISK_SCORE_BACKTEST_SQL = f"""{_W},
+hist_before AS (
+    SELECT p.seller_id, avg(p.is_seller_late)::DOUBLE AS r,
+           avg(p.seller_processing_days)::DOUBLE AS d
+    FROM perf p JOIN cur_orders o ON p.order_id = o.order_id
+    WHERE o.order_delivered_carrier_date < TIMESTAMP '2024-07-01 00:00:00'
+    GROUP BY p.seller_id),
+later AS (
+    SELECT p.*, round(50 * coalesce(a.r, 0) + 30 * least(coalesce(p.distance_km, 0) / 1000.0, 1)
+                      + 20 * least(coalesce(a.d, 0) / 5.0, 1), 2) AS score
+    FROM perf p JOIN cur_orders o ON p.order_id = o.order_id
+    LEFT JOIN hist_before a ON p.seller_id = a.seller_id
+    WHERE o.order_purchase_timestamp >= TIMESTAMP '2024-07-01 00:00:00')
+SELECT CASE WHEN score >= 60 THEN 'HIGH' WHEN score >= 40 THEN 'MEDIUM' ELSE 'LOW' END
+           AS risk_level,
+       count(*) AS items, {_mean_pct('is_delivery_late')} AS delivery_late_rate,
+       {_mean_pct('is_seller_late')} AS seller_late_rate
+FROM later GROUP BY 1"""
+
+OPEN_ORDER_AGING_SQL = f"""
+SELECT order_status,
+       CASE WHEN age <= 7 THEN '0-7' WHEN age <= 14 THEN '8-14' WHEN age <= 30 THEN '15-30'
+            ELSE '31+' END AS age_band,
+       count(*) AS orders,
+       count(*) FILTER (WHERE CAST(order_estimated_delivery_date AS DATE) < DATE '2025-01-01')
+           AS past_estimate
+FROM (SELECT *, floor((epoch_us(TIMESTAMP '2025-01-01 02:00:00')
+                       - epoch_us(order_purchase_timestamp)) / 86400000000.0) AS age
+      FROM {CURRENT_ORDERS_SQL}
+      WHERE order_status IS NOT NULL
+        AND order_status NOT IN ('delivered', 'canceled', 'unavailable')
+        AND order_purchase_timestamp IS NOT NULL
+        AND order_purchase_timestamp <= TIMESTAMP '2025-01-01 02:00:00')
+GROUP BY 1, 2"""
+
 DELIVERY_SQL = {
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
@@ -288,4 +375,10 @@ DELIVERY_SQL = {
     "risk_level_trend": RISK_LEVEL_TREND_SQL,
     "high_risk_watchlist": HIGH_RISK_WATCHLIST_SQL,
     "overview_kpis": OVERVIEW_KPIS_SQL,
+    "seller_lane_delays": SELLER_LANE_DELAYS_SQL,
+    "category_delivery_performance": CATEGORY_DELIVERY_PERFORMANCE_SQL,
+    "review_score_by_lateness": REVIEW_SCORE_BY_LATENESS_SQL,
+    "estimated_delivery_error": ESTIMATED_DELIVERY_ERROR_SQL,
+    "risk_score_backtest": RISK_SCORE_BACKTEST_SQL,
+    "open_order_aging": OPEN_ORDER_AGING_SQL,
 }
