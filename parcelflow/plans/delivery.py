@@ -12,6 +12,8 @@ from parcelflow.operators import analytics as A
 from parcelflow.operators import findings as Fd
 from parcelflow.operators import gold as G
 from parcelflow.operators import insights as I
+from parcelflow.operators import models as M
+from parcelflow.operators import sketches as K
 from parcelflow.operators.silver import current_rows
 from parcelflow.sources.tables import Tables
 
@@ -183,3 +185,36 @@ def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = DEFAU
 
 def open_order_aging(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AGING_AS_OF):
     return I.open_order_aging(silver_current_rows(spark, source_dir, "shop_orders"), as_of)
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str):
+    t = Tables(spark, source_dir)
+    return K.monthly_distinct_shoppers(silver_current_rows(spark, source_dir, "shop_orders"),
+                                       t.customers)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str):
+    return K.delivery_days_quantiles(delivery_performance_fact(spark, source_dir))
+
+
+def approx_heavy_sellers(spark: SparkSession, source_dir: str):
+    return K.heavy_hitters(Tables(spark, source_dir).order_items, "seller_id")
+
+
+def _feature_rows(spark: SparkSession, source_dir: str):
+    t = Tables(spark, source_dir)
+    rows = G.performance_rows(G.Silver.from_tables(t))
+    return M.purchase_features(rows, t.products, t.order_payments)
+
+
+def risk_weight_fit(spark: SparkSession, source_dir: str):
+    perf, risk = facts(spark, source_dir)
+    return M.fit_risk_weights(risk, perf)
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str, split: str = M.DEFAULT_SPLIT):
+    return M.late_probability(_feature_rows(spark, source_dir), split)
+
+
+def delivery_days_regressor(spark: SparkSession, source_dir: str, split: str = M.DEFAULT_SPLIT):
+    return M.predicted_delivery_days(_feature_rows(spark, source_dir), split)
