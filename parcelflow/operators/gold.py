@@ -151,10 +151,24 @@ def _seller_places(s: Silver, centroids: DataFrame) -> DataFrame:
             .drop("seller_zip_code_prefix"))
 
 
-def _placed_items(s: Silver) -> DataFrame:
+def _placed_items(s: Silver, with_scores: bool = False) -> DataFrame:
+    """Items with their order, the customer's and seller's places and the distance.
+
+    Order-level enrichment (customer place, review score) is joined to the
+    orders before they meet the items, so the item rows, already
+    partitioned by ``order_id``, are not shuffled again for it.
+    """
     centroids = zip_centroids(s.geolocation)
-    rows = _item_order_rows(s)
-    rows = rows.join(_customer_places(s, centroids), "customer_id", "left")
+    orders = s.orders.select("order_id", "customer_id", "order_status",
+                             "order_purchase_timestamp", "order_delivered_carrier_date",
+                             "order_delivered_customer_date", "order_estimated_delivery_date")
+    orders = orders.join(_customer_places(s, centroids), "customer_id", "left")
+    if with_scores:
+        scores = order_review_scores(s.reviews).select("order_id", "avg_review_score")
+        orders = orders.join(scores, "order_id", "left")
+    items = s.items.select("order_id", "order_item_id", "product_id", "seller_id",
+                           "shipping_limit_date", "price", "freight_value")
+    rows = items.join(orders, "order_id", "inner")
     rows = rows.join(_seller_places(s, centroids), "seller_id", "left")
     return rows.withColumn(
         "distance_km",
@@ -178,9 +192,7 @@ PERFORMANCE_COLUMNS = [
 
 def performance_rows(s: Silver) -> DataFrame:
     """The performance fact with the item, order and place columns it was built from."""
-    rows = with_timings(_placed_items(s))
-    scores = order_review_scores(s.reviews).select("order_id", "avg_review_score")
-    return rows.join(scores, "order_id", "left")
+    return with_timings(_placed_items(s, with_scores=True))
 
 
 def performance_fact(s: Silver) -> DataFrame:

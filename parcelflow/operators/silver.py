@@ -19,12 +19,15 @@ from parcelflow.schemas import CURRENT_SPECS, FULL_KEYS, SCHEMAS
 
 
 def uncommitted_batches(load_runs: DataFrame, table: str) -> DataFrame:
-    """Batch ids of ``table`` that have run records but no successful one."""
+    """Batch ids of ``table`` that have run records but no successful one.
+
+    The log is aggregated per (table, batch) before the table is picked, so
+    the three incremental tables of one plan share a single aggregation.
+    """
     return (
-        load_runs.where(F.col("table_name") == F.lit(table))
-        .groupBy("batch_id")
+        load_runs.groupBy("table_name", "batch_id")
         .agg(F.max((F.col("status") == F.lit("SUCCESS")).cast("int")).alias("ok"))
-        .where(F.coalesce(F.col("ok"), F.lit(0)) == 0)
+        .where((F.col("table_name") == F.lit(table)) & (F.coalesce(F.col("ok"), F.lit(0)) == 0))
         .select("batch_id")
     )
 
@@ -48,12 +51,18 @@ def _nulls_last(cols: tuple[str, ...]) -> list:
     return out
 
 
-def latest_per_key(rows: DataFrame, keys: tuple[str, ...], tiebreak: tuple[str, ...]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: tuple[str, ...], tiebreak: tuple[str, ...],
+                   partition: str | None = None) -> DataFrame:
     """One row per key: greatest ``batch_id``; inside a batch the lowest tiebreak, NULL last.
 
     NULL key parts compare equal, as in a GROUP BY. Exact repeats collapse.
+    With ``partition`` the rows are hash-partitioned by that key column
+    first; both aggregations, and joins on it downstream, then need no
+    further shuffle.
     """
     payload = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    if partition is not None:
+        rows = rows.repartition(partition)
     per_batch = rows.groupBy(*keys, "batch_id").agg(
         F.min_by(F.struct(*payload), F.struct(*_nulls_last(tiebreak))).alias("_r")
     )
@@ -71,7 +80,7 @@ def current_rows(landed: DataFrame, load_runs: DataFrame, table: str) -> DataFra
     """Current state of an incremental table: latest committed row per key."""
     spec = CURRENT_SPECS[table]
     committed = committed_rows(landed, load_runs, table)
-    return latest_per_key(committed, spec.keys, spec.tiebreak)
+    return latest_per_key(committed, spec.keys, spec.tiebreak, spec.partition)
 
 
 def current_full(df: DataFrame, table: str) -> DataFrame:
@@ -101,4 +110,4 @@ def merge_batch(current: DataFrame, batch: DataFrame, table: str) -> DataFrame:
     """
     spec = CURRENT_SPECS[table]
     both = current.select(*batch.columns).unionByName(batch)
-    return latest_per_key(both, spec.keys, spec.tiebreak)
+    return latest_per_key(both, spec.keys, spec.tiebreak, spec.partition)

@@ -98,11 +98,14 @@ class CurrentSpec:
 
     ``keys`` identify a row; among committed rows of a key the greatest
     ``batch_id`` wins and ties inside a batch go to the lowest ``tiebreak``
-    values, NULL last.
+    values, NULL last. ``partition`` names a never-NULL key column to
+    hash-partition by once, so that both aggregations and later joins on it
+    reuse one shuffle.
     """
 
     keys: tuple[str, ...]
     tiebreak: tuple[str, ...]
+    partition: str | None = None
 
 
 CURRENT_SPECS: dict[str, CurrentSpec] = {
@@ -111,11 +114,13 @@ CURRENT_SPECS: dict[str, CurrentSpec] = {
         ("customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
          "order_delivered_carrier_date", "order_delivered_customer_date",
          "order_estimated_delivery_date", "ingestion_date"),
+        "order_id",
     ),
     "order_items": CurrentSpec(
         ("order_id", "order_item_id"),
         ("product_id", "seller_id", "price", "freight_value", "shipping_limit_date",
          "ingestion_date"),
+        "order_id",
     ),
     "order_reviews": CurrentSpec(
         ("review_id", "order_id"),

@@ -15,12 +15,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ``try_cast`` turns an impossible value into NULL instead of failing the
     job; columns missing from the input become typed NULLs.
     """
-    present = set(df.columns)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    if list(have) == schema.fieldNames() and all(
+            have[f.name] == f.dataType for f in schema.fields):
+        return df
     cols = []
     for f in schema.fields:
-        if f.name in present:
+        if f.name in have:
             c = F.col(f.name)
-            if df.schema[f.name].dataType != f.dataType:
+            if have[f.name] != f.dataType:
                 c = c.try_cast(f.dataType)
             cols.append(c.alias(f.name))
         else:
@@ -29,9 +32,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One source table stored as ``<root>/<name>.parquet``, with its declared schema."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
+    """One source table stored as ``<root>/<name>.parquet``, with its declared schema.
+
+    Passing the schema skips reading file footers to infer one; Parquet
+    columns of a narrower type (int for bigint) are widened on read.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 class Tables:
@@ -40,9 +49,12 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
