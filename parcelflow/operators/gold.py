@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions import days_between, haversine_km, round_half_up
-from parcelflow.operators.silver import current_full, current_rows
+from parcelflow.operators.silver import current_rows
 from parcelflow.sources.tables import Tables
 
 
@@ -109,7 +109,7 @@ class Silver:
             orders=current_rows(t.shop_orders, runs, "shop_orders"),
             items=current_rows(t.order_items, runs, "order_items"),
             reviews=current_rows(t.order_reviews, runs, "order_reviews"),
-            customers=current_full(t.customers, "customers"),
+            customers=t.customers,
             sellers=t.sellers,
             geolocation=t.geolocation,
             products=t.products,
@@ -132,19 +132,34 @@ def delivery_timings(s: Silver) -> DataFrame:
 
 
 def _customer_places(s: Silver, centroids: DataFrame) -> DataFrame:
+    """One place per customer id: state and zip centroid.
+
+    Rows equal in ``customer_id`` are copies, so only the two columns used
+    are read and the lowest (state, zip) stands for the id.
+    """
     c = centroids.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                          F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng"))
-    return (s.customers.select("customer_id", "customer_state", "customer_zip_code_prefix")
+    pair = ("customer_state", "customer_zip_code_prefix")
+    one = s.customers.groupBy("customer_id").agg(
+        F.min_by(F.struct(*pair), F.struct(*_rank_nulls_last(pair))).alias("_c"))
+    return (one.select("customer_id", *[F.col(f"_c.{x}").alias(x) for x in pair])
             .join(c, "customer_zip_code_prefix", "left")
             .drop("customer_zip_code_prefix"))
 
 
+def _rank_nulls_last(cols) -> list:
+    out = []
+    for x in cols:
+        out += [F.col(x).isNull(), F.col(x)]
+    return out
+
+
 def _seller_places(s: Silver, centroids: DataFrame) -> DataFrame:
     c = centroids.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
                          F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
+    pair = ("seller_state", "seller_zip_code_prefix")
     sellers = s.sellers.groupBy("seller_id").agg(
-        F.min_by(F.struct("seller_state", "seller_zip_code_prefix"),
-                 F.struct("seller_state", "seller_zip_code_prefix")).alias("_s"))
+        F.min_by(F.struct(*pair), F.struct(*_rank_nulls_last(pair))).alias("_s"))
     return (sellers.select("seller_id", F.col("_s.seller_state").alias("seller_state"),
                            F.col("_s.seller_zip_code_prefix").alias("seller_zip_code_prefix"))
             .join(c, "seller_zip_code_prefix", "left")
