@@ -133,3 +133,44 @@ SOURCE_CHECKS_SQL = {
     "dq_foreign_key": DQ_FOREIGN_KEY_SQL,
     "quality_report": QUALITY_REPORT_SQL,
 }
+
+
+PROFILING_REPORT_SQL = f"""
+SELECT table_name, 'row_count' AS profile, NULL::VARCHAR AS column_name, NULL::VARCHAR AS value,
+       CAST(row_count AS DOUBLE) AS measure FROM ({PROFILE_ROW_COUNTS_SQL})
+UNION ALL
+SELECT table_name, 'duplicate_key', key_columns, key_value, CAST(occurrences AS DOUBLE)
+FROM ({PROFILE_DUPLICATE_KEYS_SQL})
+UNION ALL
+SELECT table_name, 'null_count', column_name, NULL, CAST(null_count AS DOUBLE)
+FROM ({PROFILE_NULL_COUNTS_SQL})
+UNION ALL
+SELECT table_name, 'value_count', column_name, value, CAST(rows AS DOUBLE)
+FROM ({PROFILE_VALUE_COUNTS_SQL})
+UNION ALL
+SELECT table_name, 'min', column_name, NULL, min_value FROM ({PROFILE_NUMERIC_STATS_SQL})
+UNION ALL
+SELECT table_name, 'max', column_name, NULL, max_value FROM ({PROFILE_NUMERIC_STATS_SQL})
+UNION ALL
+SELECT table_name, 'mean', column_name, NULL, mean_value FROM ({PROFILE_NUMERIC_STATS_SQL})
+UNION ALL
+SELECT 'geolocation', 'out_of_range', column_name, NULL, CAST(out_of_range AS DOUBLE)
+FROM ({PROFILE_OUT_OF_RANGE_SQL})"""
+
+
+def _rule_counts() -> str:
+    from parcelflow.schemas import LOAD_ORDER, MAX_LENGTH, NOT_NULL
+    parts = []
+    for t in LOAD_ORDER:
+        for c in NOT_NULL.get(t, ()):
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS rule,"
+                         f" count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}")
+        for c, n in MAX_LENGTH.get(t, {}).items():
+            parts.append(f"SELECT '{t}', '{c}', 'max_length',"
+                         f" count(*) FILTER (WHERE length({c}) > {n}) FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+CONFORM_RULE_COUNTS_SQL = _rule_counts()
+SOURCE_CHECKS_SQL["profiling_report"] = PROFILING_REPORT_SQL
+SOURCE_CHECKS_SQL["conform_schema_quarantine"] = CONFORM_RULE_COUNTS_SQL
