@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import exact_mean, mean_pct, pct, round_half_up, year_filter
 from parcelflow.operators import gold as G
-from parcelflow.operators.analytics import order_level
+from parcelflow.operators.analytics import _band, _label_of_order, order_level
 
 
 def seller_lane_delays(perf: DataFrame, year=None) -> DataFrame:
@@ -123,3 +123,86 @@ def open_order_aging(orders: DataFrame, as_of: str) -> DataFrame:
     past = F.to_date(F.col("order_estimated_delivery_date")) < F.to_date(at)
     return (open_rows.groupBy("order_status", band.alias("age_band"))
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if(past).alias("past_estimate")))
+
+
+# Instalment bands of an order's payments: (upper bound inclusive, label).
+INSTALMENT_BANDS = [(1, "1"), (3, "2-3"), (6, "4-6"), (None, "7+")]
+
+
+def _instalment_band(col):
+    expr = None
+    for upper, label in INSTALMENT_BANDS:
+        if upper is None:
+            expr = expr.when(col.isNotNull(), F.lit(label))
+        else:
+            cond = col <= upper
+            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit("unknown"))
+
+
+def payment_mix_by_lateness(perf: DataFrame, payments: DataFrame, year=None) -> DataFrame:
+    """Late delivery rate and delivery time by main payment type and instalment band.
+
+    An order's main payment is its lowest sequence number; its instalments
+    are the most any of its payments has. Payments are reduced to one row
+    per order before joining, so orders are never multiplied.
+    """
+    per_order = (payments.groupBy("order_id")
+                 .agg(F.min_by("payment_type", "payment_sequential").alias("payment_type"),
+                      F.max("payment_installments").alias("_inst")))
+    orders = order_level(perf, year).join(per_order, "order_id", "left")
+    return (orders.groupBy(F.coalesce("payment_type", F.lit("unknown")).alias("payment_type"),
+                           _instalment_band(F.col("_inst")).alias("instalment_band"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 mean_pct("is_delivery_late").alias("late_rate"),
+                 round_half_up(F.avg("total_delivery_days"), 2).alias("avg_total_days")))
+
+
+def freight_share_by_distance(rows: DataFrame, year=None) -> DataFrame:
+    """Freight as a share of item price per shipping distance band.
+
+    Over performance rows with a distance, a positive price and a freight
+    value; sums stay exact decimals until the share is rounded.
+    """
+    d = F.col("distance_km")
+    usable = rows.where(year_filter(year) & d.isNotNull() & (F.col("price") > 0)
+                        & F.col("freight_value").isNotNull())
+    share = F.round(F.try_divide(F.sum("freight_value") * F.lit(100), F.sum("price")), 2)
+    return (usable.groupBy(_band(d, "order").alias("bucket_order"))
+            .agg(F.count(F.lit(1)).alias("items"),
+                 exact_mean("freight_value").alias("avg_freight"),
+                 share.cast("double").alias("freight_share_pct"))
+            .select(_label_of_order(F.col("bucket_order")).alias("distance_bucket"),
+                    F.col("bucket_order").cast("int").alias("bucket_order"), "items",
+                    "avg_freight", "freight_share_pct")
+            .orderBy("bucket_order"))
+
+
+def seller_scorecard(perf: DataFrame, risk: DataFrame, year=None) -> DataFrame:
+    """One row per seller: volume, lateness at hand-over and delivery, reviews, risk share.
+
+    Distinct orders are counted exactly with a two-level aggregation
+    (seller and order, then seller), so a seller with a large share of the
+    items is pre-aggregated before its rows meet in one task. The risk share
+    is aggregated per seller separately and joined on the seller key.
+    """
+    rows = perf.where(year_filter(year))
+    per_order = rows.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.count("is_seller_late").alias("_sf"),
+        F.sum("is_seller_late").alias("_sl"), F.count("is_delivery_late").alias("_df"),
+        F.sum("is_delivery_late").alias("_dl"), F.sum("avg_review_score").alias("_rs"),
+        F.count("avg_review_score").alias("_rn"), F.sum("seller_processing_days").alias("_ps"),
+        F.count("seller_processing_days").alias("_pn"), F.max("seller_state").alias("_st"))
+    cards = per_order.groupBy("seller_id").agg(
+        F.max("_st").alias("seller_state"), F.sum("_items").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        pct(F.sum("_sl"), F.sum("_sf")).alias("seller_late_rate"),
+        pct(F.sum("_dl"), F.sum("_df")).alias("delivery_late_rate"),
+        round_half_up(F.try_divide(F.sum("_rs"), F.sum("_rn")), 2).alias("avg_review_score"),
+        round_half_up(F.try_divide(F.sum("_ps"), F.sum("_pn")), 2).alias("avg_processing_days"))
+    high = (risk.where(year_filter(year)).groupBy("seller_id")
+            .agg(pct(F.count_if(F.col("risk_level") == "HIGH"), F.count(F.lit(1)))
+                 .alias("high_risk_pct")))
+    return cards.join(high, cards["seller_id"].eqNullSafe(high["seller_id"]), "left").select(
+        cards["seller_id"], "seller_state", "items", "orders", "seller_late_rate",
+        "delivery_late_rate", "avg_review_score", "avg_processing_days", "high_risk_pct")

@@ -14,7 +14,7 @@ from parcelflow.operators import gold as G
 from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
-from parcelflow.operators.silver import current_rows
+from parcelflow.operators.silver import current_full, current_rows
 from parcelflow.sources.tables import Tables
 
 # Cut-off of the point-in-time seller history and the risk back-test.
@@ -218,3 +218,18 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str, split: str =
 
 def delivery_days_regressor(spark: SparkSession, source_dir: str, split: str = M.DEFAULT_SPLIT):
     return M.predicted_delivery_days(_feature_rows(spark, source_dir), split)
+
+
+def payment_mix_by_lateness(spark: SparkSession, source_dir: str, year=None):
+    t = Tables(spark, source_dir)
+    perf = G.performance_fact(G.Silver.from_tables(t))
+    return I.payment_mix_by_lateness(perf, current_full(t.order_payments, "order_payments"), year)
+
+
+def freight_share_by_distance(spark: SparkSession, source_dir: str, year=None):
+    return I.freight_share_by_distance(G.performance_rows(silver(spark, source_dir)), year)
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str, year=None):
+    perf, risk = facts(spark, source_dir)
+    return I.seller_scorecard(perf, risk, year)

@@ -353,6 +353,57 @@ FROM (SELECT *, floor((epoch_us(TIMESTAMP '2025-01-01 02:00:00')
         AND order_purchase_timestamp <= TIMESTAMP '2025-01-01 02:00:00')
 GROUP BY 1, 2"""
 
+PAYMENT_MIX_BY_LATENESS_SQL = f"""{_W},
+cur_pay AS (SELECT * FROM order_payments
+            QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential
+                                       ORDER BY payment_type NULLS LAST,
+                                                payment_installments NULLS LAST,
+                                                payment_value NULLS LAST) = 1),
+pay AS (SELECT m.order_id, f.payment_type, m.inst
+        FROM (SELECT order_id, max(payment_installments) AS inst FROM cur_pay GROUP BY 1) m
+        LEFT JOIN (SELECT order_id, payment_type FROM cur_pay WHERE payment_sequential IS NOT NULL
+                   QUALIFY row_number() OVER (PARTITION BY order_id
+                                              ORDER BY payment_sequential) = 1) f
+          ON m.order_id = f.order_id)
+SELECT coalesce(p.payment_type, 'unknown') AS payment_type,
+       CASE WHEN p.inst <= 1 THEN '1' WHEN p.inst <= 3 THEN '2-3' WHEN p.inst <= 6 THEN '4-6'
+            WHEN p.inst IS NOT NULL THEN '7+' ELSE 'unknown' END AS instalment_band,
+       count(*) AS orders, {_mean_pct('o.is_delivery_late')} AS late_rate,
+       round(avg(o.total_delivery_days), 2) AS avg_total_days
+FROM olvl o LEFT JOIN pay p ON o.order_id = p.order_id
+GROUP BY 1, 2"""
+
+FREIGHT_SHARE_BY_DISTANCE_SQL = f"""{_W}
+SELECT CASE b WHEN 1 THEN '0-50 km' WHEN 2 THEN '50-150 km' WHEN 3 THEN '150-300 km'
+           WHEN 4 THEN '300-600 km' WHEN 5 THEN '600-1000 km' ELSE '1000+ km' END
+           AS distance_bucket,
+       CAST(b AS INTEGER) AS bucket_order, items, avg_freight, freight_share_pct
+FROM (SELECT {_BAND_ORDER.replace('distance_km', 'f.distance_km')} AS b, count(*) AS items,
+             CASE WHEN count(i.freight_value) = 0 THEN NULL ELSE
+                  CAST(round(CAST(sum(i.freight_value) AS DECIMAL(38, 10))
+                             / count(i.freight_value), 2) AS DOUBLE) END AS avg_freight,
+             CAST(round(CAST(sum(i.freight_value) AS DECIMAL(38, 10)) * 100 / sum(i.price), 2)
+                  AS DOUBLE) AS freight_share_pct
+      FROM perf f JOIN cur_items i
+        ON f.order_id = i.order_id AND f.order_item_id = i.order_item_id
+      WHERE f.distance_km IS NOT NULL AND i.price > 0 AND i.freight_value IS NOT NULL
+      GROUP BY 1)
+ORDER BY bucket_order"""
+
+SELLER_SCORECARD_SQL = f"""{_W}
+SELECT p.seller_id, max(p.seller_state) AS seller_state, count(*) AS items,
+       count(DISTINCT p.order_id) AS orders,
+       {_mean_pct('p.is_seller_late')} AS seller_late_rate,
+       {_mean_pct('p.is_delivery_late')} AS delivery_late_rate,
+       round(avg(p.avg_review_score), 2) AS avg_review_score,
+       round(avg(p.seller_processing_days), 2) AS avg_processing_days,
+       max(h.high_risk_pct) AS high_risk_pct
+FROM perf p LEFT JOIN (
+    SELECT seller_id, {_pct("count(*) FILTER (WHERE risk_level = 'HIGH')", 'count(*)')}
+           AS high_risk_pct
+    FROM risk GROUP BY seller_id) h ON p.seller_id IS NOT DISTINCT FROM h.seller_id
+GROUP BY p.seller_id"""
+
 DELIVERY_SQL = {
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
@@ -381,4 +432,7 @@ DELIVERY_SQL = {
     "estimated_delivery_error": ESTIMATED_DELIVERY_ERROR_SQL,
     "risk_score_backtest": RISK_SCORE_BACKTEST_SQL,
     "open_order_aging": OPEN_ORDER_AGING_SQL,
+    "payment_mix_by_lateness": PAYMENT_MIX_BY_LATENESS_SQL,
+    "freight_share_by_distance": FREIGHT_SHARE_BY_DISTANCE_SQL,
+    "seller_scorecard": SELLER_SCORECARD_SQL,
 }
