@@ -97,28 +97,33 @@ def quality_failing_rows(spark: SparkSession, source_dir: str, quarantine_dir: s
 
 
 def conform_schema_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None):
-    """Writes clean rows per table and a quarantine of violating rows; returns rule counts.
+    """Writes each table once, split into clean and quarantined rows; returns rule counts.
 
-    Each table is annotated once and written once, split by whether the row
-    passes; the quarantine is derived from the failing part of that write.
+    ``<output>/checked/<table>/conform_status=clean`` holds the rows passing
+    every rule of their table and ``conform_status=quarantine`` the rest,
+    so no row is in both. ``<output>/quarantine`` lists each quarantined
+    row once per broken rule, with table, rule and column; it is derived
+    from the (small) failing part of the write, and the counts from it.
     """
     t = Tables(spark, source_dir)
     root = output_dir or new_work_dir(spark, "conform")
+    quarantine = None
     for name in LOAD_ORDER:
         annotated = C.with_violations(t[name], name).withColumn(
             "conform_status",
             F.when(F.size("_violations") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
         annotated.write.mode("overwrite").partitionBy("conform_status").parquet(
-            f"{root}/staged/{name}")
-    quarantine = None
-    for name in LOAD_ORDER:
-        staged = spark.read.parquet(f"{root}/staged/{name}")
-        clean = staged.where(F.col("conform_status") == "clean")
-        clean.drop("conform_status", "_violations").write.mode("overwrite").parquet(
-            f"{root}/clean/{name}")
-        failed = staged.where(F.col("conform_status") == "quarantine").drop("conform_status")
+            f"{root}/checked/{name}")
+        checked = spark.read.parquet(f"{root}/checked/{name}")
+        failed = checked.where(F.col("conform_status") == "quarantine").drop("conform_status")
         q = C.quarantine_records(failed, name)
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     return C.violation_counts(spark.read.parquet(f"{root}/quarantine"),
                               C.rule_list(spark, LOAD_ORDER))
+
+
+def read_conformed(spark: SparkSession, output_dir: str, table: str):
+    """The clean rows of one table written by :func:`conform_schema_quarantine`."""
+    return (spark.read.parquet(f"{output_dir}/checked/{table}")
+            .where(F.col("conform_status") == "clean").drop("conform_status", "_violations"))

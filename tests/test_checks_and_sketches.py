@@ -68,7 +68,7 @@ def test_conformance_splits_rows_without_overlap(spark, data_root, tmp_path):
               source_checks.conform_schema_quarantine(spark, source, out).collect()}
     assert counts[("customers", "customer_id", "not_null")] == 0
     for table in ("customers", "order_reviews", "shop_orders"):
-        clean = spark.read.parquet(f"{out}/clean/{table}").count()
+        clean = source_checks.read_conformed(spark, out, table).count()
         quarantined = (spark.read.parquet(f"{out}/quarantine")
                        .where(F.col("table_name") == table).select("row").distinct().count())
         total = spark.read.parquet(os.path.join(source, f"{table}.parquet")).count()
