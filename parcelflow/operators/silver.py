@@ -52,20 +52,24 @@ def _nulls_last(cols: tuple[str, ...]) -> list:
 
 
 def latest_per_key(rows: DataFrame, keys: tuple[str, ...], tiebreak: tuple[str, ...],
-                   partition: str | None = None) -> DataFrame:
+                   partition: str | None = None, copies: bool = False) -> DataFrame:
     """One row per key: greatest ``batch_id``; inside a batch the lowest tiebreak, NULL last.
 
     NULL key parts compare equal, as in a GROUP BY. Exact repeats collapse.
     With ``partition`` the rows are hash-partitioned by that key column
     first; both aggregations, and joins on it downstream, then need no
-    further shuffle.
+    further shuffle. With ``copies`` (rows of a key inside a batch are
+    identical) one aggregation suffices.
     """
     payload = [c for c in rows.columns if c not in keys and c != "batch_id"]
     if partition is not None:
         rows = rows.repartition(partition)
-    per_batch = rows.groupBy(*keys, "batch_id").agg(
-        F.min_by(F.struct(*payload), F.struct(*_nulls_last(tiebreak))).alias("_r")
-    )
+    if copies:
+        per_batch = rows.select(*keys, "batch_id", F.struct(*payload).alias("_r"))
+    else:
+        per_batch = rows.groupBy(*keys, "batch_id").agg(
+            F.min_by(F.struct(*payload), F.struct(*_nulls_last(tiebreak))).alias("_r")
+        )
     latest = per_batch.groupBy(*keys).agg(
         F.max_by(F.struct("batch_id", "_r"), F.col("batch_id")).alias("_l")
     )
@@ -80,7 +84,8 @@ def current_rows(landed: DataFrame, load_runs: DataFrame, table: str) -> DataFra
     """Current state of an incremental table: latest committed row per key."""
     spec = CURRENT_SPECS[table]
     committed = committed_rows(landed, load_runs, table)
-    return latest_per_key(committed, spec.keys, spec.tiebreak, spec.partition)
+    return latest_per_key(committed, spec.keys, spec.tiebreak, spec.partition,
+                          spec.batch_rows_are_copies)
 
 
 def current_full(df: DataFrame, table: str) -> DataFrame:
@@ -110,4 +115,5 @@ def merge_batch(current: DataFrame, batch: DataFrame, table: str) -> DataFrame:
     """
     spec = CURRENT_SPECS[table]
     both = current.select(*batch.columns).unionByName(batch)
-    return latest_per_key(both, spec.keys, spec.tiebreak, spec.partition)
+    return latest_per_key(both, spec.keys, spec.tiebreak, spec.partition,
+                          spec.batch_rows_are_copies)

@@ -100,12 +100,14 @@ class CurrentSpec:
     ``batch_id`` wins and ties inside a batch go to the lowest ``tiebreak``
     values, NULL last. ``partition`` names a never-NULL key column to
     hash-partition by once, so that both aggregations and later joins on it
-    reuse one shuffle.
+    reuse one shuffle. ``batch_rows_are_copies`` records that rows of one
+    key inside one batch are always identical, so no tie-break is needed.
     """
 
     keys: tuple[str, ...]
     tiebreak: tuple[str, ...]
     partition: str | None = None
+    batch_rows_are_copies: bool = False
 
 
 CURRENT_SPECS: dict[str, CurrentSpec] = {
@@ -115,6 +117,7 @@ CURRENT_SPECS: dict[str, CurrentSpec] = {
          "order_delivered_carrier_date", "order_delivered_customer_date",
          "order_estimated_delivery_date", "ingestion_date"),
         "order_id",
+        True,
     ),
     "order_items": CurrentSpec(
         ("order_id", "order_item_id"),
