@@ -1,8 +1,8 @@
 """Load control as append-only logs: table state and run history.
 
-The reference's mutable state rows become append-only Parquet records;
-the current state of a table is its latest record and the history of a
-(batch, table) is folded by aggregation. Nothing is ever edited in place.
+State and run rows are append-only Parquet records rather than rows
+updated in place: the current state of a table is its latest record and
+the history of a (batch, table) is folded by aggregation.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Rules are data: each names a check, a table and what makes a row (or a
 key) fail. Row rules of one table are fused into a single aggregation pass;
-uniqueness rules are one grouped aggregation; reference rules are one
+uniqueness rules are one grouped aggregation; foreign-key rules are one
 anti-join each. Every rule yields ``(check_name, failed_count)``.
 """
 

@@ -27,7 +27,6 @@ from parcelflow.session import new_work_dir
 from parcelflow.sources import bronze
 from parcelflow.sources.scans import (
     check_load_type,
-    format_watermark,
     incremental_scan,
     new_parent_keys,
     parse_watermark,

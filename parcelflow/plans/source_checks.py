@@ -42,7 +42,7 @@ def profiling_report(spark: SparkSession, source_dir: str):
     return P.profiling_report(Tables(spark, source_dir))
 
 
-def _checks(spark, source_dir, kinds):
+def _rule_counts(spark, source_dir, kinds):
     rules = [r for r in Q.default_rules() if _kind(r) in kinds]
     return Q.check_counts(Tables(spark, source_dir), rules)
 
@@ -56,27 +56,27 @@ def _kind(rule) -> str:
 
 
 def dq_not_null(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"not_null"})
+    return _rule_counts(spark, source_dir, {"not_null"})
 
 
 def dq_unique(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"unique"})
+    return _rule_counts(spark, source_dir, {"unique"})
 
 
 def dq_sign(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"sign"})
+    return _rule_counts(spark, source_dir, {"sign"})
 
 
 def dq_range(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"range"})
+    return _rule_counts(spark, source_dir, {"range"})
 
 
 def dq_time_order(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"time_order"})
+    return _rule_counts(spark, source_dir, {"time_order"})
 
 
 def dq_foreign_key(spark: SparkSession, source_dir: str):
-    return _checks(spark, source_dir, {"foreign_key"})
+    return _rule_counts(spark, source_dir, {"foreign_key"})
 
 
 def quality_report(spark: SparkSession, source_dir: str):

@@ -5,7 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from builders import frame
-from compare import duck_rows
 from parcelflow.operators import quality as Q
 from parcelflow.operators.sketches import heavy_hitters
 from parcelflow.plans import delivery, source_checks
