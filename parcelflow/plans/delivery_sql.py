@@ -404,6 +404,64 @@ FROM perf p LEFT JOIN (
     FROM risk GROUP BY seller_id) h ON p.seller_id IS NOT DISTINCT FROM h.seller_id
 GROUP BY p.seller_id"""
 
+LATE_TREND_SUMMARY_SQL = f"""
+WITH t AS ({LATE_RATE_TREND_SQL})
+SELECT (SELECT max(period) FROM t) AS latest_period,
+       CASE WHEN (SELECT count(*) FROM t) = 0 THEN 0.0
+            ELSE (SELECT late_rate FROM t ORDER BY period DESC LIMIT 1) END AS latest_late_rate,
+       CASE WHEN (SELECT count(*) FROM t) = 0 THEN 0.0
+            ELSE (SELECT round(avg(late_rate), 1) FROM t) END AS mean_monthly_late_rate"""
+
+LATE_SHARE_SQL = f"""
+WITH s AS ({DELIVERY_STATUS_SPLIT_SQL}),
+c AS (SELECT coalesce(sum(orders), 0) AS total_orders,
+             coalesce(sum(orders) FILTER (WHERE delivery_status = 'Late Delivery'), 0)
+                 AS late_orders FROM s)
+SELECT CAST(total_orders AS BIGINT) AS total_orders, CAST(late_orders AS BIGINT) AS late_orders,
+       coalesce({_pct('late_orders', 'total_orders', 1)}, 0.0) AS late_share_pct FROM c"""
+
+YOY_DIRECTION_SQL = f"""
+SELECT CAST((SELECT max(year) FROM ({AVAILABLE_YEARS_SQL})) AS INTEGER) AS year,
+       late_delivery_rate_delta,
+       CASE WHEN late_delivery_rate_delta IS NULL THEN NULL
+            WHEN late_delivery_rate_delta > 0 THEN 'up' ELSE 'down' END AS direction
+FROM ({OVERVIEW_KPIS_SQL})"""
+
+RISK_MOMENTUM_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER (ORDER BY period) AS n FROM ({RISK_LEVEL_TREND_SQL})),
+c AS (SELECT count(*) AS c FROM t),
+v AS (SELECT (SELECT high_risk_pct FROM t WHERE n = (SELECT c FROM c)) AS latest,
+             (SELECT high_risk_pct FROM t WHERE n = greatest((SELECT c FROM c) - 3, 1))
+                 AS earlier),
+r AS (SELECT coalesce(latest, 0.0) AS latest, coalesce(round(latest - earlier, 1), 0.0) AS ch,
+             latest AS raw FROM v)
+SELECT latest AS latest_high_risk_pct, ch AS change_pct,
+       CASE WHEN ch > 0 THEN 'up' WHEN ch < 0 THEN 'down' ELSE 'stable' END AS direction,
+       coalesce(raw > 15, false) AS above_threshold
+FROM r"""
+
+DOMINANT_DELAY_STAGE_SQL = f"""
+SELECT seller_processing_days, carrier_transit_days,
+       CASE WHEN seller_processing_days > carrier_transit_days THEN 'seller' ELSE 'carrier' END
+           AS dominant_stage
+FROM ({DELAY_REASON_SQL})"""
+
+SELLER_ALERTS_SQL = f"""
+WITH t AS ({TOP_RISK_SELLERS_SQL}),
+w AS (SELECT * FROM t ORDER BY late_rate DESC NULLS LAST, seller_id LIMIT 1)
+SELECT w.seller_id AS worst_seller_id, w.late_rate AS worst_late_rate,
+       w.total_items AS worst_total_items,
+       (SELECT count(*) FROM t WHERE late_rate > 25) AS sellers_over_threshold
+FROM w"""
+
+GEO_HOTSPOTS_SQL = f"""
+WITH b AS (SELECT * FROM ({DISTANCE_VS_LATE_RATE_SQL}) ORDER BY bucket_order DESC LIMIT 1),
+s AS (SELECT * FROM ({STATE_RISK_SQL})
+      ORDER BY late_rate DESC NULLS LAST, customer_state NULLS LAST LIMIT 1)
+SELECT b.distance_bucket AS farthest_bucket, b.late_rate AS farthest_late_rate,
+       s.customer_state AS worst_state, s.late_rate AS worst_state_late_rate
+FROM b, s"""
+
 DELIVERY_SQL = {
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
@@ -435,4 +493,11 @@ DELIVERY_SQL = {
     "payment_mix_by_lateness": PAYMENT_MIX_BY_LATENESS_SQL,
     "freight_share_by_distance": FREIGHT_SHARE_BY_DISTANCE_SQL,
     "seller_scorecard": SELLER_SCORECARD_SQL,
+    "late_trend_summary": LATE_TREND_SUMMARY_SQL,
+    "late_share": LATE_SHARE_SQL,
+    "yoy_direction": YOY_DIRECTION_SQL,
+    "risk_momentum": RISK_MOMENTUM_SQL,
+    "dominant_delay_stage": DOMINANT_DELAY_STAGE_SQL,
+    "seller_alerts": SELLER_ALERTS_SQL,
+    "geo_hotspots": GEO_HOTSPOTS_SQL,
 }

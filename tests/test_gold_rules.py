@@ -202,3 +202,11 @@ def test_haversine_known_distance(spark):
                                                                    "c double, d double")
     d = df.select(haversine_km("a", "b", "c", "d").alias("d")).first().d
     assert 355 < d < 362
+
+
+def test_latest_month_without_flags_keeps_a_null_rate(spark):
+    trend = spark.createDataFrame(
+        [(ts("2024-01-01 00:00:00").date(), 3, 10.0), (ts("2024-02-01 00:00:00").date(), 2, None)],
+        "period date, total_orders bigint, late_rate double")
+    r = Fd.late_trend_summary(trend).collect()[0]
+    assert r.latest_late_rate is None and r.mean_monthly_late_rate == 10.0
