@@ -2,6 +2,9 @@
 
 from parcelflow.plans.delivery_sql import _committed
 
+# Watermark text format: microseconds, no zone.
+_WM = "'%Y-%m-%d %H:%M:%S.%f'"
+
 FULL_SNAPSHOT_SCAN_SQL = "SELECT * FROM customers"
 
 INITIAL_INCREMENTAL_SCAN_SQL = "SELECT * FROM shop_orders"
@@ -42,7 +45,6 @@ JOIN (SELECT * FROM load_runs
                                  ORDER BY start_time DESC NULLS LAST, run_id DESC) = 1) l
   ON g.batch_id IS NOT DISTINCT FROM l.batch_id AND g.table_name IS NOT DISTINCT FROM l.table_name"""
 
-_WM = "'%Y-%m-%d %H:%M:%S.%f'"
 WATERMARK_ADVANCE_SQL = f"""
 WITH b AS (
     SELECT 'shop_orders' AS table_name, (SELECT max(batch_id) FROM shop_orders) AS b
@@ -71,6 +73,71 @@ SELECT table_name, last_watermark AS old_watermark,
        CASE WHEN adv THEN b ELSE last_batch_id END AS last_batch_id
 FROM j"""
 
+BRONZE_BATCH_PUBLISH_SQL = """
+SELECT batch_id, count(*) AS rows, true AS others_unchanged FROM shop_orders
+WHERE batch_id = (SELECT max(batch_id) FROM shop_orders)
+   OR batch_id = (SELECT max(batch_id) FROM shop_orders
+                  WHERE batch_id < (SELECT max(batch_id) FROM shop_orders))
+GROUP BY batch_id"""
+
+
+def _load_sql(restart: bool) -> str:
+    """Manifest of one load over the given tables as source and load state.
+
+    For a restart, tables with a SUCCESS record for the latest batch are
+    skipped; when the orders state already belongs to that batch, items
+    are selected by their own watermark.
+    """
+    batch = "(SELECT max(batch_id) FROM load_runs)"
+    done = (f"(SELECT DISTINCT table_name FROM load_runs WHERE batch_id = {batch}"
+            " AND status = 'SUCCESS')") if restart else "(SELECT NULL::VARCHAR AS table_name)"
+    orders_bound = "(SELECT wts FROM w WHERE table_name = 'shop_orders')"
+    if restart:
+        orders_bound = (f"(SELECT CASE WHEN last_batch_id = {batch} THEN"
+                        " (SELECT wts FROM w WHERE table_name = 'order_items')"
+                        " ELSE wts END FROM w WHERE table_name = 'shop_orders')")
+    return f"""
+WITH w AS (SELECT *, CASE WHEN last_watermark IS NULL OR trim(last_watermark) = '' THEN NULL
+                          ELSE CAST(last_watermark AS TIMESTAMP) END AS wts FROM load_state),
+ob AS (SELECT {orders_bound} AS b),
+parents AS (SELECT order_id, max(order_purchase_timestamp) AS p FROM shop_orders
+            WHERE order_purchase_timestamp IS NOT NULL
+              AND ((SELECT b FROM ob) IS NULL OR order_purchase_timestamp > (SELECT b FROM ob))
+            GROUP BY order_id),
+sel AS (
+    SELECT 'shop_orders' AS table_name, count(*) AS n, max(order_purchase_timestamp) AS m
+    FROM shop_orders WHERE (SELECT wts FROM w WHERE table_name = 'shop_orders') IS NULL
+       OR order_purchase_timestamp > (SELECT wts FROM w WHERE table_name = 'shop_orders')
+    UNION ALL
+    SELECT 'order_items', count(*), max(p.p) FROM order_items i
+    LEFT JOIN parents p ON i.order_id = p.order_id
+    WHERE (SELECT b FROM ob) IS NULL OR p.order_id IS NOT NULL
+    UNION ALL
+    SELECT 'order_reviews', count(*), max(review_creation_date) FROM order_reviews
+    WHERE (SELECT wts FROM w WHERE table_name = 'order_reviews') IS NULL
+       OR review_creation_date > (SELECT wts FROM w WHERE table_name = 'order_reviews')
+    UNION ALL SELECT 'customers', count(*), NULL FROM customers
+    UNION ALL SELECT 'geolocation', count(*), NULL FROM geolocation
+    UNION ALL SELECT 'order_payments', count(*), NULL FROM order_payments
+    UNION ALL SELECT 'products', count(*), NULL FROM products
+    UNION ALL SELECT 'sellers', count(*), NULL FROM sellers
+    UNION ALL SELECT 'category_translation', count(*), NULL FROM category_translation)
+SELECT w.table_name, w.load_type,
+       CASE WHEN d.table_name IS NOT NULL THEN NULL ELSE CAST(s.n AS BIGINT) END
+           AS rows_extracted,
+       CASE WHEN d.table_name IS NOT NULL THEN 'SKIPPED' ELSE 'SUCCESS' END AS status,
+       w.last_watermark AS watermark_before,
+       CASE WHEN d.table_name IS NOT NULL THEN w.last_watermark
+            WHEN w.load_type = 'full' THEN NULL
+            WHEN s.m IS NOT NULL AND (w.wts IS NULL OR s.m > w.wts)
+                THEN strftime(s.m, {_WM}) ELSE w.last_watermark END AS watermark_after
+FROM w JOIN sel s ON w.table_name = s.table_name
+LEFT JOIN {done} d ON w.table_name = d.table_name"""
+
+
+NIGHTLY_INGEST_SQL = _load_sql(restart=False)
+RESTART_STOPPED_BATCH_SQL = _load_sql(restart=True)
+
 LANDING_SQL = {
     "full_snapshot_scan": FULL_SNAPSHOT_SCAN_SQL,
     "initial_incremental_scan": INITIAL_INCREMENTAL_SCAN_SQL,
@@ -81,4 +148,5 @@ LANDING_SQL = {
     "table_append": TABLE_APPEND_SQL,
     "parameterized_sql": ORDERS_BY_STATUS_SINCE_REFERENCE_SQL,
     "watermark_advance": WATERMARK_ADVANCE_SQL,
+    "bronze_batch_publish": BRONZE_BATCH_PUBLISH_SQL,
 }

@@ -174,3 +174,66 @@ def _rule_counts() -> str:
 CONFORM_RULE_COUNTS_SQL = _rule_counts()
 SOURCE_CHECKS_SQL["profiling_report"] = PROFILING_REPORT_SQL
 SOURCE_CHECKS_SQL["conform_schema_quarantine"] = CONFORM_RULE_COUNTS_SQL
+
+
+# Failing rows of each check: (check, table, kind, condition or key columns).
+_ROW_IDS = {
+    "customers": ["customer_id"], "sellers": ["seller_id"], "products": ["product_id"],
+    "shop_orders": ["order_id"], "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["review_id", "order_id"],
+}
+_FAILING = [
+    ("CUSTOMERS_001_customer_id_not_null", "customers", "row", "customer_id IS NULL"),
+    ("CUSTOMERS_002_customer_id_duplicate", "customers", "unique", ["customer_id"]),
+    ("SELLERS_001_seller_id_not_null", "sellers", "row", "seller_id IS NULL"),
+    ("SELLERS_002_seller_id_duplicate", "sellers", "unique", ["seller_id"]),
+    ("PRODUCTS_001_product_id_not_null", "products", "row", "product_id IS NULL"),
+    ("PRODUCTS_002_negative_dimension", "products", "row",
+     "product_weight_g < 0 OR product_length_cm < 0 OR product_height_cm < 0"
+     " OR product_width_cm < 0"),
+    ("ORDERS_001_order_id_not_null", "shop_orders", "row", "order_id IS NULL"),
+    ("ORDERS_002_order_id_duplicate", "shop_orders", "unique", ["order_id"]),
+    ("ORDERS_003_invalid_purchase_approved_time", "shop_orders", "row",
+     "order_approved_at < order_purchase_timestamp"),
+    ("ORDERS_004_invalid_delivery_time", "shop_orders", "row",
+     "order_delivered_customer_date < order_purchase_timestamp"),
+    ("ORDER_ITEMS_001_duplicate_order_item", "order_items", "unique",
+     ["order_id", "order_item_id"]),
+    ("ORDER_ITEMS_002_invalid_price", "order_items", "row", "price <= 0"),
+    ("ORDER_ITEMS_003_invalid_freight", "order_items", "row", "freight_value < 0"),
+    ("FK_001_order_items_product_missing", "order_items", "row",
+     "product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products"
+     " WHERE product_id IS NOT NULL)"),
+    ("FK_002_order_items_seller_missing", "order_items", "row",
+     "seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM sellers"
+     " WHERE seller_id IS NOT NULL)"),
+    ("FK_003_orders_customer_missing", "shop_orders", "row",
+     "customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers"
+     " WHERE customer_id IS NOT NULL)"),
+    ("PAYMENT_001_invalid_payment_value", "order_payments", "row", "payment_value <= 0"),
+    ("REVIEW_001_invalid_review_score", "order_reviews", "row",
+     "review_score < 1 OR review_score > 5"),
+]
+
+
+def _ident(cols) -> str:
+    return " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols)
+
+
+def _failing_sql() -> str:
+    parts = []
+    for check, table, kind, what in _FAILING:
+        if kind == "row":
+            parts.append(f"SELECT '{check}' AS check_name, '{table}' AS table_name,"
+                         f" {_ident(_ROW_IDS[table])} AS key_value, count(*) AS rows"
+                         f" FROM {table} WHERE {what} GROUP BY 3")
+        else:
+            keys = ", ".join(what)
+            parts.append(f"SELECT '{check}', '{table}', {_ident(what)}, count(*)"
+                         f" FROM {table} GROUP BY {keys} HAVING count(*) > 1")
+    return " UNION ALL ".join(parts)
+
+
+QUALITY_FAILING_ROWS_SQL = _failing_sql()
+SOURCE_CHECKS_SQL["quality_failing_rows"] = QUALITY_FAILING_ROWS_SQL
