@@ -26,8 +26,15 @@ def silver(spark: SparkSession, source_dir: str) -> G.Silver:
 
 
 def facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The performance fact and the risk fact scored from it."""
-    perf = G.performance_fact(silver(spark, source_dir))
+    """The performance fact and the risk fact scored from it.
+
+    The risk fact reads the performance fact twice (seller history, then
+    the rows to score) with different columns, so Spark cannot reuse one
+    computation for both. The performance fact is therefore checkpointed
+    to the cluster's checkpoint folder first: built once, and a lost
+    executor replays from the checkpoint rather than from the sources.
+    """
+    perf = G.performance_fact(silver(spark, source_dir)).checkpoint(eager=True)
     return perf, G.risk_fact(perf)
 
 
