@@ -159,7 +159,8 @@ def seller_alerts(spark: SparkSession, source_dir: str, year=None, threshold: fl
 
 
 def geo_hotspots(spark: SparkSession, source_dir: str, year=None):
-    perf = delivery_performance_fact(spark, source_dir)
+    # Both inputs read the fact with different columns; build it once.
+    perf = delivery_performance_fact(spark, source_dir).checkpoint(eager=True)
     return Fd.geo_hotspots(A.distance_vs_late_rate(perf, year), A.state_risk(perf, year))
 
 
@@ -187,7 +188,9 @@ def estimated_delivery_error(spark: SparkSession, source_dir: str):
 
 def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
     s = silver(spark, source_dir)
-    return I.risk_score_backtest(G.performance_fact(s), s.orders, as_of)
+    # History and scoring read the fact with different columns; build it once.
+    perf = G.performance_fact(s).checkpoint(eager=True)
+    return I.risk_score_backtest(perf, s.orders, as_of)
 
 
 def open_order_aging(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AGING_AS_OF):
@@ -209,9 +212,10 @@ def approx_heavy_sellers(spark: SparkSession, source_dir: str):
 
 
 def _feature_rows(spark: SparkSession, source_dir: str):
+    """Purchase-time features, checkpointed: training passes and scoring all reread them."""
     t = Tables(spark, source_dir)
-    rows = G.performance_rows(G.Silver.from_tables(t))
-    return M.purchase_features(rows, t.products, t.order_payments)
+    rows = G.performance_rows(G.Silver.from_tables(t)).checkpoint(eager=True)
+    return M.purchase_features(rows, t.products, t.order_payments).checkpoint(eager=True)
 
 
 def risk_weight_fit(spark: SparkSession, source_dir: str):
