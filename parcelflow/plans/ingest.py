@@ -50,11 +50,13 @@ class Lake:
         self.bronze = f"{self.root}/bronze"
         self.state_path = f"{self.root}/control/load_state"
         self.runs_path = f"{self.root}/control/load_runs"
+        self._last_run_id: int | None = None
 
     def bootstrap(self, load_state: DataFrame, load_runs: DataFrame) -> "Lake":
         """Seeds the control logs from existing control tables."""
         conform(load_state, LOAD_STATE).write.mode("overwrite").parquet(self.state_path)
         conform(load_runs, LOAD_RUNS).write.mode("overwrite").parquet(self.runs_path)
+        self._last_run_id = None
         return self
 
     def state_log(self) -> DataFrame:
@@ -76,8 +78,11 @@ class Lake:
         self.spark.createDataFrame(row, LOAD_STATE).write.mode("append").parquet(self.state_path)
 
     def next_run_id(self) -> int:
-        top = self.runs().agg(F.max("run_id")).first()[0]
-        return (top or 0) + 1
+        """The next run id. One writer per lake, so the log is read once and counted on."""
+        if self._last_run_id is None:
+            self._last_run_id = self.runs().agg(F.max("run_id")).first()[0] or 0
+        self._last_run_id += 1
+        return self._last_run_id
 
 
 @dataclass
