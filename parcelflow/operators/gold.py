@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import days_between, haversine_km, round_half_up
 from parcelflow.operators.silver import current_rows
+from parcelflow.operators.skew import split_hot_keys
 from parcelflow.sources.tables import Tables
 
 
@@ -269,15 +270,14 @@ def risk_fact(perf: DataFrame, history: DataFrame | None = None,
               model: RiskModel = DEFAULT_RISK) -> DataFrame:
     """Item-grain delivery risk fact scored from seller history, distance and processing.
 
-    The history is one row per seller, so the join cannot multiply rows;
-    a seller holding a large share of the items makes one join partition
-    large, which adaptive execution splits (or avoids by broadcasting the
-    measured history when it is small).
+    The history is one row per seller, so the join cannot multiply rows.
+    A seller holding a large share of the items is split over many join
+    tasks (see ``operators.skew``) instead of landing in one.
     """
     if history is None:
         history = seller_history(perf)
     h = history.select("seller_id", "seller_late_rate", "avg_processing_days")
-    scored = perf.join(h, "seller_id", "left").withColumn(
+    scored = split_hot_keys(perf, h, "seller_id", "left").withColumn(
         "risk_score",
         risk_score(F.col("seller_late_rate"), F.col("distance_km"),
                    F.col("avg_processing_days"), model),
