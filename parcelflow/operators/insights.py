@@ -206,3 +206,27 @@ def seller_scorecard(perf: DataFrame, risk: DataFrame, year=None) -> DataFrame:
     return cards.join(high, cards["seller_id"].eqNullSafe(high["seller_id"]), "left").select(
         cards["seller_id"], "seller_state", "items", "orders", "seller_late_rate",
         "delivery_late_rate", "avg_review_score", "avg_processing_days", "high_risk_pct")
+
+
+def approval_delay_by_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Hours from purchase to payment approval per purchase month and main payment type.
+
+    Over current orders with a purchase time; an order's main payment is
+    its lowest sequence number ('unknown' without one). Approvals stamped
+    before the purchase are left out of the timing (they are a quality
+    failure, not a delay).
+    """
+    main = payments.groupBy("order_id").agg(
+        F.min_by("payment_type", "payment_sequential").alias("payment_type"))
+    p, a = F.col("order_purchase_timestamp"), F.col("order_approved_at")
+    hours = F.when(a >= p, F.timestamp_diff("MICROSECOND", p, a) / F.lit(3_600_000_000.0))
+    rows = (orders.where(p.isNotNull()).join(main, "order_id", "left")
+            .select(F.trunc(F.to_date(p), "month").alias("period"),
+                    F.coalesce("payment_type", F.lit("unknown")).alias("payment_type"),
+                    hours.alias("_h")))
+    return (rows.groupBy("period", "payment_type")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count("_h").alias("approved"),
+                 round_half_up(F.avg("_h"), 2).alias("avg_approval_hours"),
+                 F.count_if(F.col("_h") > 24).alias("_slow"))
+            .select("period", "payment_type", "orders", "approved", "avg_approval_hours",
+                    pct("_slow", "approved").alias("approved_after_24h_pct")))

@@ -244,3 +244,9 @@ def freight_share_by_distance(spark: SparkSession, source_dir: str, year=None):
 def seller_scorecard(spark: SparkSession, source_dir: str, year=None):
     perf, risk = facts(spark, source_dir)
     return I.seller_scorecard(perf, risk, year)
+
+
+def approval_delay_by_payment(spark: SparkSession, source_dir: str):
+    t = Tables(spark, source_dir)
+    return I.approval_delay_by_payment(silver_current_rows(spark, source_dir, "shop_orders"),
+                                       current_full(t.order_payments, "order_payments"))

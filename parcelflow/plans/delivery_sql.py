@@ -462,6 +462,27 @@ SELECT b.distance_bucket AS farthest_bucket, b.late_rate AS farthest_late_rate,
        s.customer_state AS worst_state, s.late_rate AS worst_state_late_rate
 FROM b, s"""
 
+APPROVAL_DELAY_BY_PAYMENT_SQL = f"""
+WITH cur_pay AS (SELECT * FROM order_payments
+                 QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential
+                                            ORDER BY payment_type NULLS LAST,
+                                                     payment_installments NULLS LAST,
+                                                     payment_value NULLS LAST) = 1),
+main AS (SELECT order_id, payment_type FROM cur_pay WHERE payment_sequential IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_sequential) = 1),
+o AS (SELECT CAST(date_trunc('month', CAST(c.order_purchase_timestamp AS DATE)) AS DATE)
+                 AS period,
+             coalesce(m.payment_type, 'unknown') AS payment_type,
+             CASE WHEN c.order_approved_at >= c.order_purchase_timestamp
+                  THEN (epoch_us(c.order_approved_at) - epoch_us(c.order_purchase_timestamp))
+                       / 3600000000.0 END AS h
+      FROM {CURRENT_ORDERS_SQL} c LEFT JOIN main m ON c.order_id = m.order_id
+      WHERE c.order_purchase_timestamp IS NOT NULL)
+SELECT period, payment_type, count(*) AS orders, count(h) AS approved,
+       round(avg(h), 2) AS avg_approval_hours,
+       {_pct('count(*) FILTER (WHERE h > 24)', 'count(h)')} AS approved_after_24h_pct
+FROM o GROUP BY period, payment_type"""
+
 DELIVERY_SQL = {
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
@@ -493,6 +514,7 @@ DELIVERY_SQL = {
     "payment_mix_by_lateness": PAYMENT_MIX_BY_LATENESS_SQL,
     "freight_share_by_distance": FREIGHT_SHARE_BY_DISTANCE_SQL,
     "seller_scorecard": SELLER_SCORECARD_SQL,
+    "approval_delay_by_payment": APPROVAL_DELAY_BY_PAYMENT_SQL,
     "late_trend_summary": LATE_TREND_SUMMARY_SQL,
     "late_share": LATE_SHARE_SQL,
     "yoy_direction": YOY_DIRECTION_SQL,
