@@ -142,3 +142,20 @@ def test_publish_twice_replaces_the_batch(spark, workdir):
     bronze.write_batch(df.limit(1), staged, "shop_orders", "2024-03-02", "B1")
     bronze.publish_batch(spark, staged, target, "shop_orders", "2024-03-02", "B1")
     assert bronze.read_bronze(spark, target, "shop_orders").count() == 1
+
+
+def test_watermark_never_moves_backwards(spark, workdir):
+    root = os.path.join(workdir, "src")
+    _write_source(spark, root, [order("a", purchase="2024-01-01 00:00:00", batch="20240102T020000")],
+                  [item("a", batch="20240102T020000")])
+    # The stored orders watermark is later than anything in the batch.
+    state = frame(spark, "load_state", _state_rows(orders_wm="2024-06-01 00:00:00"))
+    state.write.mode("overwrite").parquet(os.path.join(root, "load_state.parquet"))
+    from parcelflow.plans.landing import watermark_advance
+    out = {r.table_name: r for r in watermark_advance(spark, root, "20240102T020000").collect()}
+    assert out["shop_orders"].advanced is False
+    assert out["shop_orders"].new_watermark == "2024-06-01 00:00:00"
+    assert out["order_items"].advanced is True
+    assert out["order_items"].new_watermark == "2024-01-01 00:00:00.000000"
+    # An empty batch keeps the old value.
+    assert out["order_reviews"].advanced is False and out["order_reviews"].new_watermark is None
