@@ -159,3 +159,13 @@ def test_watermark_never_moves_backwards(spark, workdir):
     assert out["order_items"].new_watermark == "2024-01-01 00:00:00.000000"
     # An empty batch keeps the old value.
     assert out["order_reviews"].advanced is False and out["order_reviews"].new_watermark is None
+
+
+def test_first_row_only_and_unknown_load_type(spark, data_root):
+    from parcelflow.plans.landing import parameterized_sql
+    from parcelflow.sources.scans import LoadTypeError, check_load_type
+    source = os.path.join(data_root, "sf0.001")
+    assert parameterized_sql(spark, source, first=True).count() == 1
+    assert parameterized_sql(spark, source).count() >= 1
+    with pytest.raises(LoadTypeError, match="snapshot"):
+        check_load_type("snapshot")
