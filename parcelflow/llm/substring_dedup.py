@@ -26,11 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm import text_arrays as ta
-from parcelflow.session import new_work_dir
+from parcelflow.llm.work_tables import saved
 
 SEED_WORDS = 5
 #: Anchors that a task holds before it reduces and hands them on.
@@ -80,22 +80,13 @@ class _Contexts:
         return ta.run_hashes(self.hashes, self.starts[chosen], self.min_words).view(np.int64)
 
 
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """True where any of the sorted keys differs from the row before."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = False
-    for key in keys:
-        new[1:] |= key[1:] != key[:-1]
-    return new
-
-
 def _first_documents(anchor: np.ndarray, context: np.ndarray, doc: np.ndarray, state: np.ndarray):
     """Rows sorted by anchor, context and document, each once, with the first document of their context."""
     order = np.lexsort((-state, doc, context, anchor))
     anchor, context, doc, state = anchor[order], context[order], doc[order], state[order]
-    once = _runs(anchor, context, doc)
+    once = ta.changes(anchor, context, doc)
     anchor, context, doc, state = anchor[once], context[once], doc[once], state[once]
-    new = _runs(anchor, context)
+    new = ta.changes(anchor, context)
     return anchor, context, doc, state, new
 
 
@@ -104,7 +95,7 @@ def _list_anchors(min_words: int):
         anchor, context, doc = (np.concatenate(x) for x in zip(*parts))
         anchor, context, doc, _, new = _first_documents(anchor, context, doc, np.zeros(len(doc), np.int8))
         state = np.where(new, ANCHOR, MATCHED).astype(np.int8)
-        begin = np.flatnonzero(_runs(anchor))
+        begin = np.flatnonzero(ta.changes(anchor))
         contexts = np.add.reduceat(new.astype(np.int64), begin) if len(begin) else begin
         frequent = np.repeat(contexts >= FREQUENT_CONTEXTS, np.diff(np.append(begin, len(anchor))))
         # One row under the anchor itself tells the other tasks that it has several contexts.
@@ -145,7 +136,7 @@ def _match_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     anchor, context, doc, state, new = _first_documents(anchor[~done], context[~done], doc[~done], state[~done])
     if not len(anchor):
         return
-    begin = np.flatnonzero(_runs(anchor))
+    begin = np.flatnonzero(ta.changes(anchor))
     several = (np.add.reduceat(new.astype(np.int64), begin) > 1) | (np.maximum.reduceat(state, begin) == OPEN)
     several = np.repeat(several, np.diff(np.append(begin, len(anchor))))
     keep = ~new | several
@@ -206,45 +197,20 @@ def _cut(min_words: int, schema: pa.Schema):
                 removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
                 yield pa.record_batch(
                     [batch.column(0).slice(texts.lo, texts.hi - texts.lo), pa.array(counts), pa.array(removed),
-                     _joined(texts, words, ~gone), _ranges(words, gone)], schema=schema)
+                     _joined(texts, words, ~gone), ta.word_ranges(words.first, gone)], schema=schema)
 
     return run
 
 
 def _joined(texts: ta.Texts, words: ta.Words, keep: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by single spaces."""
-    data = np.append(texts.data, np.uint8(0x20))
-    size = (words.ends - words.starts + 1)[keep]
-    ends = np.cumsum(size)
-    # Each word brings the byte after it, which becomes its space.
-    take = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(words.starts[keep] - (ends - size), size)
-    out = data[take]
-    out[ends - 1] = 0x20
+    data, ends = ta.spaced(texts, words, keep)
     last = np.append(0, ends)[np.append(0, np.cumsum(keep))[words.first]]
     full = np.diff(last) > 0
-    drop = last[1:][full] - 1
-    out = np.delete(out, drop)
+    data = np.delete(data, last[1:][full] - 1)
     offsets = last - np.append(0, np.cumsum(full))
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)),
-                                            pa.py_buffer(out)).cast(pa.string())
-
-
-def _ranges(words: ta.Words, gone: np.ndarray) -> pa.Array:
-    """Maximal runs of removed words of each text, counted from its first word."""
-    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    new = _runs(text) if len(text) else gone
-    before = np.append(False, gone[:-1]) & ~new if len(gone) else gone
-    after = np.append(gone[1:] & ~new[1:], False) if len(gone) else gone
-    begin, end = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after) + 1
-    base = words.first[text[begin]]
-    spans = pa.StructArray.from_arrays([pa.array(begin - base), pa.array(end - base)], ["first_word", "end_word"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, words.first).astype(np.int32)), spans)
-
-
-def _saved(spark: SparkSession, df: DataFrame) -> DataFrame:
-    path = new_work_dir(spark, "repeats")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+                                            pa.py_buffer(data)).cast(pa.string())
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -263,14 +229,13 @@ def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     if min_words <= SEED_WORDS:
         raise ValueError(f"min_words must be more than {SEED_WORDS}")
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     anchors = known.mapInArrow(_list_anchors(min_words), "anchor long, context long, doc_id long, state byte")
-    found = _saved(spark, anchors.repartition("anchor").mapInArrow(
+    found = saved(anchors.repartition("anchor").mapInArrow(
         _match_contexts, "doc_id long, context long, state byte"))
     unclear = found.where(F.col("state") == OPEN).groupBy("doc_id").agg(F.collect_list("context").alias("contexts"))
-    windows = _saved(spark, known.join(unclear, "doc_id").select("doc_id", "text", "contexts").mapInArrow(
+    windows = saved(known.join(unclear, "doc_id").select("doc_id", "text", "contexts").mapInArrow(
         _single_windows(min_words), "anchor long, window long, doc_id long"))
     first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeated = windows.join(first.where("first_id < last_id"), ["anchor", "window"]).where("doc_id > first_id")

@@ -48,8 +48,10 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
-    """The texts of a string column in pieces of about ``limit`` bytes; a longer text is a piece of its own.
+def chunks(column: pa.Array, limit: int = CHUNK_BYTES, rows: int = 10_000) -> Iterator[Texts]:
+    """The texts of a string column in pieces of about ``limit`` bytes and at most ``rows`` texts.
+
+    A longer text is a piece of its own.
 
     NULL counts as an empty text.
     """
@@ -63,6 +65,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
     lo = 0
     while lo < len(column):
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
+        hi = min(hi, lo + rows)
         yield Texts(lo, hi, values[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
         lo = hi
 
@@ -113,6 +116,16 @@ def word_hashes(texts: Texts, words: Words, lower: bool = False) -> np.ndarray:
     return segment_hashes(_BYTE_VALUES[data], words.starts, words.ends)
 
 
+def spaced(texts: Texts, words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the kept words, each followed by one space, and the end of each word with its space."""
+    size = (words.ends - words.starts + 1)[keep]
+    ends = np.cumsum(size)
+    take = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(words.starts[keep] - (ends - size), size)
+    data = np.append(texts.data, np.uint8(0x20))[take]
+    data[ends - 1] = 0x20
+    return data, ends
+
+
 def run_starts(first: np.ndarray, length: int) -> np.ndarray:
     """Index of every word with which a run of ``length`` words of one text begins."""
     n = int(first[-1])
@@ -140,3 +153,35 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of n places lie in any of the ranges start to end."""
     depth = np.bincount(starts, minlength=n + 1)[:n + 1] - np.bincount(ends, minlength=n + 1)[:n + 1]
     return np.cumsum(depth)[:n] > 0
+
+
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """True for the first row and wherever any of the keys differs from the row before."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = False
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return new
+
+
+def word_ranges(first: np.ndarray, flags: np.ndarray) -> pa.Array:
+    """The runs of flagged words of each text, as positions counted from its first word."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    edge = np.flatnonzero(changes(text, flags))
+    begin, end = edge, np.append(edge[1:], len(flags))
+    begin, end = begin[flags[begin]], end[flags[begin]]
+    base = first[text[begin]]
+    spans = pa.StructArray.from_arrays([pa.array(begin - base), pa.array(end - base)], ["first_word", "end_word"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, first).astype(np.int32)), spans)
+
+
+def prefix_hashes(texts: Texts, words: Words, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """For each length, a hash of that many first bytes of every word, or of the whole word if it is shorter."""
+    values = _BYTE_VALUES[texts.data]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_MULTIPLIER, len(values))[:len(values)], out=sums[1:])
+    back = _powers(_INVERSE, len(values) + 1)[words.starts]
+    for length in lengths:
+        ends = np.minimum(words.starts + length, words.ends)
+        # The length is part of the hash, so a beginning differs from a word that is as long.
+        yield mixed((sums[ends] - sums[words.starts]) * back + np.uint64(length))
