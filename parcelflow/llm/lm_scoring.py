@@ -84,7 +84,8 @@ def train(docs: DataFrame, target: DataFrame) -> np.ndarray:
     same sum before smoothing. Without target documents both models are alike.
     """
     chosen = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(True).alias("chosen")).distinct()
-    texts = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left")
+    # The ids grow with the corpus, so both sides are always dealt by doc_id.
+    texts = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(chosen.hint("merge"), "doc_id", "left")
              .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
     rows = (texts.mapInArrow(_count, "gram long, target long, background long").groupBy("gram")
             .agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())

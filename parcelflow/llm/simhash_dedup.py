@@ -193,5 +193,5 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    known = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    known = docs.join(kept.hint("merge"), docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
     return known.unionByName(docs.where("doc_id IS NULL"))
