@@ -76,12 +76,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to the same text.
+    """Token ids of every document, and a digest of the text that they decode to.
 
     The model file is taken from the folder that TOKENIZER_DIR names.
     """
     pieces = sentencepiece_codec.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return sentencepiece_codec.encode(read_table(spark, sf_dir, "documents"), pieces)
+    decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(read_table(spark, sf_dir, "documents"), pieces), pieces)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -330,7 +330,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """doc_id and text from rows of doc_id and ids; NULL ids give a NULL text.
+    """doc_id, ids and their text from rows of doc_id and ids; NULL ids give a NULL text.
 
     Gives back every text that ``encode`` was given, but for the character
     U+2581, which stands for a space in the pieces and comes back as one.
@@ -345,7 +345,7 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 lists = rows.column(1)
                 size = pa.compute.list_value_length(lists).fill_null(0).to_numpy()
                 texts = to_text(lists.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(size)))
-                yield pa.record_batch([rows.column(0), pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))],
-                                      names=["doc_id", "text"])
+                text = pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+                yield pa.record_batch([rows.column(0), lists, text], names=["doc_id", "ids", "text"])
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
