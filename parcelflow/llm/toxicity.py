@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parcelflow.llm import text_arrays as ta
 
 #: Labelled documents to train on: this many toxic and twice as many others at most.
-TOXIC_SAMPLE = 2000
+TOXIC_SAMPLE = 1200
 #: Hash buckets for words and word beginnings; of these, so many with the clearest difference are used.
 BUCKETS, USED = 1 << 18, 1500
 #: Word beginnings, in bytes; the last stands for whole words.
