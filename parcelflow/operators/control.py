@@ -24,12 +24,12 @@ def fold_runs(load_runs: DataFrame) -> DataFrame:
     """One row per (batch, table): attempts, times, final status and whether it ever succeeded.
 
     The final record is the one with the greatest start time, ties going to
-    the greatest run id; a RUNNING record without an end time stays RUNNING.
+    the greatest run id, and within one run to the record that closes it; a RUNNING record without an end time stays RUNNING.
     """
     last = F.max_by(F.struct("status", "rows_extracted", "error_message"),
-                    F.struct("start_time", "run_id"))
+                    F.struct("start_time", "run_id", F.col("status") != "RUNNING"))
     return (load_runs.groupBy("batch_id", "table_name")
-            .agg(F.count(F.lit(1)).alias("attempts"),
+            .agg(F.size(F.collect_set("run_id")).cast("bigint").alias("attempts"),
                  F.min("start_time").alias("first_start"),
                  F.max("end_time").alias("last_end"),
                  last.alias("_last"),

@@ -140,6 +140,11 @@ def purchase_features(rows: DataFrame, products: DataFrame, payments: DataFrame)
     )
 
 
+def _bins(train: DataFrame) -> int:
+    """Enough bins for every category of the widest column, and one for unseen ones."""
+    return max(64, *(n + 1 for n in train.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()))
+
+
 def _pipeline(numeric: list[str], estimator) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in CATEGORICAL]
@@ -158,7 +163,7 @@ def late_probability(features: DataFrame, split: str = DEFAULT_SPLIT) -> DataFra
     train = _train_rows(features, split).where(F.col("is_delivery_late").isNotNull()) \
         .withColumn("label", F.col("is_delivery_late").cast("double"))
     gbt = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, seed=7,
-                        maxBins=64)
+                        maxBins=_bins(train))
     model = _pipeline(NUMERIC_CLASSIFIER, gbt).fit(train)
     scored = model.transform(features)
     return scored.select("order_id", "order_item_id",
@@ -171,7 +176,7 @@ def predicted_delivery_days(features: DataFrame, split: str = DEFAULT_SPLIT) ->
     train = _train_rows(features, split).where(target.isNotNull() & (target >= 0)) \
         .withColumn("label", target)
     gbt = GBTRegressor(maxIter=150, maxDepth=3, stepSize=0.3, lossType="absolute",
-                       minInstancesPerNode=20, seed=7, maxBins=64)
+                       minInstancesPerNode=20, seed=7, maxBins=_bins(train))
     model = _pipeline(NUMERIC_REGRESSOR, gbt).fit(train)
     return model.transform(features).select(
         "order_id", "order_item_id",

@@ -107,7 +107,7 @@ def numeric_stats(df: DataFrame, table: str, col: str) -> DataFrame:
     c = F.col(col)
     return df.agg(
         F.min(c).cast("double").alias("min_value"), F.max(c).cast("double").alias("max_value"),
-        F.avg(c).cast("double").alias("mean_value"),
+        (F.sum(c).cast("double") / F.count(c)).alias("mean_value"),
     ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "min_value",
              "max_value", "mean_value")
 

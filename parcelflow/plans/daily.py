@@ -97,7 +97,7 @@ def daily_end_to_end(spark: SparkSession, source_dir: str, lake_dir: str | None
     lake = Lake(spark, lake_dir or new_work_dir(spark, "daily")).bootstrap(
         source.load_state, source.load_runs)
     if batch_id is None:
-        batch_id, ingestion_date = next_batch(source.load_runs)
+        batch_id, ingestion_date = next_batch(lake.runs())
     manifest = run_batch(lake, source, batch_id, ingestion_date)
     runs = lake.runs()
     landed = {tb: source[tb].unionByName(bronze.read_bronze(spark, lake.bronze, tb))

@@ -15,6 +15,8 @@ from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
 from parcelflow.operators.silver import current_full, current_rows
+from parcelflow.plans.refresh import build_facts, write_fact
+from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import Tables
 
 # Cut-off of the point-in-time seller history and the risk back-test.
@@ -25,16 +27,23 @@ def silver(spark: SparkSession, source_dir: str) -> G.Silver:
     return G.Silver.from_tables(Tables(spark, source_dir))
 
 
-def facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The performance fact and the risk fact scored from it.
+def performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The performance fact, computed as part of the query that reads it once."""
+    return G.performance_fact(silver(spark, source_dir))
+
+
+def written_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The performance fact written by purchase year, for queries that read it more than once.
 
-    The risk fact reads the performance fact twice (seller history, then
-    the rows to score) with different columns, so Spark cannot reuse one
-    computation for both. The performance fact is therefore checkpointed
-    to the cluster's checkpoint folder first: built once, and a lost
-    executor replays from the checkpoint rather than from the sources.
+    Later reads take only the columns and years they need, and a lost executor
+    replays from the files rather than from the sources.
     """
-    perf = G.performance_fact(silver(spark, source_dir)).checkpoint(eager=True)
+    return write_fact(performance(spark, source_dir), new_work_dir(spark, "performance"))
+
+
+def facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written performance fact and the risk fact scored from it."""
+    perf = written_performance(spark, source_dir)
     return perf, G.risk_fact(perf)
 
 
@@ -60,8 +69,10 @@ def shipping_distance(spark: SparkSession, source_dir: str):
     return G.shipping_distance(silver(spark, source_dir))
 
 
-def delivery_performance_fact(spark: SparkSession, source_dir: str):
-    return G.performance_fact(silver(spark, source_dir))
+def delivery_performance_fact(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
+    """Writes the performance fact as Parquet by purchase year and returns it as written."""
+    root = gold_dir or new_work_dir(spark, "gold")
+    return write_fact(performance(spark, source_dir), f"{root}/performance")
 
 
 def seller_history(spark: SparkSession, source_dir: str):
@@ -75,20 +86,21 @@ def seller_history_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFA
                                                           "order_delivered_carrier_date"))
 
 
-def delivery_risk_fact(spark: SparkSession, source_dir: str):
-    return facts(spark, source_dir)[1]
+def delivery_risk_fact(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
+    """Writes both facts as Parquet by purchase year and returns the risk fact as written."""
+    return build_facts(spark, silver(spark, source_dir), gold_dir or new_work_dir(spark, "gold"))[1]
 
 
 def order_level_rollup(spark: SparkSession, source_dir: str, year=None):
-    return A.order_level(delivery_performance_fact(spark, source_dir), year)
+    return A.order_level(performance(spark, source_dir), year)
 
 
 def available_years(spark: SparkSession, source_dir: str):
-    return A.available_years(delivery_performance_fact(spark, source_dir))
+    return A.available_years(performance(spark, source_dir))
 
 
 def yearly_summary(spark: SparkSession, source_dir: str):
-    return A.yearly_summary(delivery_performance_fact(spark, source_dir))
+    return A.yearly_summary(performance(spark, source_dir))
 
 
 def overview_kpis(spark: SparkSession, source_dir: str, year="latest"):
@@ -97,7 +109,7 @@ def overview_kpis(spark: SparkSession, source_dir: str, year="latest"):
 
 
 def risk_level_trend(spark: SparkSession, source_dir: str, year=None):
-    return A.risk_level_trend(delivery_risk_fact(spark, source_dir), year)
+    return A.risk_level_trend(facts(spark, source_dir)[1], year)
 
 
 def high_risk_watchlist(spark: SparkSession, source_dir: str, year=None, limit: int = 20):
@@ -106,29 +118,29 @@ def high_risk_watchlist(spark: SparkSession, source_dir: str, year=None, limit:
 
 
 def late_rate_trend(spark: SparkSession, source_dir: str, year=None):
-    return A.late_rate_trend(delivery_performance_fact(spark, source_dir), year)
+    return A.late_rate_trend(performance(spark, source_dir), year)
 
 
 def delivery_status_split(spark: SparkSession, source_dir: str, year=None):
-    return A.delivery_status_split(delivery_performance_fact(spark, source_dir), year)
+    return A.delivery_status_split(performance(spark, source_dir), year)
 
 
 def delay_reason(spark: SparkSession, source_dir: str, year=None):
-    return A.delay_reason(delivery_performance_fact(spark, source_dir), year)
+    return A.delay_reason(performance(spark, source_dir), year)
 
 
 def top_risk_sellers(spark: SparkSession, source_dir: str, year=None, min_orders: int = 20,
                      limit: int = 15):
-    return A.top_risk_sellers(delivery_performance_fact(spark, source_dir), year, min_orders,
+    return A.top_risk_sellers(performance(spark, source_dir), year, min_orders,
                               limit)
 
 
 def state_risk(spark: SparkSession, source_dir: str, year=None):
-    return A.state_risk(delivery_performance_fact(spark, source_dir), year)
+    return A.state_risk(performance(spark, source_dir), year)
 
 
 def distance_vs_late_rate(spark: SparkSession, source_dir: str, year=None):
-    return A.distance_vs_late_rate(delivery_performance_fact(spark, source_dir), year)
+    return A.distance_vs_late_rate(performance(spark, source_dir), year)
 
 
 def late_trend_summary(spark: SparkSession, source_dir: str, year=None):
@@ -160,7 +172,7 @@ def seller_alerts(spark: SparkSession, source_dir: str, year=None, threshold: fl
 
 def geo_hotspots(spark: SparkSession, source_dir: str, year=None):
     # Both inputs read the fact with different columns; build it once.
-    perf = delivery_performance_fact(spark, source_dir).checkpoint(eager=True)
+    perf = written_performance(spark, source_dir)
     return Fd.geo_hotspots(A.distance_vs_late_rate(perf, year), A.state_risk(perf, year))
 
 
@@ -169,7 +181,7 @@ DEFAULT_AGING_AS_OF = "2025-01-01 02:00:00"
 
 
 def seller_lane_delays(spark: SparkSession, source_dir: str, year=None):
-    return I.seller_lane_delays(delivery_performance_fact(spark, source_dir), year)
+    return I.seller_lane_delays(performance(spark, source_dir), year)
 
 
 def category_delivery_performance(spark: SparkSession, source_dir: str, year=None):
@@ -179,7 +191,7 @@ def category_delivery_performance(spark: SparkSession, source_dir: str, year=Non
 
 
 def review_score_by_lateness(spark: SparkSession, source_dir: str, year=None):
-    return I.review_score_by_lateness(delivery_performance_fact(spark, source_dir), year)
+    return I.review_score_by_lateness(performance(spark, source_dir), year)
 
 
 def estimated_delivery_error(spark: SparkSession, source_dir: str):
@@ -189,7 +201,7 @@ def estimated_delivery_error(spark: SparkSession, source_dir: str):
 def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
     s = silver(spark, source_dir)
     # History and scoring read the fact with different columns; build it once.
-    perf = G.performance_fact(s).checkpoint(eager=True)
+    perf = write_fact(G.performance_fact(s), new_work_dir(spark, "performance"))
     return I.risk_score_backtest(perf, s.orders, as_of)
 
 
@@ -204,7 +216,7 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str):
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str):
-    return K.delivery_days_quantiles(delivery_performance_fact(spark, source_dir))
+    return K.delivery_days_quantiles(performance(spark, source_dir))
 
 
 def approx_heavy_sellers(spark: SparkSession, source_dir: str):

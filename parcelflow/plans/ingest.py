@@ -5,8 +5,8 @@ A *lake* folder holds ``bronze/`` batches and ``control/`` logs:
 records), both append-only Parquet. Per table, in the fixed load order:
 look up state, append a RUNNING record, scan, write the batch (counting
 rows and the greatest watermark while writing, through an observation),
-append SUCCESS, then append the advanced state. A failure appends FAILED
-and stops the run; earlier tables stay committed.
+append SUCCESS, then append the advanced state. A failure appends FAILED,
+stops the run and reaches the caller; earlier tables stay committed.
 
 Only per-table metadata (counts, watermark texts, run ids) reaches the
 driver; the rows move from the source scan to the batch files on the
@@ -32,6 +32,7 @@ from parcelflow.sources.scans import (
     parse_watermark,
 )
 from parcelflow.sources.tables import Tables, conform
+from parcelflow.sources.versioned import is_written
 
 MANIFEST_SCHEMA = ("table_name string, load_type string, rows_extracted bigint, status string, "
                    "watermark_before string, watermark_after string")
@@ -53,9 +54,11 @@ class Lake:
         self._last_run_id: int | None = None
 
     def bootstrap(self, load_state: DataFrame, load_runs: DataFrame) -> "Lake":
-        """Seeds the control logs from existing control tables."""
-        conform(load_state, LOAD_STATE).write.mode("overwrite").parquet(self.state_path)
-        conform(load_runs, LOAD_RUNS).write.mode("overwrite").parquet(self.runs_path)
+        """Seeds each control log that the lake does not have yet; existing logs are kept."""
+        for log, schema, path in ((load_state, LOAD_STATE, self.state_path),
+                                  (load_runs, LOAD_RUNS, self.runs_path)):
+            if not is_written(self.spark, path):
+                conform(log, schema).write.mode("overwrite").parquet(path)
         self._last_run_id = None
         return self
 
@@ -69,6 +72,12 @@ class Lake:
         """Current state per table (nine small records, read to the driver)."""
         return {r["table_name"]: r.asDict() for r in current_state(self.state_log()).collect()}
 
+    def watermark_before(self, table: str, batch_id: str) -> str | None:
+        """The watermark that a table held before a batch, if the state log goes back that far."""
+        older = self.state_log().where((F.col("table_name") == table)
+                                       & (F.col("last_batch_id") < batch_id))
+        return older.agg(F.max_by("last_watermark", "last_batch_id")).first()[0]
+
     def append_run(self, record: dict) -> None:
         row = [tuple(record.get(f.name) for f in LOAD_RUNS.fields)]
         self.spark.createDataFrame(row, LOAD_RUNS).write.mode("append").parquet(self.runs_path)
@@ -117,7 +126,10 @@ def _select(source: Tables, table: str, state: dict, orders_watermark_before: st
 def load_table(lake: Lake, source: Tables, table: str, batch_id: str, ingestion_date: str,
                state: dict, orders_watermark_before: str | None,
                fail_with: Exception | None = None) -> TableLoad:
-    """Loads one table for a batch, logging RUNNING then SUCCESS or FAILED."""
+    """Loads one table for a batch, logging RUNNING, then SUCCESS or FAILED under the same run id.
+
+    A failure is logged with its whole message and raised again.
+    """
     spark = lake.spark
     start = dt.datetime.now()
     run_id = lake.next_run_id()
@@ -137,12 +149,12 @@ def load_table(lake: Lake, source: Tables, table: str, batch_id: str, ingestion_
         bronze.write_batch(observed, lake.bronze, table, ingestion_date, batch_id)
         metrics = obs.get
     except Exception as exc:
-        lake.append_run({**base, "run_id": lake.next_run_id(), "end_time": dt.datetime.now(),
-                         "status": "FAILED", "error_message": str(exc)[:1000]})
-        return TableLoad(table, state.get("load_type"), None, "FAILED", before, before)
+        lake.append_run({**base, "run_id": run_id, "end_time": dt.datetime.now(),
+                         "status": "FAILED", "error_message": str(exc)})
+        raise
     n = int(metrics.get("rows", 0))
     end = dt.datetime.now()
-    lake.append_run({**base, "run_id": lake.next_run_id(), "end_time": end,
+    lake.append_run({**base, "run_id": run_id, "end_time": end,
                      "rows_extracted": n, "status": "SUCCESS"})
     after = before
     if wcol is not None:
@@ -165,8 +177,8 @@ def run_batch(lake: Lake, source: Tables, batch_id: str, ingestion_date: str,
     With ``skip_succeeded``, tables that already have a SUCCESS record for
     the batch are not read or written again. ``failures`` maps a table name
     to an exception to raise in place of loading it (to exercise failure
-    handling). A failure stops the run; the tables after it are reported as
-    NOT_STARTED.
+    handling). A failure stops the run and is raised, so that a scheduler sees
+    it; the tables before it stay committed and a restart skips them.
     """
     state = lake.state()
     missing = [t for t in LOAD_ORDER if t not in state]
@@ -178,33 +190,28 @@ def run_batch(lake: Lake, source: Tables, batch_id: str, ingestion_date: str,
     orders_state = state["shop_orders"]
     orders_before = orders_state.get("last_watermark")
     if orders_state.get("last_batch_id") == batch_id:
-        # The orders watermark held before this batch is not in the state any more;
-        # fall back to the items' own watermark, which can only re-read, never skip.
-        orders_before = state["order_items"].get("last_watermark")
+        orders_before = lake.watermark_before("shop_orders", batch_id)
+        if orders_before is None:
+            # A log seeded from one state record per table has no earlier record; the items'
+            # own watermark can only re-read, never skip.
+            orders_before = state["order_items"].get("last_watermark")
     out: list[TableLoad] = []
-    stopped = False
     for table in LOAD_ORDER:
         st = state[table]
-        if stopped:
-            out.append(TableLoad(table, st.get("load_type"), None, "NOT_STARTED",
-                                 st.get("last_watermark"), st.get("last_watermark")))
-            continue
         if table in done:
             wm = st.get("last_watermark")
             out.append(TableLoad(table, st.get("load_type"), None, "SKIPPED", wm, wm))
             continue
-        res = load_table(lake, source, table, batch_id, ingestion_date, st, orders_before,
-                         (failures or {}).get(table))
-        out.append(res)
-        if res.status == "FAILED":
-            stopped = True
+        out.append(load_table(lake, source, table, batch_id, ingestion_date, st, orders_before,
+                              (failures or {}).get(table)))
     return lake.spark.createDataFrame([r.row() for r in out], MANIFEST_SCHEMA)
 
 
 def next_batch(load_runs: DataFrame) -> tuple[str, str]:
-    """A new batch id and date: the day after the latest logged run, at 02:00."""
-    last = load_runs.agg(F.max("start_time")).first()[0]
-    day = (last.date() + dt.timedelta(days=1)) if last else dt.date.today()
+    """A new batch id and date: the day after the latest logged batch, at 02:00."""
+    last = load_runs.agg(F.max("batch_id")).first()[0]
+    day = (dt.datetime.strptime(last[:8], "%Y%m%d").date() + dt.timedelta(days=1)
+           if last else dt.date.today())
     return day.strftime("%Y%m%dT020000"), day.isoformat()
 
 
@@ -221,7 +228,7 @@ def nightly_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None =
     lake = Lake(spark, lake_dir or new_work_dir(spark, "lake")).bootstrap(
         source.load_state, source.load_runs)
     if batch_id is None:
-        batch_id, ingestion_date = next_batch(source.load_runs)
+        batch_id, ingestion_date = next_batch(lake.runs())
     return run_batch(lake, source, batch_id, ingestion_date)
 
 
@@ -232,7 +239,7 @@ def restart_stopped_batch(spark: SparkSession, source_dir: str, lake_dir: str |
     lake = Lake(spark, lake_dir or new_work_dir(spark, "lake")).bootstrap(
         source.load_state, source.load_runs)
     if batch_id is None:
-        batch_id, ingestion_date = latest_batch(source.load_runs)
+        batch_id, ingestion_date = latest_batch(lake.runs())
     return run_batch(lake, source, batch_id, ingestion_date, skip_succeeded=True)
 
 

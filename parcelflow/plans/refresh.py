@@ -88,13 +88,16 @@ def silver_upsert_batch(spark: SparkSession, source_dir: str, batch_id: str | No
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
 
 
+def write_fact(fact: DataFrame, root: str) -> DataFrame:
+    """Writes a fact by purchase year and returns it as written; readers skip other years and columns."""
+    path = write_table(fact, root, "order_purchase_year")
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact.columns)
+
+
 def build_facts(spark: SparkSession, s: G.Silver, gold_dir: str) -> tuple[DataFrame, DataFrame]:
     """Writes the performance fact, scores the risk fact from it; returns both as written."""
-    perf_path = write_table(G.performance_fact(s), f"{gold_dir}/performance",
-                            "order_purchase_year")
-    perf = spark.read.parquet(perf_path).select(*G.PERFORMANCE_COLUMNS)
-    risk_path = write_table(G.risk_fact(perf), f"{gold_dir}/risk", "order_purchase_year")
-    return perf, spark.read.parquet(risk_path).select(*G.RISK_COLUMNS)
+    perf = write_fact(G.performance_fact(s), f"{gold_dir}/performance")
+    return perf, write_fact(G.risk_fact(perf), f"{gold_dir}/risk")
 
 
 def _year_counts(df: DataFrame, fact: str) -> DataFrame:
@@ -109,14 +112,15 @@ def gold_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = No
     root = lake_dir or new_work_dir(spark, "refresh")
     t = Tables(spark, source_dir)
     cur = current_tables(t)
-    for name in ("shop_orders", "order_items", "order_reviews", "customers"):
+    for name in cur:
         write_table(cur[name], f"{root}/silver/{name}")
     s = G.Silver(
         orders=read_table(spark, f"{root}/silver/shop_orders", SCHEMAS["shop_orders"]),
         items=read_table(spark, f"{root}/silver/order_items", SCHEMAS["order_items"]),
         reviews=read_table(spark, f"{root}/silver/order_reviews", SCHEMAS["order_reviews"]),
         customers=read_table(spark, f"{root}/silver/customers", SCHEMAS["customers"]),
-        sellers=t.sellers, geolocation=t.geolocation)
+        sellers=read_table(spark, f"{root}/silver/sellers", SCHEMAS["sellers"]),
+        geolocation=read_table(spark, f"{root}/silver/geolocation", SCHEMAS["geolocation"]))
     perf, risk = build_facts(spark, s, f"{root}/gold")
     return _year_counts(perf, "performance").unionByName(_year_counts(risk, "risk"))
 
@@ -178,6 +182,5 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str, batch_id: str
     s, batch = _silver_before(t, b)
     perf, risk = build_facts(spark, s, f"{root}/gold")
     _, new_perf, new_risk = apply_batch(spark, s, batch, perf, risk)
-    write_table(new_perf, f"{root}/gold/performance", "order_purchase_year")
-    risk_path = write_table(new_risk, f"{root}/gold/risk", "order_purchase_year")
-    return spark.read.parquet(risk_path).select(*G.RISK_COLUMNS)
+    write_fact(new_perf, f"{root}/gold/performance")
+    return write_fact(new_risk, f"{root}/gold/risk")

@@ -92,7 +92,7 @@ def quality_failing_rows(spark: SparkSession, source_dir: str, quarantine_dir: s
     target = quarantine_dir or new_work_dir(spark, "quality-quarantine")
     rows = Q.failing_rows(Tables(spark, source_dir))
     rows.write.mode("overwrite").partitionBy("check_name").parquet(target)
-    return Q.failing_keys(spark.read.parquet(target)).select(
+    return Q.failing_keys(spark.read.schema(rows.schema).parquet(target)).select(
         "check_name", "table_name", "key_value", "rows")
 
 
@@ -114,12 +114,12 @@ def conform_schema_quarantine(spark: SparkSession, source_dir: str, output_dir:
             F.when(F.size("_violations") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
         annotated.write.mode("overwrite").partitionBy("conform_status").parquet(
             f"{root}/checked/{name}")
-        checked = spark.read.parquet(f"{root}/checked/{name}")
+        checked = spark.read.schema(annotated.schema).parquet(f"{root}/checked/{name}")
         failed = checked.where(F.col("conform_status") == "quarantine").drop("conform_status")
         q = C.quarantine_records(failed, name)
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return C.violation_counts(spark.read.parquet(f"{root}/quarantine"),
+    return C.violation_counts(spark.read.schema(quarantine.schema).parquet(f"{root}/quarantine"),
                               C.rule_list(spark, LOAD_ORDER))
 
 

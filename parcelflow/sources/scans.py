@@ -62,7 +62,7 @@ def incremental_scan(df: DataFrame, watermark_column: str, watermark: str | None
         return df
     if lookback:
         bound = bound - lookback
-    return df.where(F.col(watermark_column) > F.lit(bound).cast("timestamp_ntz"))
+    return df.where(F.col(watermark_column) > F.lit(bound.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def new_parent_keys(orders: DataFrame, watermark: str | None,
@@ -71,7 +71,7 @@ def new_parent_keys(orders: DataFrame, watermark: str | None,
     bound = parse_watermark(watermark)
     rows = orders.where(F.col(column).isNotNull())
     if bound is not None:
-        rows = rows.where(F.col(column) > F.lit(bound).cast("timestamp_ntz"))
+        rows = rows.where(F.col(column) > F.lit(bound.isoformat(sep=" ")).cast("timestamp_ntz"))
     return rows.groupBy(key).agg(F.max(column).alias("_parent_watermark"))
 
 

@@ -12,23 +12,27 @@ from parcelflow.schemas import SCHEMAS
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns, in declared order, cast to declared types.
 
-    ``try_cast`` turns an impossible value into NULL instead of failing the
-    job; columns missing from the input become typed NULLs.
+    A value that does not fit its declared type, or a column that is missing,
+    is an error: turning either into NULL would lose data unseen.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in have]
+    if missing:
+        raise ValueError(f"columns missing from the input: {missing}")
     if list(have) == schema.fieldNames() and all(
             have[f.name] == f.dataType for f in schema.fields):
         return df
-    cols = []
-    for f in schema.fields:
-        if f.name in have:
-            c = F.col(f.name)
-            if have[f.name] != f.dataType:
-                c = c.try_cast(f.dataType)
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*[_exact(f, have[f.name]) for f in schema.fields])
+
+
+def _exact(field: T.StructField, given: T.DataType):
+    c = F.col(field.name)
+    if given == field.dataType:
+        return c
+    fits = c.try_cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "),
+                                   c.cast("string"))).cast(field.dataType)
+    return F.when(c.isNotNull() & fits.isNull(), wrong).otherwise(fits).alias(field.name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -17,6 +17,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written completely at ``path``."""
+    fs, folder, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers with a committed write, ascending."""
     fs, path, jvm = _fs(spark, root)

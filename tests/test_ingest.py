@@ -3,13 +3,17 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import frame, item, order
 from parcelflow.operators.control import fold_runs
-from parcelflow.plans.ingest import Lake, run_batch
+from parcelflow.plans.ingest import Lake, nightly_ingest, restart_stopped_batch, run_batch
+from parcelflow.plans.landing import watermark_advance
+from parcelflow.plans.refresh import gold_refresh, incremental_gold_refresh
+from parcelflow.plans.source_checks import conform_schema_quarantine, quality_failing_rows
 from parcelflow.schemas import LOAD_ORDER
 from parcelflow.sources import bronze
 from parcelflow.sources.scans import incremental_scan, items_of_new_orders
@@ -115,14 +119,15 @@ def test_failure_stops_the_run_and_restart_finishes_it(spark, workdir):
     src = _write_source(spark, os.path.join(workdir, "src"),
                         [order("a", purchase="2024-01-01 00:00:00")], [item("a")])
     lake = Lake(spark, os.path.join(workdir, "lake")).bootstrap(src.load_state, src.load_runs)
-    out = {r.table_name: r.status for r in run_batch(
-        lake, src, "20240102T020000", "2024-01-02",
-        failures={"geolocation": RuntimeError("connection reset")}).collect()}
-    assert out["customers"] == "SUCCESS" and out["geolocation"] == "FAILED"
-    assert out["shop_orders"] == "NOT_STARTED"
+    reason = "connection reset " + "x" * 3000
+    with pytest.raises(RuntimeError, match="connection reset"):
+        run_batch(lake, src, "20240102T020000", "2024-01-02",
+                  failures={"geolocation": RuntimeError(reason)})
     folded = {r.table_name: r for r in fold_runs(lake.runs()).collect()}
+    assert folded["customers"].final_status == "SUCCESS" and folded["customers"].attempts == 1
+    assert "shop_orders" not in folded
     assert folded["geolocation"].final_status == "FAILED"
-    assert "connection reset" in folded["geolocation"].error_message
+    assert folded["geolocation"].error_message == reason
     again = {r.table_name: r.status for r in run_batch(
         lake, src, "20240102T020000", "2024-01-02", skip_succeeded=True).collect()}
     assert again["customers"] == "SKIPPED" and again["geolocation"] == "SUCCESS"
@@ -151,7 +156,6 @@ def test_watermark_never_moves_backwards(spark, workdir):
     # The stored orders watermark is later than anything in the batch.
     state = frame(spark, "load_state", _state_rows(orders_wm="2024-06-01 00:00:00"))
     state.write.mode("overwrite").parquet(os.path.join(root, "load_state.parquet"))
-    from parcelflow.plans.landing import watermark_advance
     out = {r.table_name: r for r in watermark_advance(spark, root, "20240102T020000").collect()}
     assert out["shop_orders"].advanced is False
     assert out["shop_orders"].new_watermark == "2024-06-01 00:00:00"
@@ -169,3 +173,65 @@ def test_first_row_only_and_unknown_load_type(spark, data_root):
     assert parameterized_sql(spark, source).count() >= 1
     with pytest.raises(LoadTypeError, match="snapshot"):
         check_load_type("snapshot")
+
+
+def test_second_night_keeps_the_logs_of_the_first(spark, workdir):
+    root, lake_dir = os.path.join(workdir, "src"), os.path.join(workdir, "lake")
+    _write_source(spark, root, [order("a", purchase="2024-01-01 00:00:00")], [item("a")])
+    nightly_ingest(spark, root, lake_dir, "20240102T020000", "2024-01-02")
+    second = {r.table_name: r for r in nightly_ingest(spark, root, lake_dir).collect()}
+    assert second["shop_orders"].rows_extracted == 0
+    assert second["shop_orders"].watermark_before == "2024-01-01 00:00:00.000000"
+    runs = fold_runs(Lake(spark, lake_dir).runs()).collect()
+    assert sorted({r.batch_id for r in runs}) == ["20240102T020000", "20240103T020000"]
+    assert len(runs) == 18 and all(r.succeeded for r in runs)
+    again = restart_stopped_batch(spark, root, lake_dir).collect()
+    assert [r.status for r in again] == ["SKIPPED"] * 9
+
+
+def test_restart_twice_skips_everything(spark, workdir, data_root):
+    source, lake_dir = os.path.join(data_root, "sf0.001"), os.path.join(workdir, "lake")
+    assert "SUCCESS" in {r.status for r in restart_stopped_batch(spark, source, lake_dir).collect()}
+    assert [r.status for r in restart_stopped_batch(spark, source, lake_dir).collect()] == ["SKIPPED"] * 9
+
+
+def test_state_log_goes_on_from_its_own_records(spark, workdir):
+    root, log = os.path.join(workdir, "src"), os.path.join(workdir, "state")
+    _write_source(spark, root, [order("a", purchase="2024-01-01 00:00:00", batch="20240102T020000")],
+                  [item("a", batch="20240102T020000")])
+    first = {r.table_name: r for r in watermark_advance(spark, root, "20240102T020000", log).collect()}
+    assert first["shop_orders"].advanced
+    size = spark.read.parquet(log).count()
+    second = {r.table_name: r for r in watermark_advance(spark, root, "20240102T020000", log).collect()}
+    assert not second["shop_orders"].advanced
+    assert second["shop_orders"].old_watermark == first["shop_orders"].new_watermark
+    assert spark.read.parquet(log).count() == size
+
+
+def test_values_that_do_not_fit_are_errors(spark, workdir):
+    df = frame(spark, "order_items", [item("a")]).withColumn("price", F.lit("123456789.12").cast("decimal(12,2)"))
+    with pytest.raises(Exception, match="price"):
+        bronze.write_batch(df, workdir, "order_items", "2024-01-02", "B1")
+    with pytest.raises(ValueError, match="price"):
+        bronze.write_batch(df.drop("price"), workdir, "order_items", "2024-01-02", "B2")
+
+
+def test_watermark_does_not_depend_on_the_time_zone(spark, monkeypatch):
+    df = frame(spark, "shop_orders", [order("a", purchase="2024-01-01 01:00:00")])
+    monkeypatch.setenv("TZ", "America/Sao_Paulo")
+    time.tzset()
+    try:
+        assert incremental_scan(df, "order_purchase_timestamp", "2024-01-01 00:00:00").count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_empty_tables_pass_every_job(spark, workdir):
+    root = os.path.join(workdir, "src")
+    _write_source(spark, root, [], [])
+    assert quality_failing_rows(spark, root).collect() == []
+    assert {r.violations for r in conform_schema_quarantine(spark, root).collect()} <= {0, 1}
+    assert gold_refresh(spark, root).collect() == []
+    _write_source(spark, root, [order("a", batch="20240102T020000")], [item("a", batch="20240102T020000")])
+    assert incremental_gold_refresh(spark, root, "20240102T020000").columns
