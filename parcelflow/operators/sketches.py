@@ -85,16 +85,12 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01,
     k = int(-(-1 // max_error))
     summaries = df.select(F.col(column).cast("string").alias("key")).mapInPandas(
         _partition_summary(k), "key string, count long, rows long")
-    merged = (summaries.where(F.col("count") > 0).groupBy("key")
-              .agg(F.sum("count").alias("count")))
-    top = merged.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1)
-    # At most k + 1 counters and the row total: one bounded row.
-    stacked = top.select("key", "count", F.lit(0).cast("long").alias("rows")).unionByName(
-        summaries.select(F.lit(None).cast("string").alias("key"),
-                         F.lit(None).cast("long").alias("count"), "rows"))
-    row = stacked.agg(
-        F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(),
-                                           F.struct("count", "key"))), asc=False).alias("top"),
+    merged = (summaries.groupBy("key", (F.col("count") == 0).alias("total"))
+              .agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")))
+    # The row total and at most k + 1 counters: one bounded row.
+    row = merged.orderBy(F.col("total").desc(), F.col("count").desc(), F.col("key")).limit(k + 2).agg(
+        F.sort_array(F.collect_list(F.when(~F.col("total"), F.struct("count", "key"))), asc=False)
+        .alias("top"),
         F.sum("rows").alias("n"))
     cut = F.when(F.size("top") > k, F.element_at("top", k + 1)["count"]).otherwise(F.lit(0))
     return (row.select(F.explode("top").alias("t"), cut.alias("cut"), "n")
