@@ -30,6 +30,11 @@ def order_level(perf: DataFrame, year=None) -> DataFrame:
     )
 
 
+def _orders(perf: DataFrame, year, orders: DataFrame | None) -> DataFrame:
+    """The given order rollup of the year, for callers that share one, or a new one."""
+    return order_level(perf, year) if orders is None else orders
+
+
 def available_years(perf: DataFrame) -> DataFrame:
     """Distinct non-NULL purchase years, newest first."""
     return (perf.where(F.col("order_purchase_year").isNotNull())
@@ -46,26 +51,26 @@ def yearly_summary(perf: DataFrame) -> DataFrame:
             .orderBy("year"))
 
 
-def late_rate_trend(perf: DataFrame, year=None) -> DataFrame:
+def late_rate_trend(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
     """Orders and late delivery rate per non-NULL purchase month, ascending."""
-    return (order_level(perf, year).where(F.col("order_purchase_month").isNotNull())
+    return (_orders(perf, year, orders).where(F.col("order_purchase_month").isNotNull())
             .groupBy(F.col("order_purchase_month").alias("period"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  mean_pct("is_delivery_late").alias("late_rate"))
             .orderBy("period"))
 
 
-def delivery_status_split(perf: DataFrame, year=None) -> DataFrame:
+def delivery_status_split(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
     """Orders labelled 'Late Delivery' (flag 1) or 'On Time' (0 and NULL alike)."""
     label = F.when(F.col("is_delivery_late") == 1, F.lit("Late Delivery")).otherwise(
         F.lit("On Time"))
-    return (order_level(perf, year).groupBy(label.alias("delivery_status"))
+    return (_orders(perf, year, orders).groupBy(label.alias("delivery_status"))
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def delay_reason(perf: DataFrame, year=None) -> DataFrame:
+def delay_reason(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
     """For late orders, mean of the per-order maxima of each stage; always one row."""
-    late = order_level(perf, year).where(F.col("is_delivery_late") == 1)
+    late = _orders(perf, year, orders).where(F.col("is_delivery_late") == 1)
     return late.agg(*[round_half_up(F.avg(c), 2).alias(c) for c in
                       ("seller_processing_days", "carrier_transit_days", "total_delivery_days")])
 
@@ -81,9 +86,9 @@ def top_risk_sellers(perf: DataFrame, year=None, min_orders: int = 20,
     return ranked.limit(limit) if limit is not None else ranked
 
 
-def state_risk(perf: DataFrame, year=None) -> DataFrame:
+def state_risk(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
     """Per customer state, over orders with coordinates: orders, late rate, mean position."""
-    placed = order_level(perf, year).where(
+    placed = _orders(perf, year, orders).where(
         F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull())
     return (placed.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("orders"),

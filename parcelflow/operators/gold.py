@@ -198,12 +198,27 @@ def shipping_distance(s: Silver) -> DataFrame:
                                    "customer_lat", "customer_lng")
 
 
+# Column types of both facts; the rest are text.
+_FACT_TYPES = {
+    **dict.fromkeys(("order_item_id", "is_delivery_late", "is_seller_late", "order_purchase_year"), "int"),
+    **dict.fromkeys(("seller_processing_days", "carrier_transit_days", "total_delivery_days",
+                     "avg_review_score", "distance_km", "customer_lat", "customer_lng",
+                     "seller_late_rate", "avg_processing_days", "risk_score"), "double"),
+    **dict.fromkeys(("order_purchase_date", "order_purchase_week", "order_purchase_month"), "date"),
+}
+
+
+def _fact_schema(columns: list[str]) -> str:
+    return ", ".join(f"{c} {_FACT_TYPES.get(c, 'string')}" for c in columns)
+
+
 PERFORMANCE_COLUMNS = [
     "order_id", "order_item_id", "seller_id", "order_status", "customer_state", "seller_state",
     "is_delivery_late", "is_seller_late", "seller_processing_days", "carrier_transit_days",
     "total_delivery_days", "avg_review_score", "distance_km", "customer_lat", "customer_lng",
     "order_purchase_date", "order_purchase_week", "order_purchase_month", "order_purchase_year",
 ]
+PERFORMANCE_SCHEMA = _fact_schema(PERFORMANCE_COLUMNS)
 
 
 def performance_rows(s: Silver) -> DataFrame:
@@ -264,6 +279,7 @@ RISK_COLUMNS = [
     "seller_late_rate", "avg_processing_days", "risk_score", "risk_level",
     "order_purchase_date", "order_purchase_month", "order_purchase_year",
 ]
+RISK_SCHEMA = _fact_schema(RISK_COLUMNS)
 
 
 def risk_fact(perf: DataFrame, history: DataFrame | None = None,
@@ -276,8 +292,7 @@ def risk_fact(perf: DataFrame, history: DataFrame | None = None,
     """
     if history is None:
         history = seller_history(perf)
-    h = history.select("seller_id", "seller_late_rate", "avg_processing_days")
-    scored = split_hot_keys(perf, h, "seller_id", "left").withColumn(
+    scored = split_hot_keys(perf, history, "seller_id", "items").withColumn(
         "risk_score",
         risk_score(F.col("seller_late_rate"), F.col("distance_km"),
                    F.col("avg_processing_days"), model),

@@ -1,8 +1,8 @@
 """Profiling: row counts, repeated keys, NULL counts, value frequencies,
 numeric statistics and out-of-range counts, over tables as stored.
 
-Each profile of one table is a single aggregation pass; the per-column
-results are turned into rows with ``unpivot`` (a projection, no shuffle).
+The report takes one aggregation pass per table for everything that needs no
+grouping, and one more for each repeated-key or value-frequency profile.
 """
 
 from __future__ import annotations
@@ -87,9 +87,22 @@ def duplicate_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
                     key_text(keys).alias("key_value"), "occurrences"))
 
 
+def _missing(col: str):
+    return F.count_if(F.col(col).isNull())
+
+
+def _mean(col: str):
+    """Money stays exact until the division."""
+    return F.sum(col).cast("double") / F.count(col)
+
+
+def _outside(col: str, lo: float, hi: float):
+    return F.count_if(F.col(col).isNotNull() & ~F.col(col).between(lo, hi))
+
+
 def null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """NULL count of each column in one pass."""
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    wide = df.agg(*[_missing(c).alias(c) for c in cols])
     return wide.unpivot([], list(cols), "column_name", "null_count").select(
         F.lit(table).alias("table_name"), "column_name", "null_count")
 
@@ -103,23 +116,39 @@ def value_counts(df: DataFrame, table: str, col: str) -> DataFrame:
 
 
 def numeric_stats(df: DataFrame, table: str, col: str) -> DataFrame:
-    """Minimum, maximum and mean over non-NULL values; money stays exact until the end."""
-    c = F.col(col)
+    """Minimum, maximum and mean over non-NULL values."""
     return df.agg(
-        F.min(c).cast("double").alias("min_value"), F.max(c).cast("double").alias("max_value"),
-        (F.sum(c).cast("double") / F.count(c)).alias("mean_value"),
+        F.min(col).cast("double").alias("min_value"), F.max(col).cast("double").alias("max_value"),
+        _mean(col).alias("mean_value"),
     ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "min_value",
              "max_value", "mean_value")
 
 
 def out_of_range(df: DataFrame, table: str, col: str, lo: float, hi: float) -> DataFrame:
     """Rows whose value lies outside [lo, hi]; NULL is not counted."""
-    c = F.col(col)
-    return df.agg(F.count_if(c.isNotNull() & ~c.between(lo, hi)).alias("out_of_range")).select(
+    return df.agg(_outside(col, lo, hi).alias("out_of_range")).select(
         F.lit(col).alias("column_name"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"),
         "out_of_range")
 
 
+def table_figures(df: DataFrame, table: str) -> DataFrame:
+    """Row count, NULL counts, statistics and range counts of a table in a single pass."""
+    figures = [("row_count", None, F.count(F.lit(1)))]
+    figures += [("null_count", c, _missing(c)) for t, cols in NULL_COUNT_PROFILES if t == table
+                for c in cols]
+    figures += [(name, c, f(c)) for t, c in NUMERIC_PROFILES if t == table
+                for name, f in (("min", F.min), ("max", F.max), ("mean", _mean))]
+    figures += [("out_of_range", c, _outside(c, lo, hi)) for t, c, lo, hi in RANGE_PROFILES
+                if t == table]
+    wide = df.agg(*[f.cast("double").alias(f"_{i}") for i, (_, _, f) in enumerate(figures)])
+    rows = F.array(*[F.struct(F.lit(name).alias("profile"),
+                              F.lit(c).cast("string").alias("column_name"),
+                              F.lit(None).cast("string").alias("value"),
+                              F.col(f"_{i}").alias("measure"))
+                     for i, (name, c, _) in enumerate(figures)])
+    return wide.select(F.lit(table).alias("table_name"), F.inline(rows))
+
+
 def profile_duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([duplicate_keys(tables[t], t, k) for t, k in DUPLICATE_KEY_PROFILES])
 
@@ -143,26 +172,13 @@ def profile_out_of_range(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profiling_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All profiles in one long shape: (table_name, profile, column_name, value, measure)."""
     def shape(df, profile, column, value, measure):
-        return df.select(
-            "table_name", F.lit(profile).alias("profile") if isinstance(profile, str) else profile,
-            column.cast("string").alias("column_name"), value.cast("string").alias("value"),
-            measure.cast("double").alias("measure"))
-
-    none = F.lit(None)
-    stats = profile_numeric_stats(tables)
-    ranges = profile_out_of_range(tables).select(F.lit("geolocation").alias("table_name"), "*")
-    parts = [
-        shape(row_counts(tables), "row_count", none, none, F.col("row_count")),
-        shape(profile_duplicate_keys(tables), "duplicate_key", F.col("key_columns"),
-              F.col("key_value"), F.col("occurrences")),
-        shape(profile_null_counts(tables), "null_count", F.col("column_name"), none,
-              F.col("null_count")),
-        shape(profile_value_counts(tables), "value_count", F.col("column_name"), F.col("value"),
-              F.col("rows")),
-        shape(stats.unpivot(["table_name", "column_name"],
-                            [F.col("min_value").alias("min"), F.col("max_value").alias("max"),
-                             F.col("mean_value").alias("mean")], "profile", "m"),
-              F.col("profile"), F.col("column_name"), none, F.col("m")),
-        shape(ranges, "out_of_range", F.col("column_name"), none, F.col("out_of_range")),
-    ]
-    return _union(parts)
+        return df.select("table_name", F.lit(profile).alias("profile"),
+                         F.col(column).alias("column_name"), F.col(value).alias("value"),
+                         F.col(measure).cast("double").alias("measure"))
+
+    return _union([
+        *[table_figures(tables[t], t) for t in ROW_COUNT_TABLES],
+        shape(profile_duplicate_keys(tables), "duplicate_key", "key_columns", "key_value",
+              "occurrences"),
+        shape(profile_value_counts(tables), "value_count", "column_name", "value", "rows"),
+    ])

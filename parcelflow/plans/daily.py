@@ -11,7 +11,7 @@ from parcelflow.operators import gold as G
 from parcelflow.operators import quality as Q
 from parcelflow.operators.silver import current_full, current_rows
 from parcelflow.plans.ingest import Lake, next_batch, run_batch
-from parcelflow.plans.refresh import build_facts
+from parcelflow.plans.refresh import build_facts, write_whole
 from parcelflow.schemas import FULL_TABLES, INCREMENTAL_TABLES
 from parcelflow.session import new_work_dir
 from parcelflow.sources import bronze
@@ -31,12 +31,13 @@ def _panel(name: str, df: DataFrame, order: list | None = None) -> DataFrame:
                      F.to_json(F.struct(*cols)).alias("payload"))
 
 
-def dashboard_panels(perf: DataFrame, risk: DataFrame, year) -> list[DataFrame]:
-    trend = A.late_rate_trend(perf, year)
-    split = A.delivery_status_split(perf, year)
-    reason = A.delay_reason(perf, year)
+def dashboard_panels(perf: DataFrame, risk: DataFrame, orders: DataFrame, year) -> list[DataFrame]:
+    """Panels of one year; ``orders`` is the order rollup of that year."""
+    trend = A.late_rate_trend(perf, year, orders)
+    split = A.delivery_status_split(perf, year, orders)
+    reason = A.delay_reason(perf, year, orders)
     sellers = A.top_risk_sellers(perf, year)
-    states = A.state_risk(perf, year)
+    states = A.state_risk(perf, year, orders)
     bands = A.distance_vs_late_rate(perf, year)
     risk_trend = A.risk_level_trend(risk, year)
     kpis = A.overview_kpis(perf, risk, year, with_year=True)
@@ -83,7 +84,8 @@ def dashboard_snapshot(spark: SparkSession, source_dir: str, year="latest",
     perf, risk = build_facts(spark, G.Silver.from_tables(Tables(spark, source_dir)), root)
     if isinstance(year, str) and year.lower() == "latest":
         year = A.newest_year(perf).first()[0]
-    return _union(dashboard_panels(perf, risk, year))
+    orders = write_whole(A.order_level(perf, year), f"{root}/orders")
+    return _union(dashboard_panels(perf, risk, orders, year))
 
 
 def daily_end_to_end(spark: SparkSession, source_dir: str, lake_dir: str | None = None,

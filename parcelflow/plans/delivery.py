@@ -15,7 +15,7 @@ from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
 from parcelflow.operators.silver import current_full, current_rows
-from parcelflow.plans.refresh import build_facts, write_fact
+from parcelflow.plans.refresh import build_facts, read_facts, write_fact, write_whole
 from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import Tables
 
@@ -27,24 +27,24 @@ def silver(spark: SparkSession, source_dir: str) -> G.Silver:
     return G.Silver.from_tables(Tables(spark, source_dir))
 
 
-def performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The performance fact, computed as part of the query that reads it once."""
+def performance(spark: SparkSession, source_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The performance fact stored in ``gold_dir``, or else computed within the query."""
+    if gold_dir is not None:
+        return read_facts(spark, gold_dir)[0]
     return G.performance_fact(silver(spark, source_dir))
 
 
-def written_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The performance fact written by purchase year, for queries that read it more than once.
+def facts(spark: SparkSession, source_dir: str, gold_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both facts stored in ``gold_dir``, or else a newly written performance fact and its scores.
 
-    Later reads take only the columns and years they need, and a lost executor
-    replays from the files rather than from the sources.
+    Written facts are read by column and year, and a lost executor replays
+    from the files rather than from the sources.
     """
-    return write_fact(performance(spark, source_dir), new_work_dir(spark, "performance"))
-
-
-def facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The written performance fact and the risk fact scored from it."""
-    perf = written_performance(spark, source_dir)
-    return perf, G.risk_fact(perf)
+    if gold_dir is not None:
+        return read_facts(spark, gold_dir)
+    work = new_work_dir(spark, "facts")
+    perf = write_fact(performance(spark, source_dir), f"{work}/performance")
+    return perf, G.risk_fact(perf, write_whole(G.seller_history(perf), f"{work}/seller_history"))
 
 
 def silver_current_rows(spark: SparkSession, source_dir: str, table: str = "shop_orders"):
@@ -91,88 +91,96 @@ def delivery_risk_fact(spark: SparkSession, source_dir: str, gold_dir: str | Non
     return build_facts(spark, silver(spark, source_dir), gold_dir or new_work_dir(spark, "gold"))[1]
 
 
-def order_level_rollup(spark: SparkSession, source_dir: str, year=None):
-    return A.order_level(performance(spark, source_dir), year)
+def order_level_rollup(spark: SparkSession, source_dir: str, year=None,
+                       gold_dir: str | None = None):
+    return A.order_level(performance(spark, source_dir, gold_dir), year)
 
 
-def available_years(spark: SparkSession, source_dir: str):
-    return A.available_years(performance(spark, source_dir))
+def available_years(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
+    return A.available_years(performance(spark, source_dir, gold_dir))
 
 
-def yearly_summary(spark: SparkSession, source_dir: str):
-    return A.yearly_summary(performance(spark, source_dir))
+def yearly_summary(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
+    return A.yearly_summary(performance(spark, source_dir, gold_dir))
 
 
-def overview_kpis(spark: SparkSession, source_dir: str, year="latest"):
-    perf, risk = facts(spark, source_dir)
+def overview_kpis(spark: SparkSession, source_dir: str, year="latest", gold_dir: str | None = None):
+    perf, risk = facts(spark, source_dir, gold_dir)
     return A.overview_kpis(perf, risk, year)
 
 
-def risk_level_trend(spark: SparkSession, source_dir: str, year=None):
-    return A.risk_level_trend(facts(spark, source_dir)[1], year)
+def risk_level_trend(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    return A.risk_level_trend(facts(spark, source_dir, gold_dir)[1], year)
 
 
-def high_risk_watchlist(spark: SparkSession, source_dir: str, year=None, limit: int = 20):
-    perf, risk = facts(spark, source_dir)
+def high_risk_watchlist(spark: SparkSession, source_dir: str, year=None, limit: int = 20,
+                        gold_dir: str | None = None):
+    perf, risk = facts(spark, source_dir, gold_dir)
     return A.high_risk_watchlist(risk, perf, year, limit)
 
 
-def late_rate_trend(spark: SparkSession, source_dir: str, year=None):
-    return A.late_rate_trend(performance(spark, source_dir), year)
+def late_rate_trend(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    return A.late_rate_trend(performance(spark, source_dir, gold_dir), year)
 
 
-def delivery_status_split(spark: SparkSession, source_dir: str, year=None):
-    return A.delivery_status_split(performance(spark, source_dir), year)
+def delivery_status_split(spark: SparkSession, source_dir: str, year=None,
+                          gold_dir: str | None = None):
+    return A.delivery_status_split(performance(spark, source_dir, gold_dir), year)
 
 
-def delay_reason(spark: SparkSession, source_dir: str, year=None):
-    return A.delay_reason(performance(spark, source_dir), year)
+def delay_reason(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    return A.delay_reason(performance(spark, source_dir, gold_dir), year)
 
 
 def top_risk_sellers(spark: SparkSession, source_dir: str, year=None, min_orders: int = 20,
-                     limit: int = 15):
-    return A.top_risk_sellers(performance(spark, source_dir), year, min_orders,
+                     limit: int = 15, gold_dir: str | None = None):
+    return A.top_risk_sellers(performance(spark, source_dir, gold_dir), year, min_orders,
                               limit)
 
 
-def state_risk(spark: SparkSession, source_dir: str, year=None):
-    return A.state_risk(performance(spark, source_dir), year)
+def state_risk(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    return A.state_risk(performance(spark, source_dir, gold_dir), year)
 
 
-def distance_vs_late_rate(spark: SparkSession, source_dir: str, year=None):
-    return A.distance_vs_late_rate(performance(spark, source_dir), year)
+def distance_vs_late_rate(spark: SparkSession, source_dir: str, year=None,
+                          gold_dir: str | None = None):
+    return A.distance_vs_late_rate(performance(spark, source_dir, gold_dir), year)
 
 
-def late_trend_summary(spark: SparkSession, source_dir: str, year=None):
-    return Fd.late_trend_summary(late_rate_trend(spark, source_dir, year))
+def late_trend_summary(spark: SparkSession, source_dir: str, year=None,
+                       gold_dir: str | None = None):
+    return Fd.late_trend_summary(late_rate_trend(spark, source_dir, year, gold_dir))
 
 
-def late_share(spark: SparkSession, source_dir: str, year=None):
-    return Fd.late_share(delivery_status_split(spark, source_dir, year))
+def late_share(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    return Fd.late_share(delivery_status_split(spark, source_dir, year, gold_dir))
 
 
-def yoy_direction(spark: SparkSession, source_dir: str, year="latest"):
-    perf, risk = facts(spark, source_dir)
+def yoy_direction(spark: SparkSession, source_dir: str, year="latest", gold_dir: str | None = None):
+    perf, risk = facts(spark, source_dir, gold_dir)
     return Fd.yoy_direction(A.overview_kpis(perf, risk, year, with_year=True))
 
 
-def risk_momentum(spark: SparkSession, source_dir: str, year=None, threshold: float = 15.0):
-    return Fd.risk_momentum(risk_level_trend(spark, source_dir, year), threshold)
+def risk_momentum(spark: SparkSession, source_dir: str, year=None, threshold: float = 15.0,
+                  gold_dir: str | None = None):
+    return Fd.risk_momentum(risk_level_trend(spark, source_dir, year, gold_dir), threshold)
 
 
-def dominant_delay_stage(spark: SparkSession, source_dir: str, year=None):
-    return Fd.dominant_delay_stage(delay_reason(spark, source_dir, year))
+def dominant_delay_stage(spark: SparkSession, source_dir: str, year=None,
+                         gold_dir: str | None = None):
+    return Fd.dominant_delay_stage(delay_reason(spark, source_dir, year, gold_dir))
 
 
 def seller_alerts(spark: SparkSession, source_dir: str, year=None, threshold: float = 25.0,
-                  min_orders: int = 20, limit: int = 15):
-    return Fd.seller_alerts(top_risk_sellers(spark, source_dir, year, min_orders, limit),
+                  min_orders: int = 20, limit: int = 15, gold_dir: str | None = None):
+    return Fd.seller_alerts(top_risk_sellers(spark, source_dir, year, min_orders, limit, gold_dir),
                             threshold)
 
 
-def geo_hotspots(spark: SparkSession, source_dir: str, year=None):
+def geo_hotspots(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
     # Both inputs read the fact with different columns; build it once.
-    perf = written_performance(spark, source_dir)
+    perf = (read_facts(spark, gold_dir)[0] if gold_dir is not None else
+            write_fact(performance(spark, source_dir), new_work_dir(spark, "performance")))
     return Fd.geo_hotspots(A.distance_vs_late_rate(perf, year), A.state_risk(perf, year))
 
 
@@ -180,8 +188,9 @@ def geo_hotspots(spark: SparkSession, source_dir: str, year=None):
 DEFAULT_AGING_AS_OF = "2025-01-01 02:00:00"
 
 
-def seller_lane_delays(spark: SparkSession, source_dir: str, year=None):
-    return I.seller_lane_delays(performance(spark, source_dir), year)
+def seller_lane_delays(spark: SparkSession, source_dir: str, year=None,
+                       gold_dir: str | None = None):
+    return I.seller_lane_delays(performance(spark, source_dir, gold_dir), year)
 
 
 def category_delivery_performance(spark: SparkSession, source_dir: str, year=None):
@@ -190,8 +199,9 @@ def category_delivery_performance(spark: SparkSession, source_dir: str, year=Non
     return I.category_delivery_performance(rows, t.products, t.category_translation, year)
 
 
-def review_score_by_lateness(spark: SparkSession, source_dir: str, year=None):
-    return I.review_score_by_lateness(performance(spark, source_dir), year)
+def review_score_by_lateness(spark: SparkSession, source_dir: str, year=None,
+                             gold_dir: str | None = None):
+    return I.review_score_by_lateness(performance(spark, source_dir, gold_dir), year)
 
 
 def estimated_delivery_error(spark: SparkSession, source_dir: str):
@@ -215,8 +225,9 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str):
                                        t.customers)
 
 
-def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str):
-    return K.delivery_days_quantiles(performance(spark, source_dir))
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str,
+                                   gold_dir: str | None = None):
+    return K.delivery_days_quantiles(performance(spark, source_dir, gold_dir))
 
 
 def approx_heavy_sellers(spark: SparkSession, source_dir: str):
@@ -230,8 +241,8 @@ def _feature_rows(spark: SparkSession, source_dir: str):
     return M.purchase_features(rows, t.products, t.order_payments).checkpoint(eager=True)
 
 
-def risk_weight_fit(spark: SparkSession, source_dir: str):
-    perf, risk = facts(spark, source_dir)
+def risk_weight_fit(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
+    perf, risk = facts(spark, source_dir, gold_dir)
     return M.fit_risk_weights(risk, perf)
 
 
@@ -253,8 +264,8 @@ def freight_share_by_distance(spark: SparkSession, source_dir: str, year=None):
     return I.freight_share_by_distance(G.performance_rows(silver(spark, source_dir)), year)
 
 
-def seller_scorecard(spark: SparkSession, source_dir: str, year=None):
-    perf, risk = facts(spark, source_dir)
+def seller_scorecard(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
+    perf, risk = facts(spark, source_dir, gold_dir)
     return I.seller_scorecard(perf, risk, year)
 
 

@@ -76,8 +76,6 @@ FROM j"""
 BRONZE_BATCH_PUBLISH_SQL = """
 SELECT batch_id, count(*) AS rows, true AS others_unchanged FROM shop_orders
 WHERE batch_id = (SELECT max(batch_id) FROM shop_orders)
-   OR batch_id = (SELECT max(batch_id) FROM shop_orders
-                  WHERE batch_id < (SELECT max(batch_id) FROM shop_orders))
 GROUP BY batch_id"""
 
 

@@ -10,6 +10,8 @@ computing it twice and cuts the lineage a lost executor would replay.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +96,25 @@ def write_fact(fact: DataFrame, root: str) -> DataFrame:
     return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
+def write_whole(df: DataFrame, root: str) -> DataFrame:
+    """Writes a table as its next version and returns it as written."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root))
+
+
 def build_facts(spark: SparkSession, s: G.Silver, gold_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Writes the performance fact, scores the risk fact from it; returns both as written."""
+    """Writes the performance fact, seller history and the risk fact scored from them.
+
+    Returns both facts as written.
+    """
     perf = write_fact(G.performance_fact(s), f"{gold_dir}/performance")
-    return perf, write_fact(G.risk_fact(perf), f"{gold_dir}/risk")
+    history = write_whole(G.seller_history(perf), f"{gold_dir}/seller_history")
+    return perf, write_fact(G.risk_fact(perf, history), f"{gold_dir}/risk")
+
+
+def read_facts(spark: SparkSession, gold_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The newest stored performance and risk facts."""
+    return tuple(read_table(spark, f"{gold_dir}/{name}", schema).select(*columns) for name, schema, columns in (
+        ("performance", G.PERFORMANCE_SCHEMA, G.PERFORMANCE_COLUMNS), ("risk", G.RISK_SCHEMA, G.RISK_COLUMNS)))
 
 
 def _year_counts(df: DataFrame, fact: str) -> DataFrame:
@@ -125,51 +142,53 @@ def gold_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = No
     return _year_counts(perf, "performance").unionByName(_year_counts(risk, "risk"))
 
 
-def _silver_before(t: Tables, b: str) -> tuple[G.Silver, dict[str, DataFrame]]:
-    """Current tables from committed batches before ``b``, and each table's rows of ``b``."""
+def _landed_before(t: Tables, b: str, silver_dir: str) -> tuple[G.Silver, dict[str, DataFrame]]:
+    """Written current tables from committed batches before ``b``, and each table's rows of ``b``."""
     landed = {tb: committed_rows(t[tb], t.load_runs, tb) for tb in INCREMENTAL_TABLES}
-    cur = {tb: latest_per_key(df.where(F.col("batch_id") < b), CURRENT_SPECS[tb].keys,
-                              CURRENT_SPECS[tb].tiebreak) for tb, df in landed.items()}
+    cur = {tb: write_whole(latest_per_key(df.where(F.col("batch_id") < b), CURRENT_SPECS[tb].keys,
+                                          CURRENT_SPECS[tb].tiebreak), f"{silver_dir}/{tb}")
+           for tb, df in landed.items()}
     batch = {tb: df.where(F.col("batch_id") == b) for tb, df in landed.items()}
     s = G.Silver(orders=cur["shop_orders"], items=cur["order_items"],
-                 reviews=cur["order_reviews"], customers=current_full(t.customers, "customers"),
+                 reviews=cur["order_reviews"], customers=t.customers,
                  sellers=t.sellers, geolocation=t.geolocation)
     return s, batch
 
 
-def apply_batch(spark: SparkSession, s: G.Silver, batch: dict[str, DataFrame],
-                perf: DataFrame, risk: DataFrame, model: G.RiskModel = G.DEFAULT_RISK):
-    """Updates both facts for one batch, touching only affected orders and sellers.
+def apply_batch(s: G.Silver, batch: dict[str, DataFrame], perf: DataFrame, risk: DataFrame,
+                lake_dir: str, model: G.RiskModel = G.DEFAULT_RISK
+                ) -> tuple[G.Silver, DataFrame, DataFrame]:
+    """Updates the current tables and both facts for one batch and writes them as new versions.
 
     Orders with a new order, item or review row are rebuilt from the merged
-    current tables; every row of a seller that had a rebuilt row is
-    rescored with that seller's new history. Returns (silver, perf, risk).
+    current tables; every row of a seller that had or has a rebuilt row is
+    rescored with that seller's new history. Each table is written before the
+    next step reads it, so nothing is computed twice. Applying a batch again
+    gives the same tables.
     """
-    merged = G.Silver(
-        orders=merge_batch(s.orders, batch["shop_orders"], "shop_orders"),
-        items=merge_batch(s.items, batch["order_items"], "order_items"),
-        reviews=merge_batch(s.reviews, batch["order_reviews"], "order_reviews"),
-        customers=s.customers, sellers=s.sellers, geolocation=s.geolocation)
-    touched = (batch["shop_orders"].select("order_id")
-               .unionByName(batch["order_items"].select("order_id"))
-               .unionByName(batch["order_reviews"].select("order_id"))
-               .where(F.col("order_id").isNotNull()).distinct())
-    scoped = G.Silver(
-        orders=merged.orders.join(touched, "order_id", "left_semi"),
-        items=merged.items.join(touched, "order_id", "left_semi"),
-        reviews=merged.reviews.join(touched, "order_id", "left_semi"),
-        customers=merged.customers, sellers=merged.sellers, geolocation=merged.geolocation)
-    rebuilt = G.performance_fact(scoped)
-    new_perf = perf.join(touched, "order_id", "left_anti").unionByName(rebuilt)
-    sellers = (perf.join(touched, "order_id", "left_semi").select("seller_id")
-               .unionByName(rebuilt.select("seller_id")).distinct())
-    history = G.seller_history(new_perf.join(sellers, new_perf["seller_id"].eqNullSafe(
-        sellers["seller_id"]), "left_semi"))
-    rescore = new_perf.join(sellers, new_perf["seller_id"].eqNullSafe(sellers["seller_id"]),
-                            "left_semi")
-    kept = risk.join(sellers, risk["seller_id"].eqNullSafe(sellers["seller_id"]), "left_anti") \
-        .join(touched, "order_id", "left_anti")
-    new_risk = kept.unionByName(G.risk_fact(rescore, history, model))
+    merged = replace(
+        s, **{part: write_whole(merge_batch(getattr(s, part), batch[tb], tb), f"{lake_dir}/silver/{tb}")
+              for part, tb in (("orders", "shop_orders"), ("items", "order_items"),
+                               ("reviews", "order_reviews"))})
+    touched = write_whole(
+        batch["shop_orders"].select("order_id")
+        .unionByName(batch["order_items"].select("order_id"))
+        .unionByName(batch["order_reviews"].select("order_id"))
+        .where(F.col("order_id").isNotNull()).distinct(), f"{lake_dir}/touched/orders")
+    scoped = replace(merged, **{part: getattr(merged, part).join(touched, "order_id", "left_semi")
+                                for part in ("orders", "items", "reviews")})
+    new_perf = write_fact(perf.join(touched, "order_id", "left_anti")
+                          .unionByName(G.performance_fact(scoped)), f"{lake_dir}/gold/performance")
+    sellers = write_whole(
+        perf.unionByName(new_perf).join(touched, "order_id", "left_semi").select("seller_id")
+        .where(F.col("seller_id").isNotNull()).distinct(), f"{lake_dir}/touched/sellers")
+    rescore = new_perf.join(sellers, "seller_id", "left_semi").unionByName(
+        new_perf.where(F.col("seller_id").isNull()))
+    history = write_whole(G.seller_history(rescore), f"{lake_dir}/touched/history")
+    kept = (risk.where(F.col("seller_id").isNotNull()).join(sellers, "seller_id", "left_anti")
+            .select(*risk.columns))
+    new_risk = write_fact(kept.unionByName(G.risk_fact(rescore.select(*perf.columns), history, model)),
+                          f"{lake_dir}/gold/risk")
     return merged, new_perf, new_risk
 
 
@@ -179,8 +198,6 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str, batch_id: str
     t = Tables(spark, source_dir)
     b = batch_id or _latest_committed_batch(t)
     root = lake_dir or new_work_dir(spark, "incremental-gold")
-    s, batch = _silver_before(t, b)
+    s, batch = _landed_before(t, b, f"{root}/silver")
     perf, risk = build_facts(spark, s, f"{root}/gold")
-    _, new_perf, new_risk = apply_batch(spark, s, batch, perf, risk)
-    write_fact(new_perf, f"{root}/gold/performance")
-    return write_fact(new_risk, f"{root}/gold/risk")
+    return apply_batch(s, batch, perf, risk, root)[2]

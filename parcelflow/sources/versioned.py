@@ -23,6 +23,18 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
 
 
+def file_states(spark: SparkSession, root: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of every file below a folder."""
+    fs, path, _ = _fs(spark, root)
+    out = set()
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return out
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers with a committed write, ascending."""
     fs, path, jvm = _fs(spark, root)

@@ -139,9 +139,9 @@ def test_split_hot_keys_equals_the_plain_join(spark):
     # One key holds a third of the rows; one key has no dimension row; some keys are NULL.
     keys = ["hot"] * 300 + [f"k{i % 40}" for i in range(560)] + ["lonely"] * 5 + [None] * 35
     big = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i long")
-    dim = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(40)],
-                                "k string, v double")
-    got = sorted((tuple(r) for r in split_hot_keys(big, dim, "k", "left", pieces=7).collect()),
+    dim = spark.createDataFrame([("hot", 1.0, 300)] + [(f"k{i}", float(i), 14) for i in range(40)],
+                                "k string, v double, n long")
+    got = sorted((tuple(r) for r in split_hot_keys(big, dim, "k", "n", pieces=7).collect()),
                  key=lambda r: r[1])
-    want = sorted((tuple(r) for r in big.join(dim, "k", "left").collect()), key=lambda r: r[1])
+    want = sorted((tuple(r) for r in big.join(dim.drop("n"), "k", "left").collect()), key=lambda r: r[1])
     assert got == want
