@@ -230,3 +230,38 @@ def approval_delay_by_payment(orders: DataFrame, payments: DataFrame) -> DataFra
                  F.count_if(F.col("_h") > 24).alias("_slow"))
             .select("period", "payment_type", "orders", "approved", "avg_approval_hours",
                     pct("_slow", "approved").alias("approved_after_24h_pct")))
+
+
+def repeat_customer_lateness(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Of the people with a late (or punctual) delivery, how many ordered again after it.
+
+    A delivery's follow-up is a later purchase of another order. Whether
+    there is one shows from the person's latest purchase, or, for that order
+    itself, from the latest purchase among the others. So two aggregations
+    per person suffice, and orders are never paired.
+    """
+    people = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("_u"))
+    p = F.col("order_purchase_timestamp")
+    d, e = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    rows = orders.join(people, "customer_id", "left").select(
+        F.coalesce("_u", "customer_id").alias("person"), "order_id", p.alias("_p"),
+        F.when(e.isNotNull(), d).alias("_d"), (F.to_date(d) > F.to_date(e)).cast("int").alias("_late"))
+    latest = rows.where(F.col("_p").isNotNull()).groupBy("person").agg(
+        F.max(F.struct("_p", "order_id")).alias("_top"))
+    is_top = F.coalesce(F.col("order_id") == F.col("_top.order_id"), F.lit(False))
+
+    def first_delivery(late: int, top: bool):
+        return F.min(F.when((F.col("_late") == late) & (is_top == F.lit(top)), F.col("_d")))
+
+    per_person = rows.join(latest, "person", "left").groupBy("person").agg(
+        F.max("_top._p").alias("_last"), F.max(F.when(~is_top, F.col("_p"))).alias("_other"),
+        *[first_delivery(late, top).alias(f"_{late}{int(top)}") for late in (0, 1) for top in (False, True)])
+    kinds = F.array(*[F.struct(
+        F.lit(late).alias("is_delivery_late"),
+        F.coalesce(f"_{late}0", f"_{late}1").isNotNull().alias("_has"),
+        (F.coalesce(F.col("_last") > F.col(f"_{late}0"), F.lit(False))
+         | F.coalesce(F.col("_other") > F.col(f"_{late}1"), F.lit(False))).alias("_again"))
+        for late in (0, 1)])
+    return (per_person.select(F.inline(kinds)).where("_has").groupBy("is_delivery_late")
+            .agg(F.count(F.lit(1)).alias("persons"), F.count_if("_again").alias("reordered"))
+            .withColumn("reorder_pct", F.col("reordered") * F.lit(100.0) / F.col("persons")))

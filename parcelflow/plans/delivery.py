@@ -14,6 +14,8 @@ from parcelflow.operators import gold as G
 from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
+from parcelflow.operators import places as P
+from parcelflow.operators import review_words as W
 from parcelflow.operators.silver import current_full, current_rows
 from parcelflow.plans.refresh import build_facts, read_facts, write_fact, write_whole
 from parcelflow.session import new_work_dir
@@ -273,3 +275,20 @@ def approval_delay_by_payment(spark: SparkSession, source_dir: str):
     t = Tables(spark, source_dir)
     return I.approval_delay_by_payment(silver_current_rows(spark, source_dir, "shop_orders"),
                                        current_full(t.order_payments, "order_payments"))
+
+
+def repeat_customer_lateness(spark: SparkSession, source_dir: str):
+    return I.repeat_customer_lateness(silver_current_rows(spark, source_dir, "shop_orders"),
+                                      Tables(spark, source_dir).customers)
+
+
+def clean_places(spark: SparkSession, source_dir: str):
+    t = Tables(spark, source_dir)
+    return P.clean_places(current_full(t.customers, "customers"), current_full(t.sellers, "sellers"),
+                          t.geolocation)
+
+
+def late_review_words(spark: SparkSession, source_dir: str):
+    s = silver(spark, source_dir)
+    return W.late_words(write_whole(W.word_counts(s.reviews, s.orders),
+                                    new_work_dir(spark, "review-words")))

@@ -38,6 +38,7 @@ def _latest(table: str, keys: str, order: str) -> str:
         WHERE _rn = 1)"""
 
 
+COMMITTED_ORDERS_SQL = _committed("shop_orders")
 _NL = " NULLS LAST"
 CURRENT_ORDERS_SQL = _latest(
     "shop_orders", "order_id",
@@ -483,6 +484,73 @@ SELECT period, payment_type, count(*) AS orders, count(h) AS approved,
        {_pct('count(*) FILTER (WHERE h > 24)', 'count(h)')} AS approved_after_24h_pct
 FROM o GROUP BY period, payment_type"""
 
+REPEAT_CUSTOMER_LATENESS_SQL = f"""
+WITH o AS (
+    SELECT order_id, coalesce(u, c.customer_id) AS person, order_purchase_timestamp AS p,
+           order_delivered_customer_date AS d,
+           CAST(CAST(order_delivered_customer_date AS DATE)
+                > CAST(order_estimated_delivery_date AS DATE) AS INTEGER) AS late
+    FROM {CURRENT_ORDERS_SQL} c
+    LEFT JOIN (SELECT customer_id, min(customer_unique_id) AS u FROM customers GROUP BY 1) k
+      ON c.customer_id = k.customer_id),
+again AS (
+    SELECT DISTINCT a.person, a.late FROM o a JOIN o b
+      ON a.person = b.person AND a.order_id <> b.order_id AND b.p > a.d
+    WHERE a.late IS NOT NULL)
+SELECT x.late AS is_delivery_late, count(*) AS persons, count(y.person) AS reordered,
+       100.0 * count(y.person) / count(*) AS reorder_pct
+FROM (SELECT DISTINCT person, late FROM o WHERE late IS NOT NULL) x
+LEFT JOIN again y ON x.person = y.person AND x.late = y.late
+GROUP BY 1"""
+
+
+def _clean_state(c: str) -> str:
+    return rf"nullif(regexp_replace(upper({c}), '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '')"
+
+
+def _clean_city(c: str) -> str:
+    return (rf"nullif(trim(regexp_replace(lower(strip_accents(split_part({c}, '/', 1))), "
+            rf"'[\s\p{{Z}}]+', ' ', 'g')), '')")
+
+
+def _usual(value: str) -> str:
+    return f"""(SELECT zip, v FROM (
+        SELECT geolocation_zip_code_prefix AS zip, {value} AS v, count(*) AS n
+        FROM geolocation GROUP BY 1, 2) WHERE v IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY zip ORDER BY n DESC, v) = 1)"""
+
+
+def _party(party: str) -> str:
+    return f"""SELECT DISTINCT '{party}' AS party, {party}_id AS party_id,
+        coalesce({_clean_city(party + '_city')}, c.v) AS city,
+        coalesce({_clean_state(party + '_state')}, s.v) AS state
+    FROM {party}s p
+    LEFT JOIN {_usual(_clean_city('geolocation_city'))} c ON p.{party}_zip_code_prefix = c.zip
+    LEFT JOIN {_usual(_clean_state('geolocation_state'))} s ON p.{party}_zip_code_prefix = s.zip"""
+
+
+CLEAN_PLACES_SQL = f"{_party('customer')} UNION ALL {_party('seller')}"
+
+LATE_REVIEW_WORDS_SQL = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS id, review_comment_title AS t, review_comment_message AS m,
+           CAST(order_delivered_customer_date AS DATE)
+               > CAST(order_estimated_delivery_date AS DATE) AS late
+    FROM {CURRENT_REVIEWS_SQL} r JOIN {CURRENT_ORDERS_SQL} o ON r.order_id = o.order_id
+    WHERE coalesce(review_comment_title, review_comment_message) IS NOT NULL
+      AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL),
+words AS (
+    SELECT DISTINCT id, late, unnest(regexp_extract_all(nfc_normalize(lower(
+        concat_ws(' ', t, m))), '\p{{L}}+')) AS word FROM texts),
+counts AS (
+    SELECT word, count(*) FILTER (WHERE late) AS late_reviews,
+           count(*) FILTER (WHERE NOT late) AS punctual_reviews FROM words GROUP BY 1),
+shares AS (
+    SELECT *, late_reviews / nullif((SELECT count(*) FROM texts WHERE late), 0)::DOUBLE AS late_share,
+           punctual_reviews / nullif((SELECT count(*) FROM texts WHERE NOT late), 0)::DOUBLE
+               AS punctual_share FROM counts)
+SELECT *, late_share / nullif(punctual_share, 0) AS lift FROM shares"""
+
 DELIVERY_SQL = {
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
@@ -522,4 +590,7 @@ DELIVERY_SQL = {
     "dominant_delay_stage": DOMINANT_DELAY_STAGE_SQL,
     "seller_alerts": SELLER_ALERTS_SQL,
     "geo_hotspots": GEO_HOTSPOTS_SQL,
+    "repeat_customer_lateness": REPEAT_CUSTOMER_LATENESS_SQL,
+    "clean_places": CLEAN_PLACES_SQL,
+    "late_review_words": LATE_REVIEW_WORDS_SQL,
 }

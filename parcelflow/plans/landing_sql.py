@@ -136,6 +136,24 @@ LEFT JOIN {done} d ON w.table_name = d.table_name"""
 NIGHTLY_INGEST_SQL = _load_sql(restart=False)
 RESTART_STOPPED_BATCH_SQL = _load_sql(restart=True)
 
+WATERMARK_GAP_AUDIT_SQL = """
+WITH arrivals AS (
+    SELECT order_id, batch_id, max(order_purchase_timestamp) AS p,
+           batch_id = min(batch_id) OVER (PARTITION BY order_id) AS is_new
+    FROM shop_orders GROUP BY order_id, batch_id),
+marked AS (
+    SELECT a.*, (SELECT max(b.m) FROM (SELECT batch_id, max(order_purchase_timestamp) AS m
+                                       FROM shop_orders GROUP BY 1) b
+                 WHERE b.batch_id < a.batch_id) AS mark
+    FROM arrivals a)
+SELECT CAST(l.days AS INTEGER) AS lookback_days, k.kind AS arrival_type,
+       count(*) FILTER (WHERE is_new = (k.kind = 'new')) AS arrivals,
+       count(*) FILTER (WHERE is_new = (k.kind = 'new') AND mark IS NOT NULL
+                        AND (p IS NULL OR p <= mark - to_hours(24 * l.days))) AS missed
+FROM (VALUES (0), (1), (3), (7), (14), (30), (60)) l(days), (VALUES ('new'), ('update')) k(kind),
+     marked
+GROUP BY 1, 2"""
+
 LANDING_SQL = {
     "full_snapshot_scan": FULL_SNAPSHOT_SCAN_SQL,
     "initial_incremental_scan": INITIAL_INCREMENTAL_SCAN_SQL,
@@ -147,4 +165,5 @@ LANDING_SQL = {
     "parameterized_sql": ORDERS_BY_STATUS_SINCE_REFERENCE_SQL,
     "watermark_advance": WATERMARK_ADVANCE_SQL,
     "bronze_batch_publish": BRONZE_BATCH_PUBLISH_SQL,
+    "watermark_gap_audit": WATERMARK_GAP_AUDIT_SQL,
 }

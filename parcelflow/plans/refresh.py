@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.operators import changes as C
 from parcelflow.operators import gold as G
 from parcelflow.operators.silver import (committed_rows, current_full, current_rows,
                                          latest_per_key, merge_batch)
@@ -201,3 +202,27 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str, batch_id: str
     s, batch = _landed_before(t, b, f"{root}/silver")
     perf, risk = build_facts(spark, s, f"{root}/gold")
     return apply_batch(s, batch, perf, risk, root)[2]
+
+
+def order_version_history(spark: SparkSession, source_dir: str, history_dir: str | None = None):
+    """Writes every state each order has been in and returns it as written."""
+    t = Tables(spark, source_dir)
+    return write_whole(C.order_versions(committed_rows(t.shop_orders, t.load_runs, "shop_orders")),
+                       history_dir or new_work_dir(spark, "order-versions"))
+
+
+def risk_level_changes(spark: SparkSession, source_dir: str, old_date: str = "2024-12-01",
+                       new_date: str = "2025-01-01", gold_dir: str | None = None):
+    """Writes the facts as of two dates, then compares the risk levels they store."""
+    t = Tables(spark, source_dir)
+    root = gold_dir or new_work_dir(spark, "risk-by-date")
+
+    def risk_of(date: str) -> DataFrame:
+        landed = {tb: current_rows(t[tb].where(F.col("ingestion_date") <= F.lit(date).cast("date")),
+                                   t.load_runs, tb) for tb in INCREMENTAL_TABLES}
+        s = G.Silver(orders=landed["shop_orders"], items=landed["order_items"],
+                     reviews=landed["order_reviews"], customers=t.customers, sellers=t.sellers,
+                     geolocation=t.geolocation)
+        return build_facts(spark, s, f"{root}/date={date}")[1]
+
+    return C.level_changes(risk_of(old_date), risk_of(new_date))
