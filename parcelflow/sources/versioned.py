@@ -4,11 +4,14 @@ Writers build version n from the newest version below n and write it with
 ``overwrite`` to its own folder, so rebuilding the same version after a
 restart gives the same table and readers never see a half-written one:
 only versions whose write committed (a ``_SUCCESS`` marker) are read.
+
+A log is kept alike, but its versions hold only what each write added.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, root: str):
@@ -53,6 +56,16 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
+def read_log(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame:
+    """The rows of all committed versions (below ``below`` if given), each with its version ``v``."""
+    paths = [version_path(root, v) for v in committed_versions(spark, root)
+             if below is None or v < below]
+    schema = T.StructType([*schema.fields, T.StructField("v", T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
 def read_version(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame:
     """The newest committed version (below ``below`` if given); empty when there is none."""
     versions = [v for v in committed_versions(spark, root) if below is None or v < below]

@@ -7,10 +7,12 @@ and stop) without losing or repeating rows:
 
 * landing to bronze uses the file sink, which commits each micro-batch
   exactly once through its own log;
-* the current orders table and the monthly late rate are upserted per
-  micro-batch in ``foreachBatch`` into versioned tables keyed by the
-  epoch id, so a re-delivered micro-batch rebuilds the same version;
-* quality counts use a stateful streaming aggregation per order id.
+* current orders are kept as a log of changes: ``foreachBatch`` writes only
+  the rows of a micro-batch, under its epoch id, so a re-delivered one
+  replaces itself; readers take the current row of each order;
+* monthly late rates are a small table of counts, rewritten per micro-batch;
+* quality counts use a stateful streaming aggregation per order id, whose
+  updates are logged in the same way.
 
 Late rows are never dropped: no event-time watermark is set, since an
 order's later row must always be able to replace its earlier one.
@@ -80,8 +82,13 @@ def _add_monthly(*parts: DataFrame) -> DataFrame:
             .where(F.col("orders") != 0))
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    spec = CURRENT_SPECS["shop_orders"]
+    return latest_per_key(rows.select(*SHOP_ORDERS.fieldNames()), spec.keys, spec.tiebreak)
+
+
 class CurrentOrdersSink:
-    """``foreachBatch`` upsert of arriving order rows into the current orders table.
+    """``foreachBatch`` sink that logs arriving order rows.
 
     Keeps the monthly late-rate counts alongside: the changed orders'
     previous rows are withdrawn and their new rows added.
@@ -98,22 +105,16 @@ class CurrentOrdersSink:
         rows = batch
         if self.load_runs is not None:
             bad = uncommitted_batches(self.load_runs, "shop_orders")
-            rows = rows.join(bad, "batch_id", "left_anti").select(*SHOP_ORDERS.fieldNames())
-        spec = CURRENT_SPECS["shop_orders"]
-        base = versioned.read_version(self.spark, self.table_dir, SHOP_ORDERS, below=epoch_id)
-        arrived = latest_per_key(rows, spec.keys, spec.tiebreak)
-        keys = arrived.select("order_id")
-        old = base.join(keys, "order_id", "left_semi")
-        changed = latest_per_key(old.unionByName(arrived), spec.keys, spec.tiebreak)
-        merged = base.join(keys, "order_id", "left_anti").unionByName(changed)
-        versioned.write_version(merged, self.table_dir, epoch_id)
+            rows = rows.join(bad, "batch_id", "left_anti")
+        versioned.write_version(_latest(rows), self.table_dir, epoch_id)
         if self.monthly_dir is not None:
+            log = versioned.read_log(self.spark, self.table_dir, SHOP_ORDERS, below=epoch_id + 1)
+            keys = log.where(F.col("v") == epoch_id).select("order_id")
+            changed = log.join(keys, "order_id", "left_semi")
             months = versioned.read_version(self.spark, self.monthly_dir, MONTHLY_STATE,
                                             below=epoch_id)
-            # The new current table is written; take the changed rows back from it.
-            now = versioned.read_version(self.spark, self.table_dir, SHOP_ORDERS,
-                                         below=epoch_id + 1).join(keys, "order_id", "left_semi")
-            updated = _add_monthly(months, _monthly(old, -1), _monthly(now, 1))
+            updated = _add_monthly(months, _monthly(_latest(changed.where(F.col("v") < epoch_id)), -1),
+                                   _monthly(_latest(changed), 1))
             versioned.write_version(updated, self.monthly_dir, epoch_id)
 
 
@@ -125,7 +126,7 @@ def upsert_current_orders(stream: DataFrame, sink: CurrentOrdersSink, checkpoint
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    return versioned.read_version(spark, table_dir, SHOP_ORDERS)
+    return _latest(versioned.read_log(spark, table_dir, SHOP_ORDERS))
 
 
 def monthly_late_rate(spark: SparkSession, monthly_dir: str) -> DataFrame:
@@ -144,25 +145,13 @@ def order_check_counts(stream: DataFrame) -> DataFrame:
         .alias("delivered_before_purchase"))
 
 
-class KeyedCountsSink:
-    """``foreachBatch`` upsert of updated per-key aggregates into a versioned table."""
-
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.table_dir = table_dir
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        base = versioned.read_version(self.spark, self.table_dir, ORDER_CHECK_STATE,
-                                      below=epoch_id)
-        keep = base.join(batch, base["order_id"].eqNullSafe(batch["order_id"]), "left_anti")
-        versioned.write_version(keep.unionByName(batch.select(*ORDER_CHECK_STATE.fieldNames())),
-                                self.table_dir, epoch_id)
-
-
 def run_order_checks(stream: DataFrame, table_dir: str, checkpoint_dir: str):
-    spark = stream.sparkSession
+    """Logs the updated counts of each micro-batch; returns when what has arrived is counted."""
+    def log(batch: DataFrame, epoch_id: int) -> None:
+        versioned.write_version(batch.select(*ORDER_CHECK_STATE.fieldNames()), table_dir, epoch_id)
+
     q = (order_check_counts(stream).writeStream.outputMode("update")
-         .foreachBatch(KeyedCountsSink(spark, table_dir))
+         .foreachBatch(log)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -170,7 +159,9 @@ def run_order_checks(stream: DataFrame, table_dir: str, checkpoint_dir: str):
 
 def order_quality_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The four order checks of the quality report from the per-order counts."""
-    state = versioned.read_version(spark, table_dir, ORDER_CHECK_STATE)
+    counts = ORDER_CHECK_STATE.fieldNames()[1:]
+    state = (versioned.read_log(spark, table_dir, ORDER_CHECK_STATE).groupBy("order_id")
+             .agg(F.max_by(F.struct(*counts), "v").alias("_s")).select("order_id", "_s.*"))
     row = state.agg(
         F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("rows"))), F.lit(0))
         .alias("ORDERS_001_order_id_not_null"),
