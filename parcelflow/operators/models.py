@@ -159,11 +159,15 @@ def _train_rows(features: DataFrame, split: str) -> DataFrame:
 
 
 def late_probability(features: DataFrame, split: str = DEFAULT_SPLIT) -> DataFrame:
-    """Gradient-boosted trees for the late flag, trained on purchases before ``split``."""
+    """Gradient-boosted trees for the late flag, trained on purchases before ``split``.
+
+    Lateness depends only weakly on what is known at purchase, so a few
+    shallow trees generalise better here than many deeper ones.
+    """
     train = _train_rows(features, split).where(F.col("is_delivery_late").isNotNull()) \
         .withColumn("label", F.col("is_delivery_late").cast("double"))
-    gbt = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, seed=7,
-                        maxBins=_bins(train))
+    gbt = GBTClassifier(maxIter=30, maxDepth=2, stepSize=0.1, subsamplingRate=0.5,
+                        minInstancesPerNode=50, seed=7, maxBins=_bins(train))
     model = _pipeline(NUMERIC_CLASSIFIER, gbt).fit(train)
     scored = model.transform(features)
     return scored.select("order_id", "order_item_id",
