@@ -155,7 +155,8 @@ def _rank_nulls_last(cols) -> list:
     return out
 
 
-def _seller_places(s: Silver, centroids: DataFrame) -> DataFrame:
+def seller_places(s: Silver, centroids: DataFrame) -> DataFrame:
+    """One place per seller id: state and zip centroid."""
     c = centroids.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
                          F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
     pair = ("seller_state", "seller_zip_code_prefix")
@@ -185,7 +186,7 @@ def _placed_items(s: Silver, with_scores: bool = False) -> DataFrame:
     items = s.items.select("order_id", "order_item_id", "product_id", "seller_id",
                            "shipping_limit_date", "price", "freight_value")
     rows = items.join(orders, "order_id", "inner")
-    rows = rows.join(_seller_places(s, centroids), "seller_id", "left")
+    rows = rows.join(seller_places(s, centroids), "seller_id", "left")
     return rows.withColumn(
         "distance_km",
         haversine_km("customer_lat", "customer_lng", "seller_lat", "seller_lng"),
@@ -282,20 +283,24 @@ RISK_COLUMNS = [
 RISK_SCHEMA = _fact_schema(RISK_COLUMNS)
 
 
-def risk_fact(perf: DataFrame, history: DataFrame | None = None,
-              model: RiskModel = DEFAULT_RISK) -> DataFrame:
-    """Item-grain delivery risk fact scored from seller history, distance and processing.
+def scored_rows(perf: DataFrame, history: DataFrame, model: RiskModel = DEFAULT_RISK) -> DataFrame:
+    """Performance rows with their seller's history, risk score and risk level.
 
     The history is one row per seller, so the join cannot multiply rows.
     A seller holding a large share of the items is split over many join
     tasks (see ``operators.skew``) instead of landing in one.
     """
-    if history is None:
-        history = seller_history(perf)
     scored = split_hot_keys(perf, history, "seller_id", "items").withColumn(
         "risk_score",
         risk_score(F.col("seller_late_rate"), F.col("distance_km"),
                    F.col("avg_processing_days"), model),
     )
-    return scored.withColumn("risk_level", risk_level(F.col("risk_score"), model)).select(
-        *RISK_COLUMNS)
+    return scored.withColumn("risk_level", risk_level(F.col("risk_score"), model))
+
+
+def risk_fact(perf: DataFrame, history: DataFrame | None = None,
+              model: RiskModel = DEFAULT_RISK) -> DataFrame:
+    """Item-grain delivery risk fact scored from seller history, distance and processing."""
+    if history is None:
+        history = seller_history(perf)
+    return scored_rows(perf, history, model).select(*RISK_COLUMNS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.operators import alternatives
 from parcelflow.operators import analytics as A
 from parcelflow.operators import findings as Fd
 from parcelflow.operators import gold as G
@@ -277,6 +278,15 @@ def approval_delay_by_payment(spark: SparkSession, source_dir: str):
                                        current_full(t.order_payments, "order_payments"))
 
 
+def lower_risk_seller(spark: SparkSession, source_dir: str):
+    """For each open HIGH item not yet handed to the carrier, who else sells it at the lowest risk."""
+    s, work = silver(spark, source_dir), new_work_dir(spark, "lower-risk")
+    rows = write_whole(G.performance_rows(s).select(*G.PERFORMANCE_COLUMNS, "product_id", "order_delivered_carrier_date"),
+                       f"{work}/rows")
+    history = write_whole(G.seller_history(rows), f"{work}/seller_history")
+    return alternatives.lower_risk_sellers(rows, history, G.seller_places(s, G.zip_centroids(s.geolocation)))
+
+
 def repeat_customer_lateness(spark: SparkSession, source_dir: str):
     return I.repeat_customer_lateness(silver_current_rows(spark, source_dir, "shop_orders"),
                                       Tables(spark, source_dir).customers)

@@ -551,7 +551,40 @@ shares AS (
                AS punctual_share FROM counts)
 SELECT *, late_share / nullif(punctual_share, 0) AS lift FROM shares"""
 
+LOWER_RISK_SELLER_SQL = f"""{_W},
+open_items AS (
+    SELECT r.order_id, r.order_item_id, r.seller_id, r.risk_score, i.product_id, c.lat, c.lng
+    FROM risk r JOIN cur_orders o ON r.order_id = o.order_id
+    JOIN cur_items i ON r.order_id = i.order_id AND r.order_item_id IS NOT DISTINCT FROM i.order_item_id
+    LEFT JOIN cur_customers u ON o.customer_id = u.customer_id
+    LEFT JOIN centroids c ON u.customer_zip_code_prefix = c.zip_code_prefix
+    WHERE r.risk_level = 'HIGH' AND o.order_status NOT IN ('delivered', 'canceled')
+      AND o.order_delivered_carrier_date IS NULL),
+offers AS (
+    SELECT DISTINCT i.product_id, i.seller_id AS other, h.seller_late_rate AS late,
+           h.avg_processing_days AS days, c.lat AS other_lat, c.lng AS other_lng
+    FROM cur_items i JOIN cur_orders o ON i.order_id = o.order_id
+    JOIN hist h ON i.seller_id = h.seller_id JOIN cur_sellers s ON i.seller_id = s.seller_id
+    JOIN centroids c ON s.seller_zip_code_prefix = c.zip_code_prefix
+    WHERE h.seller_late_rate IS NOT NULL AND h.avg_processing_days IS NOT NULL),
+options AS (
+    SELECT a.order_id, a.order_item_id, b.other, b.late, b.days,
+           {_haversine('a.lat', 'a.lng', 'b.other_lat', 'b.other_lng')} AS km
+    FROM open_items a JOIN offers b ON a.product_id = b.product_id AND a.seller_id <> b.other
+    WHERE a.lat IS NOT NULL),
+ranked AS (
+    SELECT *, round(50 * late + 30 * least(km / 1000.0, 1) + 20 * least(days / 5.0, 1), 2) AS score,
+           count(*) OVER (PARTITION BY order_id, order_item_id) AS n FROM options
+    QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY score, other) = 1)
+SELECT a.order_id, a.order_item_id, a.seller_id, a.risk_score, coalesce(r.n, 0) AS alternatives,
+       CASE WHEN r.score < a.risk_score THEN r.other END AS best_seller_id,
+       CASE WHEN r.score < a.risk_score THEN r.score END AS best_score,
+       CASE WHEN r.score < a.risk_score THEN r.km END AS best_distance_km
+FROM open_items a LEFT JOIN ranked r
+  ON a.order_id = r.order_id AND a.order_item_id IS NOT DISTINCT FROM r.order_item_id"""
+
 DELIVERY_SQL = {
+    "lower_risk_seller": LOWER_RISK_SELLER_SQL,
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
     "order_review_scores": ORDER_REVIEW_SCORES_SQL,

@@ -127,9 +127,13 @@ def _year_counts(df: DataFrame, fact: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = None):
     """Rebuilds current tables and both facts; reports rows per fact and purchase year."""
-    root = lake_dir or new_work_dir(spark, "refresh")
-    t = Tables(spark, source_dir)
-    cur = current_tables(t)
+    perf, risk = rebuild(Tables(spark, source_dir), lake_dir or new_work_dir(spark, "refresh"))
+    return _year_counts(perf, "performance").unionByName(_year_counts(risk, "risk"))
+
+
+def rebuild(t: Tables, root: str) -> tuple[DataFrame, DataFrame]:
+    """Writes all current tables and both facts below ``root``; returns the facts as written."""
+    spark, cur = t.spark, current_tables(t)
     for name in cur:
         write_table(cur[name], f"{root}/silver/{name}")
     s = G.Silver(
@@ -139,8 +143,7 @@ def gold_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = No
         customers=read_table(spark, f"{root}/silver/customers", SCHEMAS["customers"]),
         sellers=read_table(spark, f"{root}/silver/sellers", SCHEMAS["sellers"]),
         geolocation=read_table(spark, f"{root}/silver/geolocation", SCHEMAS["geolocation"]))
-    perf, risk = build_facts(spark, s, f"{root}/gold")
-    return _year_counts(perf, "performance").unionByName(_year_counts(risk, "risk"))
+    return build_facts(spark, s, f"{root}/gold")
 
 
 def _landed_before(t: Tables, b: str, silver_dir: str) -> tuple[G.Silver, dict[str, DataFrame]]:

@@ -157,10 +157,10 @@ MAX_LENGTH: dict[str, dict[str, int]] = {
     "customers": {"customer_id": 32, "customer_unique_id": 32, "customer_city": 100,
                   "customer_state": 2},
     "geolocation": {"geolocation_city": 100, "geolocation_state": 2},
-    "shop_orders": {"order_id": 32, "customer_id": 32, "order_status": 20},
-    "order_items": {"order_id": 32, "product_id": 32, "seller_id": 32},
+    "shop_orders": {"order_id": 32, "customer_id": 32, "order_status": 20, "batch_id": 32},
+    "order_items": {"order_id": 32, "product_id": 32, "seller_id": 32, "batch_id": 32},
     "order_payments": {"order_id": 32, "payment_type": 30},
-    "order_reviews": {"review_id": 32, "order_id": 32},
+    "order_reviews": {"review_id": 32, "order_id": 32, "batch_id": 32},
     "products": {"product_id": 32, "product_category_name": 100},
     "sellers": {"seller_id": 32, "seller_city": 100, "seller_state": 2},
     "category_translation": {"product_category_name": 100,

@@ -48,12 +48,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the source tables of one folder."""
+    """Lazy access to the source tables of one folder; ``replaced`` tables are taken as given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(replaced or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
