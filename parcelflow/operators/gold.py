@@ -132,7 +132,7 @@ def delivery_timings(s: Silver) -> DataFrame:
     return with_timings(_item_order_rows(s)).select("order_id", "order_item_id", *TIMING_COLUMNS)
 
 
-def _customer_places(s: Silver, centroids: DataFrame) -> DataFrame:
+def customer_places(s: Silver, centroids: DataFrame) -> DataFrame:
     """One place per customer id: state and zip centroid.
 
     Rows equal in ``customer_id`` are copies, so only the two columns used
@@ -179,7 +179,7 @@ def _placed_items(s: Silver, with_scores: bool = False) -> DataFrame:
     orders = s.orders.select("order_id", "customer_id", "order_status",
                              "order_purchase_timestamp", "order_delivered_carrier_date",
                              "order_delivered_customer_date", "order_estimated_delivery_date")
-    orders = orders.join(_customer_places(s, centroids), "customer_id", "left")
+    orders = orders.join(customer_places(s, centroids), "customer_id", "left")
     if with_scores:
         scores = order_review_scores(s.reviews).select("order_id", "avg_review_score")
         orders = orders.join(scores, "order_id", "left")

@@ -7,11 +7,13 @@ from the tables stored there; the caller decides when to run it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators import alternatives
 from parcelflow.operators import analytics as A
 from parcelflow.operators import findings as Fd
 from parcelflow.operators import gold as G
+from parcelflow.operators import hubs
 from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
@@ -287,6 +289,16 @@ def lower_risk_seller(spark: SparkSession, source_dir: str):
     return alternatives.lower_risk_sellers(rows, history, G.seller_places(s, G.zip_centroids(s.geolocation)))
 
 
+def hub_placement(spark: SparkSession, source_dir: str, k: int = 5):
+    """Where ``k`` fulfilment hubs would stand closest to the customers of all current orders."""
+    s, work = silver(spark, source_dir), new_work_dir(spark, "hubs")
+    places = write_whole(G.zip_centroids(s.geolocation), f"{work}/places")
+    demand = (s.orders.join(G.customer_places(s, places), "customer_id").where("customer_lat IS NOT NULL")
+              .groupBy(F.col("customer_lat").alias("lat"), F.col("customer_lng").alias("lng"))
+              .agg(F.count(F.lit(1)).alias("orders")))
+    return hubs.place_hubs(demand, places.repartition("zip_code_prefix"), k)
+
+
 def repeat_customer_lateness(spark: SparkSession, source_dir: str):
     return I.repeat_customer_lateness(silver_current_rows(spark, source_dir, "shop_orders"),
                                       Tables(spark, source_dir).customers)

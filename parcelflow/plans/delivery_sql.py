@@ -583,7 +583,33 @@ SELECT a.order_id, a.order_item_id, a.seller_id, a.risk_score, coalesce(r.n, 0)
 FROM open_items a LEFT JOIN ranked r
   ON a.order_id = r.order_id AND a.order_item_id IS NOT DISTINCT FROM r.order_item_id"""
 
+
+
+def _hub_placement(k: int = 5) -> str:
+    """Each step compares all places with all demand, given the distances left by the steps before."""
+    def km(a: str, b: str) -> str:
+        return _haversine(f"{a}.lat", f"{a}.lng", f"{b}.lat", f"{b}.lng").removeprefix("round(").removesuffix(", 2)")
+    steps = [f"""{_W}, left0 AS (
+        SELECT c.lat, c.lng, count(*) AS n, 1e9 AS km, 0 AS hub
+        FROM cur_orders o JOIN cur_customers u ON o.customer_id = u.customer_id
+        JOIN centroids c ON u.customer_zip_code_prefix = c.zip_code_prefix GROUP BY ALL)"""]
+    for i in range(1, k + 1):
+        taken = "".join(f" AND p.zip_code_prefix <> (SELECT zip_code_prefix FROM hub{j})" for j in range(1, i))
+        steps.append(f"""hub{i} AS MATERIALIZED (
+            SELECT {i} AS step, p.zip_code_prefix, p.lat, p.lng, sum(d.n * least(d.km, {km('p', 'd')})) / sum(d.n) AS mean_km
+            FROM centroids p, left{i - 1} d WHERE true{taken} GROUP BY ALL ORDER BY round(mean_km, 9), 2 LIMIT 1)""")
+        steps.append(f"""left{i} AS MATERIALIZED (
+            SELECT d.lat, d.lng, d.n, least(d.km, {km('h', 'd')}) AS km,
+                   CASE WHEN {km('h', 'd')} < d.km THEN {i} ELSE d.hub END AS hub FROM left{i - 1} d, hub{i} h)""")
+    hubs = " UNION ALL ".join(f"SELECT * FROM hub{i}" for i in range(1, k + 1))
+    return ", ".join(steps) + f"""
+        SELECT h.*, CAST(coalesce((SELECT sum(n) FROM left{k} WHERE hub = h.step), 0) AS BIGINT) AS orders FROM ({hubs}) h"""
+
+
+HUB_PLACEMENT_SQL = _hub_placement()
+
 DELIVERY_SQL = {
+    "hub_placement": HUB_PLACEMENT_SQL,
     "lower_risk_seller": LOWER_RISK_SELLER_SQL,
     "silver_current_rows": SILVER_CURRENT_ORDERS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,

@@ -10,6 +10,8 @@ computing it twice and cuts the lineage a lost executor would replay.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +61,8 @@ def current_tables(t: Tables) -> dict[str, DataFrame]:
 def silver_refresh(spark: SparkSession, source_dir: str, silver_dir: str | None = None):
     """Writes every current table as a new version; returns their row counts."""
     root = silver_dir or new_work_dir(spark, "silver")
-    counts = []
-    for name, df in current_tables(Tables(spark, source_dir)).items():
-        path = write_table(df, f"{root}/{name}")
-        counts.append(spark.read.schema(SCHEMAS[name]).parquet(path)
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in write_all(current_tables(Tables(spark, source_dir)), root).items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -102,6 +100,13 @@ def write_whole(df: DataFrame, root: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root))
 
 
+def write_all(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Writes independent tables side by side, so small ones don't wait for large ones; returns them as written."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        written = pool.map(lambda name: write_whole(tables[name], f"{root}/{name}"), tables)
+        return dict(zip(tables, written))
+
+
 def build_facts(spark: SparkSession, s: G.Silver, gold_dir: str) -> tuple[DataFrame, DataFrame]:
     """Writes the performance fact, seller history and the risk fact scored from them.
 
@@ -133,25 +138,17 @@ def gold_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = No
 
 def rebuild(t: Tables, root: str) -> tuple[DataFrame, DataFrame]:
     """Writes all current tables and both facts below ``root``; returns the facts as written."""
-    spark, cur = t.spark, current_tables(t)
-    for name in cur:
-        write_table(cur[name], f"{root}/silver/{name}")
-    s = G.Silver(
-        orders=read_table(spark, f"{root}/silver/shop_orders", SCHEMAS["shop_orders"]),
-        items=read_table(spark, f"{root}/silver/order_items", SCHEMAS["order_items"]),
-        reviews=read_table(spark, f"{root}/silver/order_reviews", SCHEMAS["order_reviews"]),
-        customers=read_table(spark, f"{root}/silver/customers", SCHEMAS["customers"]),
-        sellers=read_table(spark, f"{root}/silver/sellers", SCHEMAS["sellers"]),
-        geolocation=read_table(spark, f"{root}/silver/geolocation", SCHEMAS["geolocation"]))
-    return build_facts(spark, s, f"{root}/gold")
+    cur = write_all(current_tables(t), f"{root}/silver")
+    s = G.Silver(orders=cur["shop_orders"], items=cur["order_items"], reviews=cur["order_reviews"],
+                 customers=cur["customers"], sellers=cur["sellers"], geolocation=cur["geolocation"])
+    return build_facts(t.spark, s, f"{root}/gold")
 
 
 def _landed_before(t: Tables, b: str, silver_dir: str) -> tuple[G.Silver, dict[str, DataFrame]]:
     """Written current tables from committed batches before ``b``, and each table's rows of ``b``."""
     landed = {tb: committed_rows(t[tb], t.load_runs, tb) for tb in INCREMENTAL_TABLES}
-    cur = {tb: write_whole(latest_per_key(df.where(F.col("batch_id") < b), CURRENT_SPECS[tb].keys,
-                                          CURRENT_SPECS[tb].tiebreak), f"{silver_dir}/{tb}")
-           for tb, df in landed.items()}
+    cur = write_all({tb: latest_per_key(df.where(F.col("batch_id") < b), CURRENT_SPECS[tb].keys,
+                                        CURRENT_SPECS[tb].tiebreak) for tb, df in landed.items()}, silver_dir)
     batch = {tb: df.where(F.col("batch_id") == b) for tb, df in landed.items()}
     s = G.Silver(orders=cur["shop_orders"], items=cur["order_items"],
                  reviews=cur["order_reviews"], customers=t.customers,
@@ -170,10 +167,10 @@ def apply_batch(s: G.Silver, batch: dict[str, DataFrame], perf: DataFrame, risk:
     next step reads it, so nothing is computed twice. Applying a batch again
     gives the same tables.
     """
-    merged = replace(
-        s, **{part: write_whole(merge_batch(getattr(s, part), batch[tb], tb), f"{lake_dir}/silver/{tb}")
-              for part, tb in (("orders", "shop_orders"), ("items", "order_items"),
-                               ("reviews", "order_reviews"))})
+    parts = {"orders": "shop_orders", "items": "order_items", "reviews": "order_reviews"}
+    cur = write_all({tb: merge_batch(getattr(s, part), batch[tb], tb) for part, tb in parts.items()},
+                    f"{lake_dir}/silver")
+    merged = replace(s, **{part: cur[tb] for part, tb in parts.items()})
     touched = write_whole(
         batch["shop_orders"].select("order_id")
         .unionByName(batch["order_items"].select("order_id"))
