@@ -1,19 +1,20 @@
 """Selection of documents by cross-entropy difference.
 
-Two character n-gram models are matched: the same order, smoothing, vocabulary
-and weight of data. One is of the target, a set of documents that are as text
-should be, and one of the background, all documents. For each character of a
-document, the loss under the background model less that under the target model
-says how much more it belongs to the target.
-
-The vocabulary has 32 symbols, so a model over ORDER of them is a table of
-fixed size, and the counts of the whole corpus fit into it.
+Two models of word pairs are matched: the same vocabulary, smoothing and weight
+of data. One is of the target, a set of documents that are as text should be,
+and one of the background, all documents. For each token of a document, the
+loss under the background model less that under the target model says how much
+more it belongs to the target. A document is never scored by its own counts,
+since most pairs are rare and would only say which documents are in the target.
+
+The counts grow with the corpus, so no process holds them all. Documents are
+dealt to blocks. Each block asks for every different word and pair in it once,
+the counts of all blocks are added up where their hashes lead, and the sums go
+back to the blocks that asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,103 +22,168 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import text_arrays as ta
 
-ORDER, SYMBOLS = 4, 32
-
-#: Symbol of each byte: white space 0, letters 1 to 26 in either case, digits, line ends, marks that
-#: end or join parts of sentences, all other marks, and bytes beyond ASCII.
-SYMBOL = np.full(256, 30, np.int64)
-SYMBOL[[*range(0x00, 0x21)]] = 0
-SYMBOL[0x41:0x5B] = SYMBOL[0x61:0x7B] = np.arange(1, 27)
-SYMBOL[0x30:0x3A], SYMBOL[0x0A], SYMBOL[0x80:] = 27, 28, 31
-SYMBOL[[*b".,;:'\"-()?!"]] = 29
-
-
-def _grams(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the ORDER - 1 symbols before it, as one number; and where each text begins.
-
-    White space stands before a text.
-    """
-    symbols = np.insert(SYMBOL[texts.data], np.repeat(texts.offsets[:-1], ORDER - 1), 0)
-    code = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int64)
-    for k in range(ORDER):
-        code = code * SYMBOLS + symbols[k:len(symbols) - ORDER + 1 + k]
-    text = np.repeat(np.arange(texts.hi - texts.lo), np.diff(texts.offsets))
-    return code[np.arange(len(texts.data)) + text * (ORDER - 1)], texts.offsets
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram occurs in the texts of a task, in those of the target and in all."""
-    counts = np.zeros((2, SYMBOLS ** ORDER), np.int64)
-    for batch in batches:
-        target = batch.column(1).to_numpy(zero_copy_only=False)
-        for texts in ta.chunks(batch.column(0)):
-            grams, offsets = _grams(texts)
-            inside = np.repeat(target[texts.lo:texts.hi], np.diff(offsets))
-            counts[0] += np.bincount(grams[inside], minlength=counts.shape[1])
-            counts[1] += np.bincount(grams, minlength=counts.shape[1])
-    seen = np.flatnonzero(counts[1])
-    for lo in range(0, len(seen), 50_000):
-        part = seen[lo:lo + 50_000]
-        yield pa.record_batch([part, *counts[:, part]], names=["gram", "target", "background"])
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss of each n-gram's last symbol, given those before it.
-
-    Each order is mixed with the next lower one in proportion to how many
-    different symbols have followed the same context.
-    """
-    counts = counts.reshape((SYMBOLS,) * ORDER).astype(float)
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        found = counts.sum(tuple(range(ORDER - order)))
-        kinds = np.maximum((found > 0).sum(-1, keepdims=True), 1)
-        chance = (found + kinds * chance) / (found.sum(-1, keepdims=True) + kinds)
-    return -np.log(chance).reshape(-1).astype(np.float32)
-
-
-def train(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """Losses under the target and the background model, a row each.
-
-    ``docs`` (doc_id, text) is the whole background; its documents with an id in
-    ``target`` (doc_id) are the target. The counts of both are brought to the
-    same sum before smoothing. Without target documents both models are alike.
+#: Bytes of text in a block, on average, and blocks for each bucket that adds up counts. Both bound a task's memory.
+BLOCK_BYTES, BLOCKS_PER_BUCKET = 5 << 20, 4
+#: Weight of a word's own frequency against the words seen after the one before it.
+PRIOR = 100.0
+
+_SPACE, _WORD, _LETTER, _ALONE, _REST = range(5)
+#: Part of each byte in a token: ASCII letters and digits and letters of two bytes join to words. Line ends, marks and
+#: characters of three or more bytes, many of whose scripts have no spaces, stand alone.
+_KIND = np.full(256, _ALONE, np.uint8)
+_KIND[:0x21] = _SPACE
+_KIND[0x0A] = _ALONE
+_KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = _WORD
+_KIND[0x80:0xC0], _KIND[0xC3:0xE0] = _REST, _LETTER
+
+#: Stands before the first token of a text. Hashes of words are even and those of pairs odd.
+_START, _ODD = np.uint64(0), np.uint64(1)
+_ASKED = "bucket long, block long, grams binary, target binary, background binary"
+_TOLD = "block long, bucket long, target binary, background binary, n_words long, target_size long, background_size long"
+_LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+
+
+def _find_tokens(texts: ta.Texts) -> ta.Words:
+    kind = _KIND[texts.data]
+    n = len(kind)
+    begins = np.zeros(n + 1, bool)
+    begins[texts.offsets] = True
+    opens = (kind == _WORD) | (kind == _LETTER)
+    inside = opens.copy()
+    inside[1:] |= (kind[1:] == _REST) & (kind[:-1] == _LETTER)
+    after_word = np.append(False, inside)[:n] & ~begins[:n]
+    start = (kind == _ALONE) | opens & ~after_word
+    edge = np.flatnonzero(start | (kind == _SPACE) | begins[:n])
+    starts, ends = edge[start[edge]], np.append(edge[1:], n)[start[edge]]
+    return ta.Words(starts, ends, np.searchsorted(starts, texts.offsets))
+
+
+def _grams(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts, with _START before each text that has any; the text of each; and where the pairs end.
+
+    A pair ends at every token, and begins with what stands before it.
     """
-    chosen = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(True).alias("chosen")).distinct()
-    # The ids grow with the corpus, so both sides are always dealt by doc_id.
-    texts = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(chosen.hint("merge"), "doc_id", "left")
-             .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
-    rows = (texts.mapInArrow(_count, "gram long, target long, background long").groupBy("gram")
-            .agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    counts = np.zeros((2, SYMBOLS ** ORDER))
-    counts[:, rows.column("gram").to_numpy()] = [rows.column(name).to_numpy() for name in ("target", "background")]
-    if not counts[0].any():
-        counts[0] = counts[1]
-    size = counts.sum(1, keepdims=True)
-    return np.stack([losses(c) for c in counts * (size.min() / np.maximum(size, 1))])
-
-
-def cross_entropy_difference(docs: DataFrame, models: np.ndarray) -> DataFrame:
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in column.chunks:
+        for texts in ta.chunks(part):
+            words = _find_tokens(texts)
+            # No word has the hash of _START.
+            hashes.append(np.maximum(ta.word_hashes(texts, words) & ~_ODD, np.uint64(2)))
+            sizes.append(np.diff(words.first))
+    sizes = np.concatenate(sizes)
+    full = np.flatnonzero(sizes)
+    sizes = sizes[full]
+    words = np.insert(np.concatenate(hashes), np.cumsum(sizes) - sizes, _START)
+    text = np.repeat(full, sizes + 1)
+    token = words != _START
+    return words, text, np.flatnonzero(token)
+
+
+def _with_pairs(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    pairs = ta.mixed(words[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + ta.mixed(words[ends])) | _ODD
+    return np.concatenate([words, pairs])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Bytes of equal rank together, so that the zeros of small numbers can be compressed."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(-1)
+
+
+def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block, and which of them are in the target."""
+    marks = rows.column("in_target").to_numpy()
+    docs, ids = rows.filter(pa.array(~marks)), rows.column("doc_id")
+    known = ids.is_valid().to_numpy()
+    ids = ids.fill_null(0).to_numpy()
+    return docs, (np.isin(ids, ids[marks]) & known)[~marks]
+
+
+def _ask(buckets: int):
+    """Every different word and pair of a block with its counts, dealt to buckets by the hash."""
+    edges = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+
+    def run(rows: pa.Table) -> pa.Table:
+        docs, chosen = _documents(rows)
+        words, text, ends = _grams(docs.column("text"))
+        grams, inside = _with_pairs(words, ends), chosen[np.append(text, text[ends])]
+        seen, background = np.unique(grams, return_counts=True)
+        target = np.zeros(len(seen), np.uint64)
+        part, counts = np.unique(grams[inside], return_counts=True)
+        target[np.searchsorted(seen, part)] = counts
+        cuts = [*np.searchsorted(seen, edges), len(seen)]
+        block = rows.column("block")[0].as_py()
+        # Every bucket is asked, even for nothing, because each knows a part of the corpus' size.
+        out = [(k, block, _packed(np.diff(seen[lo:hi], prepend=np.uint64(0))), _packed(target[lo:hi]), _packed(background[lo:hi].astype(np.uint64)))
+               for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 2 + [pa.binary()] * 3)],
+                        names=["bucket", "block", "grams", "target", "background"])
+
+    return run
+
+
+def _tell(asked: pa.Table) -> pa.Table:
+    """The counts in the whole corpus of what each block has asked for, in the same order."""
+    grams = [np.cumsum(_unpacked(raw.as_py()), dtype=np.uint64) for raw in asked.column("grams")]
+    seen, where = np.unique(np.concatenate(grams), return_inverse=True)
+    sums = [np.bincount(where, np.concatenate([_unpacked(raw.as_py()) for raw in asked.column(name)]), len(seen)).astype(np.uint64)
+            for name in ("target", "background")]
+    words = (seen & _ODD == 0) & (seen != _START)
+    sizes = [int(words.sum()), *(int(s[words].sum()) for s in sums)]
+    parts = np.split(where, np.cumsum([len(g) for g in grams])[:-1])
+    n = len(parts)
+    return pa.table([asked.column("block"), asked.column("bucket"), *(pa.array([_packed(s[p]) for p in parts], pa.binary()) for s in sums),
+                     *(pa.array([size] * n, pa.int64()) for size in sizes)],
+                    names=["block", "bucket", "target", "background", "n_words", "target_size", "background_size"])
+
+
+def _score(rows: pa.Table, told: pa.Table) -> pa.Table:
+    """Mean losses of the documents of a block under both models, each without the document itself."""
+    docs, chosen = _documents(rows)
+    words, text, ends = _grams(docs.column("text"))
+    n_tokens = np.bincount(text[ends], minlength=docs.num_rows)
+    means = [np.zeros(docs.num_rows)] * 2
+    if len(ends):
+        told = told.sort_by("bucket")
+        n_words, *sizes = (sum(told.column(name).to_pylist()) for name in ("n_words", "target_size", "background_size"))
+        target, background = (np.concatenate([_unpacked(raw.as_py()) for raw in told.column(name)]).astype(float) for name in ("target", "background"))
+        if not sizes[0]:
+            target, sizes[0], chosen = background, sizes[1], np.ones(len(chosen), bool)
+        seen, gram = np.unique(_with_pairs(words, ends), return_inverse=True)
+        _, place, counts = np.unique(np.append(text, text[ends]) * len(seen) + gram, return_inverse=True, return_counts=True)
+        own, owner = counts[place], text[ends]
+        means = []
+        for total, size, member in ((target, sizes[0], chosen), (background, sizes[1], np.ones(len(chosen), bool))):
+            weight = min(sizes) / size
+            found = weight * (total[gram] - own * member[np.append(text, owner)])
+            rest = weight * (size - n_tokens * member)[owner]
+            chance = (found[ends] + 1) / (rest + n_words)
+            chance = (found[len(words):] + PRIOR * chance) / (found[ends - 1] + PRIOR)
+            means.append(np.bincount(owner, -np.log(chance), docs.num_rows) / np.maximum(n_tokens, 1))
+    return pa.table([docs.column("doc_id"), pa.array(n_tokens, pa.int64()), *(pa.array(m, pa.float64(), mask=n_tokens == 0) for m in means)],
+                    names=["doc_id", "n_tokens", "target_loss", "background_loss"])
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss and score for each input row.
 
-    The losses are means per token over the whole text, and score is
-    background_loss less target_loss: the higher, the more like the target.
-    ``docs`` needs doc_id (an integer) and text; other columns are ignored. The
-    tokens are the text's UTF-8 bytes; NULL and empty texts have none and NULL
-    for all three figures.
+    ``docs`` needs doc_id (an integer) and text; other columns are ignored. All
+    of it is the background; its documents with an id in ``target`` (doc_id)
+    are the target. The losses are means per token over the whole text, and
+    score is background_loss less target_loss: the higher, the more like the
+    target. NULL texts and those without tokens have NULL for all three
+    figures. Without target documents both models are alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in ta.chunks(batch.column(1)):
-                grams, offsets = _grams(texts)
-                size = np.diff(offsets)
-                sums = [np.diff(np.append(0.0, np.cumsum(model[grams], dtype=float))[offsets]) for model in shared.value]
-                means = [pa.array(s / np.maximum(size, 1), mask=size == 0) for s in sums]
-                yield pa.record_batch([batch.column(0).slice(texts.lo, len(size)), pa.array(size), *means],
-                                      names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = n_bytes // BLOCK_BYTES + 1
+    # Rows without an id are dealt by their text.
+    block = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(blocks))
+    marks = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("in_target"))
+    rows = (docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("in_target")).unionByName(marks)
+            .select(block.alias("block"), "doc_id", "text", "in_target"))
+    told = rows.groupBy("block").applyInArrow(_ask(-(-blocks // BLOCKS_PER_BUCKET)), _ASKED).groupBy("bucket").applyInArrow(_tell, _TOLD)
+    found = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_score, _LOSSES)
     return found.withColumn("score", F.col("background_loss") - F.col("target_loss"))

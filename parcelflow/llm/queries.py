@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lm_selection_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more every document is like the ones labelled good than like the whole corpus."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    return lm_scoring.cross_entropy_difference(docs, lm_scoring.train(docs, labels.where("quality = 1")))
+    return lm_scoring.cross_entropy_difference(docs, labels.where("quality = 1"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

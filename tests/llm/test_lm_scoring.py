@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -6,53 +7,56 @@ import pytest
 from parcelflow.llm import lm_scoring as lm
 
 
-def brute_losses(texts, scale=1.0):
-    """The same model with dictionaries instead of tables."""
-    counts = [Counter() for _ in range(lm.ORDER + 1)]
-    for t in texts:
-        s = (0,) * (lm.ORDER - 1) + tuple(int(lm.SYMBOL[b]) for b in t.encode())
-        for k in range(lm.ORDER - 1, len(s)):
-            for n in range(1, lm.ORDER + 1):
-                counts[n][s[k - n + 1:k + 1]] += scale
+def tokens(text):
+    return re.findall("[A-Za-z0-9À-߿]+|[^\x00-\x20]|\n", text or "")
 
-    def chance(gram):
-        if not gram:
-            return 1 / lm.SYMBOLS
-        after = [v for g, v in counts[len(gram)].items() if g[:-1] == gram[:-1]]
-        kinds = max(len(after), 1)
-        return (counts[len(gram)][gram] + kinds * chance(gram[1:])) / (sum(after) + kinds)
 
-    def loss(text):
-        s = (0,) * (lm.ORDER - 1) + tuple(int(lm.SYMBOL[b]) for b in text.encode())
-        return -sum(math.log(chance(s[k - lm.ORDER + 1:k + 1])) for k in range(lm.ORDER - 1, len(s))) / len(text.encode())
+def brute_loss(text, texts, weight, n_words):
+    """The same model with dictionaries; ``texts`` are all others."""
+    words, pairs = Counter(), Counter()
+    for t in map(tokens, texts):
+        words.update(t)
+        words[None] += bool(t)
+        pairs.update(zip([None, *t], t))
+    size = sum(n for w, n in words.items() if w)
+    total, found = 0, tokens(text)
+    for before, word in zip([None, *found], found):
+        chance = (weight * words[word] + 1) / (weight * size + n_words)
+        total -= math.log((weight * pairs[before, word] + lm.PRIOR * chance) / (weight * words[before] + lm.PRIOR))
+    return total / len(found)
 
-    return loss
 
-
-def test_losses_match_brute_force(spark):
-    good = ["The cat sat.", "A cat, a hat: été 12", "the mat\nthe cat"]
-    rows = [(k, t) for k, t in enumerate(good + ["zzz ### qq", "$$$ zq zq", "the zq", ""])] + [(7, None), (None, "cat")]
+@pytest.mark.parametrize("block_bytes", [lm.BLOCK_BYTES, 25])
+def test_losses_match_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", block_bytes)
+    good = ["The cat sat.", "A cat, a hat: été 12 «où»", "the mat\nthe cat sat", "the cat sat. 我们 the cat"]
+    rows = [*enumerate(good + ["zzz ### qq", "$$$ zq zq", "the zq привет мир", "", " \t"]), (9, None), (None, "cat"), (None, "zq zq")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, target string")
-    target = spark.createDataFrame([(0,), (1,), (2,), (2,), (None,), (99,)], "doc_id long")
-    got = lm.cross_entropy_difference(docs, lm.train(docs, target)).collect()
-    everything = [t for _, t in rows if t]
-    size = [sum(len(t.encode()) for t in part) for part in (good, everything)]
-    models = [brute_losses(good), brute_losses(everything, size[0] / size[1])]
-    assert len(got) == len(rows)
-    for r in got:
-        text = dict(rows)[r.doc_id]
-        if not text:
-            assert (r.n_tokens, r.target_loss, r.background_loss, r.score) == (0, None, None, None)
-            continue
-        assert r.n_tokens == len(text.encode())
-        assert r.target_loss == pytest.approx(models[0](text), abs=1e-5)
-        assert r.background_loss == pytest.approx(models[1](text), abs=1e-5)
+    target = spark.createDataFrame([(0,), (1,), (2,), (2,), (3,), (None,), (99,)], "doc_id long")
+    got = lm.cross_entropy_difference(docs, target).collect()
+    sizes = [sum(len(tokens(t)) for t in part) for part in (good, [t for _, t in rows])]
+    n_words = len({w for _, t in rows for w in tokens(t)})
+    want = []
+    for i, t in rows:
+        losses = [brute_loss(t, [x for j, x in enumerate(part) if x is not t], sizes[0] / size, n_words) if tokens(t) else None
+                  for part, size in ((good, sizes[0]), ([x for _, x in rows], sizes[1]))]
+        want.append((i, len(tokens(t)), *losses))
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    for r, w in zip(sorted(got, key=order), sorted(want, key=order), strict=True):
+        assert tuple(r)[:2] == w[:2]
+        assert (r.target_loss, r.background_loss) == ((None, None) if w[2] is None else pytest.approx(w[2:], abs=1e-9))
     score = {r.doc_id: r.score for r in got}
-    assert min(score[0], score[1], score[2]) > max(score[3], score[4])
+    assert min(score[0], score[2], score[3]) > max(score[4], score[5])
+
+
+def test_words_beyond_ascii_are_told_apart(spark):
+    good, bad = "кошка сидит дома", "купите дешево сейчас"
+    docs = spark.createDataFrame([(k, good if k % 2 else bad) for k in range(20)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.cross_entropy_difference(docs, docs.where("doc_id % 2 = 1 AND doc_id < 15")).collect()}
+    assert min(score[k] for k in (15, 17, 19)) > 0 > max(score[k] for k in range(0, 20, 2))
 
 
 def test_without_target_nothing_is_preferred(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, "other")], "doc_id long, text string")
-    models = lm.train(docs, docs.limit(0))
-    assert all(abs(r.score) < 1e-9 for r in lm.cross_entropy_difference(docs, models).collect())
-    assert lm.cross_entropy_difference(docs.limit(0), lm.train(docs.limit(0), docs)).collect() == []
+    assert [abs(r.score) < 1e-9 for r in lm.cross_entropy_difference(docs, docs.limit(0)).collect()] == [True, True]
+    assert lm.cross_entropy_difference(docs.limit(0), docs).collect() == []
