@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What could be a secret: 16 or more characters, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}+(?![\"']?[^\s\"',;)\]}<]))?+"
 #: Characters before and after a candidate that count as its surroundings.
 AROUND = 48
 MASK = "[SECRET]"
@@ -56,10 +56,16 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     place = F.explode(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)))
     part = lambda k: F.element_at("parts", k)
+    # Candidates aren't empty, so so many parts hold AROUND characters. A longer part fills them alone.
+    near = 2 * AROUND
+    before = F.array_join(F.slice("ends", F.greatest(F.col("k") - near + 1, F.lit(1)), F.least(F.col("k"), F.lit(near))), "")
+    after = F.array_join(F.slice("starts", F.col("k") + 2, F.lit(near)), "")
     return (docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(CANDIDATE))
-            .select("doc_id", _parts(F.col("text")).alias("parts")).select("doc_id", "parts", place.alias("k"))
+            .select("doc_id", _parts(F.col("text")).alias("parts"))
+            .select("doc_id", "parts", F.transform("parts", lambda p: F.right(p, F.lit(AROUND))).alias("ends"),
+                    F.transform("parts", lambda p: F.left(p, F.lit(AROUND))).alias("starts"), place.alias("k"))
             .select("doc_id", ((F.col("k") + 1) / 2).cast("int").alias("place"), part(F.col("k") + 1).alias("value"),
-                    F.right(part(F.col("k")), F.lit(AROUND)).alias("before"), F.left(part(F.col("k") + 2), F.lit(AROUND)).alias("after")))
+                    F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after")))
 
 
 def common_words(found: DataFrame) -> list[str]:

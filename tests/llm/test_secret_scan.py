@@ -70,3 +70,14 @@ def test_stays_in_the_jvm(spark):
     docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts()[:12])], "doc_id long, text string")
     plan = scan.find_secrets(docs)._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def test_long_names_stay_with_their_values(spark):
+    """The credentials are made up for this test."""
+    rng = random.Random(11)
+    rows = texts()
+    keys = [key(rng) for _ in range(2)]
+    named = [f"OAUTH2_CLIENT_SECRET={keys[0]}", f'S3_SECRET_ACCESS_KEY: "{keys[1]}"']
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(named + [text for text, _ in rows])], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in scan.mask_secrets(docs).where("doc_id < 2").collect()}
+    assert [out[k] for k in (0, 1)] == [text.replace(k, scan.MASK) for text, k in zip(named, keys)]
