@@ -1,8 +1,8 @@
 """Finding and masking secrets in texts, with a random forest against false alarms.
 
-A pattern finds every string that could be a secret: long enough, without
-spaces, and with a digit. Most such strings are something else, such as
-addresses, paths, numbers and names. A random forest tells them apart by the
+A pattern finds every string that could be a secret: values assigned to a name
+for secrets, passwords in addresses, and long strings with a digit. Most such
+strings are something else, such as addresses, paths, numbers and names. A random forest tells them apart by the
 string's length, the changes between kinds of characters in it, how much of it
 is common words, whether it belongs to a path or address, and the words around
 it. It is trained on labelled findings.
@@ -20,8 +20,6 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What could be a secret: 16 or more characters, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}+(?![\"']?[^\s\"',;)\]}<]))?+"
 #: Characters before and after a candidate that count as its surroundings.
 AROUND = 48
 MASK = "[SECRET]"
@@ -30,11 +28,23 @@ LABELLED_SAMPLE, COMMON_WORDS = 20_000, 1000
 SECRET_FROM = 0.5
 
 #: Names that secrets are assigned to.
-KEY_NAMES = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+KEY_NAMES = r"(?i)(secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+#: What could be a secret: any value that is assigned to such a name, a password before the host of an address, and
+#: every run of 16 or more characters with a digit among them. Groups 1 and 3 stand before the candidate.
+_NAME = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]*?(?i:secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!or\b|ors\b)|bearer)[A-Za-z0-9_.-]{0,64}+"
+_VALUE = r"(?<=\")[^\"\x00-\x1f]++(?=\")|(?<=')[^'\x00-\x1f]++(?=')|(?<![\"'])[^\s\"'\x00-\x1f][^\s\x00-\x1f]*(?<![.,;:!?)\]}\"'])"
+_RUN = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}+(?![\"']?[^\s\"',;)\]}<]))?+"
+CANDIDATE = (rf"({_NAME}[\"']?[ \t]{{0,4}}(?:=>|:=|[=:])[ \t]{{0,4}}(?:(?i:bearer|basic)[ \t]+)?[\"']?)({_VALUE})"
+             rf"|(://[^\s/:@]{{0,256}}:)([^\s/\x00-\x1f]+(?=@))|({_RUN})")
 _ASSIGNED = r"(?i)(secret|token|passw\w*|pwd|key|credentials?|auth\w*|bearer)[\"']?\s*([=:]|=>)?\s*[\"']?$"
+#: The end of an assignment to such a name, and of the user's name in an address.
+_SET = KEY_NAMES + r"[\w.-]*[\"']?[ \t]*(=>|:=|[=:])[ \t]*((bearer|basic)[ \t]+)?[\"']?$"
+_USER = r"://[^\s/:@]*:$"
+#: Values that stand for another one or say that there is none, and calls.
+_NO_VALUE = r"(?i)^(true|false|null|none|nil|undefined|required|optional|x+|[*.]+|[$%]?[{(<\[].*|\$\w+|[\w.]+\(.*)$"
 _FORMAT = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_.-]+)$"
 
-FEATURES = ["length", "changes", "digits", "capitals", "different", "dots_and_slashes", "common", "in_address", "named", "assigned", "quoted"]
+FEATURES = ["length", "changes", "digits", "capitals", "different", "dots_and_slashes", "common", "in_address", "named", "assigned", "quoted", "set", "password_in_address", "no_value", "prose"]
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -44,7 +54,7 @@ def _count(text: Column, pattern: str) -> Column:
 
 def _parts(text: Column) -> Column:
     """The text cut at its candidates, which are every second part. U+0001 marks the cuts and is doubled before."""
-    marked = F.regexp_replace(F.replace(text, F.lit("\x01"), F.lit("\x01\x02")), CANDIDATE, "\x01\x03$0\x01\x03")
+    marked = F.regexp_replace(F.replace(text, F.lit("\x01"), F.lit("\x01\x02")), CANDIDATE, "$1$3\x01\x03$2$4$5\x01\x03")
     return F.split(marked, "\x01\x03")
 
 
@@ -75,6 +85,15 @@ def common_words(found: DataFrame) -> list[str]:
     return [r.word for r in rows]
 
 
+def _in_user_part() -> Column:
+    return F.col("before").rlike(_USER) & F.col("after").startswith("@")
+
+
+def _like_prose() -> Column:
+    """Whether a colon and a plain word follow the name, as in "Password: required"."""
+    return F.col("before").rlike(":[ \\t]+$") & F.col("value").rlike("^[A-Za-z]?[a-z]*$")
+
+
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     """Add the columns that the forest looks at."""
     value, size = F.col("value"), F.length("value")
@@ -91,6 +110,10 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "in_address": (F.col("before").rlike("(://|[@/?&#])[^ ]*$") | F.col("after").rlike("^[@:?&#]")).cast("double"),
         "named": F.col("before").rlike(KEY_NAMES).cast("double"),
         "assigned": F.col("before").rlike("[=:]\\s*[\"']?$").cast("double"),
+        "set": F.col("before").rlike(_SET).cast("double"),
+        "password_in_address": _in_user_part().cast("double"),
+        "no_value": value.rlike(_NO_VALUE).cast("double"),
+        "prose": _like_prose().cast("double"),
         "quoted": (F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")).cast("double"),
     })
 
@@ -98,15 +121,18 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 def label_clear_cases(found: DataFrame) -> DataFrame:
     """Findings whose nature is plain, with a label: 1 for a secret, 0 for something else.
 
-    Secrets are strings in a known format of keys, and those of many different
-    characters that are assigned to a name for secrets. Numbers, addresses,
-    paths and strings without such a name nearby are something else. Use this
-    where nobody has labelled findings by hand.
+    Secrets are strings in a known format of keys, passwords in addresses, and
+    values that are assigned to a name for secrets. Numbers, addresses, paths,
+    plain words after a colon, stand-ins for a value and strings without such a
+    name nearby are something else. Use this where nobody has labelled findings
+    by hand.
     """
     value = F.col("value")
     mixed = (_count(value, "0-9") >= 3) & (_count(value, "A-Za-z") >= 3) & ~value.contains("/")
-    secret = value.rlike(_FORMAT) | (F.col("before").rlike(_ASSIGNED) & mixed)
-    other = value.rlike("^[0-9._/=+-]+$") | F.col("after").startswith("@") | F.col("before").rlike("://[^ ]*$") | ~F.col("before").rlike(KEY_NAMES)
+    number = value.rlike("^[0-9._/=+-]+$") & ~F.col("before").rlike("(?i)(passw|pwd|passphrase)")
+    given = F.col("before").rlike(_SET) & ~F.col("before").rlike("://[^ ?&]*$") & ~number & ~value.rlike(_NO_VALUE) & ~_like_prose()
+    secret = value.rlike(_FORMAT) | (F.col("before").rlike(_ASSIGNED) & mixed) | given | _in_user_part()
+    other = value.rlike(_NO_VALUE) | _like_prose() | value.rlike("^[0-9._/=+-]+$") | F.col("after").startswith("@") | F.col("before").rlike("://[^ ]*$") | ~F.col("before").rlike(KEY_NAMES)
     return found.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).where("label IS NOT NULL")
 
 

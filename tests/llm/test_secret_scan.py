@@ -81,3 +81,15 @@ def test_long_names_stay_with_their_values(spark):
     docs = spark.createDataFrame([(k, text) for k, text in enumerate(named + [text for text, _ in rows])], "doc_id long, text string")
     out = {r.doc_id: r.text for r in scan.mask_secrets(docs).where("doc_id < 2").collect()}
     assert [out[k] for k in (0, 1)] == [text.replace(k, scan.MASK) for text, k in zip(named, keys)]
+
+
+def test_short_and_odd_passwords(spark):
+    """The credentials are made up for this test."""
+    named = [('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), ("DB_PASSWORD=hunter2", "hunter2"), ("OAUTH2_CLIENT_SECRET=swordfish", "swordfish"),
+             ("use postgres://admin:s3cr!t@db.example.com/x now", "s3cr!t"), ("at amqp://app:averylongpassword12345@mq.example.com", "averylongpassword12345"),
+             ("passphrase: 'correct horse battery'", "correct horse battery"), ("Password: required", None), ("the author: somebody", None),
+             ("see https://x.example:8080/a?mail=me@x.example", None), ("max_tokens=2048", None)]
+    rows = [text for text, _ in named] * 4 + [text for text, _ in texts()]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in scan.mask_secrets(docs).where(f"doc_id < {len(named)}").collect()}
+    assert [out[k] for k in range(len(named))] == [text.replace(s, scan.MASK) if s else text for text, s in named]
