@@ -118,6 +118,17 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     })
 
 
+def _clear_label() -> Column:
+    """1 for a plain secret, 0 for what is plainly something else, NULL where it isn't clear."""
+    value = F.col("value")
+    mixed = (_count(value, "0-9") >= 3) & (_count(value, "A-Za-z") >= 3) & ~value.contains("/")
+    number = value.rlike("^[0-9._/=+-]+$") & ~F.col("before").rlike("(?i)(passw|pwd|passphrase)")
+    given = F.col("before").rlike(_SET) & ~F.col("before").rlike("://[^ ?&]*$") & ~number & ~value.rlike(_NO_VALUE) & ~_like_prose()
+    secret = value.rlike(_FORMAT) | (F.col("before").rlike(_ASSIGNED) & mixed) | given | _in_user_part()
+    other = value.rlike(_NO_VALUE) | _like_prose() | value.rlike("^[0-9._/=+-]+$") | F.col("after").startswith("@") | F.col("before").rlike("://[^ ]*$") | ~F.col("before").rlike(KEY_NAMES)
+    return F.when(secret, 1.0).when(other, 0.0)
+
+
 def label_clear_cases(found: DataFrame) -> DataFrame:
     """Findings whose nature is plain, with a label: 1 for a secret, 0 for something else.
 
@@ -127,13 +138,7 @@ def label_clear_cases(found: DataFrame) -> DataFrame:
     name nearby are something else. Use this where nobody has labelled findings
     by hand.
     """
-    value = F.col("value")
-    mixed = (_count(value, "0-9") >= 3) & (_count(value, "A-Za-z") >= 3) & ~value.contains("/")
-    number = value.rlike("^[0-9._/=+-]+$") & ~F.col("before").rlike("(?i)(passw|pwd|passphrase)")
-    given = F.col("before").rlike(_SET) & ~F.col("before").rlike("://[^ ?&]*$") & ~number & ~value.rlike(_NO_VALUE) & ~_like_prose()
-    secret = value.rlike(_FORMAT) | (F.col("before").rlike(_ASSIGNED) & mixed) | given | _in_user_part()
-    other = value.rlike(_NO_VALUE) | _like_prose() | value.rlike("^[0-9._/=+-]+$") | F.col("after").startswith("@") | F.col("before").rlike("://[^ ]*$") | ~F.col("before").rlike(KEY_NAMES)
-    return found.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).where("label IS NOT NULL")
+    return found.withColumn("label", _clear_label()).where("label IS NOT NULL")
 
 
 def train(labelled: DataFrame, words: list[str]) -> PipelineModel | None:
@@ -155,10 +160,10 @@ def train(labelled: DataFrame, words: list[str]) -> PipelineModel | None:
 
 
 def judge(found: DataFrame, model: PipelineModel | None, words: list[str]) -> DataFrame:
-    """Findings with probability and secret. Without a model every finding counts as a secret."""
+    """Findings with probability and secret. Without a model only plain secrets count."""
     names = ["doc_id", "place", "value", "before", "after"]
     if model is None:
-        return found.select(*names, F.lit(1.0).alias("probability"), F.lit(True).alias("secret"))
+        return found.select(*names, F.coalesce(_clear_label(), F.lit(0.0)).alias("probability"), F.coalesce(_clear_label() == 1, F.lit(False)).alias("secret"))
     scored = model.transform(with_features(found.select(*names), words))
     probability = vector_to_array("probability")[1]
     return scored.select(*names, probability.alias("probability"), (probability >= SECRET_FROM).alias("secret"))

@@ -93,3 +93,12 @@ def test_short_and_odd_passwords(spark):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     out = {r.doc_id: r.text for r in scan.mask_secrets(docs).where(f"doc_id < {len(named)}").collect()}
     assert [out[k] for k in range(len(named))] == [text.replace(s, scan.MASK) if s else text for text, s in named]
+
+
+def test_verdicts_without_both_kinds(spark):
+    """The credentials are made up for this test."""
+    rows = [text for text, secrets in texts() if not secrets][:40]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in scan.mask_secrets(docs).collect()} == dict(enumerate(rows))
+    only = spark.createDataFrame([(1, "password=hunter2")], "doc_id long, text string")
+    assert [r.text for r in scan.mask_secrets(only).collect()] == [f"password={scan.MASK}"]
