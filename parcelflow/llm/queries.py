@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import (decontamination, language_id, lm_scoring, quality_rules, secret_scan, sentencepiece_codec,
-                            simhash_dedup, toxicity, warc)
+                            simhash_dedup, toxicity, warc, whitening)
+from parcelflow.llm import manifest
 from parcelflow.llm import substring_dedup as substrings
+from parcelflow.llm import token_counts as counts
+from parcelflow.llm.work_tables import saved
 from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import read_table
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_VOCABULARY = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def _held_out(parts: int, part: int) -> F.Column:
@@ -90,3 +93,35 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(4, 2)
     coder = language_id.train(docs.where(~held_out))
     return language_id.languages(docs, coder).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 32 main components of every embedding, scaled to a variance of one."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"), count=32)
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether it is over 512.
+
+    The vocabulary is taken from the folder that TOKENIZER_DIR names.
+    """
+    merges = counts.load_merges(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
+    return counts.token_counts(read_table(spark, sf_dir, "documents"), merges, limit=512)
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A leaf and proof for every document, checked against the root of all of them.
+
+    To show that changes are found, the text of a fifth of the documents is put
+    in lower case before their check.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf_of = lambda text: manifest.leaf_hash([*(F.col(name) for name in names[:-1]), text])
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf_of(lowered))
+    leaves = saved(docs.select("doc_id", F.col("source").alias("tree"), leaf_of(F.col("text")).alias("leaf"), changed.alias("changed")))
+    proofs = manifest.prove(leaves, ["doc_id"])
+    found = manifest.folded(F.coalesce("changed", "leaf"), F.col("steps"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("steps")).alias("proof_sha256"), found.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
