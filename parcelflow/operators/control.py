@@ -20,6 +20,13 @@ def current_state(state_log: DataFrame) -> DataFrame:
     return latest.select("table_name", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
+def closing_records(log: DataFrame) -> DataFrame:
+    """One record for each run id: the one that closes it, or the RUNNING one while it is open."""
+    latest = log.groupBy("run_id").agg(
+        F.max_by(F.struct(*log.columns), F.struct(F.col("status") != "RUNNING", "end_time")).alias("_r"))
+    return latest.select("_r.*")
+
+
 def fold_runs(load_runs: DataFrame) -> DataFrame:
     """One row per (batch, table): attempts, times, final status and whether it ever succeeded.
 

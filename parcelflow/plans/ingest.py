@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators.control import current_state, fold_runs, succeeded_tables
+from parcelflow.operators.control import closing_records, current_state, fold_runs, succeeded_tables
+from parcelflow.operators.silver import committed_rows
 from parcelflow.schemas import LOAD_ORDER, LOAD_RUNS, LOAD_STATE
 from parcelflow.session import new_work_dir
 from parcelflow.sources import bronze
@@ -66,7 +67,8 @@ class Lake:
         return self.spark.read.schema(LOAD_STATE).parquet(self.state_path)
 
     def runs(self) -> DataFrame:
-        return self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
+        """One record for each table run. The log holds two: one from its start and one from its end."""
+        return closing_records(self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path))
 
     def state(self) -> dict[str, dict]:
         """Current state per table (nine small records, read to the driver)."""
@@ -189,12 +191,12 @@ def run_batch(lake: Lake, source: Tables, batch_id: str, ingestion_date: str,
         done = {r[0] for r in succeeded_tables(lake.runs(), batch_id).collect()}
     orders_state = state["shop_orders"]
     orders_before = orders_state.get("last_watermark")
-    if orders_state.get("last_batch_id") == batch_id:
+    if "shop_orders" in done or orders_state.get("last_batch_id") == batch_id:
         orders_before = lake.watermark_before("shop_orders", batch_id)
         if orders_before is None:
-            # A log seeded from one state record per table has no earlier record; the items'
-            # own watermark can only re-read, never skip.
-            orders_before = state["order_items"].get("last_watermark")
+            # The log may have been seeded with the newest state alone.
+            earlier = committed_rows(source["shop_orders"], lake.runs(), "shop_orders").where(F.col("batch_id") < batch_id)
+            orders_before = _ts_text(earlier.agg(F.max("order_purchase_timestamp")).first()[0])
     out: list[TableLoad] = []
     for table in LOAD_ORDER:
         st = state[table]

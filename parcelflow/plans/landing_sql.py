@@ -83,16 +83,18 @@ def _load_sql(restart: bool) -> str:
     """Manifest of one load over the given tables as source and load state.
 
     For a restart, tables with a SUCCESS record for the latest batch are
-    skipped; when the orders state already belongs to that batch, items
-    are selected by their own watermark.
+    skipped; when orders are among them, items are selected by the newest
+    purchase that committed batches before it brought.
     """
     batch = "(SELECT max(batch_id) FROM load_runs)"
     done = (f"(SELECT DISTINCT table_name FROM load_runs WHERE batch_id = {batch}"
             " AND status = 'SUCCESS')") if restart else "(SELECT NULL::VARCHAR AS table_name)"
     orders_bound = "(SELECT wts FROM w WHERE table_name = 'shop_orders')"
     if restart:
-        orders_bound = (f"(SELECT CASE WHEN last_batch_id = {batch} THEN"
-                        " (SELECT wts FROM w WHERE table_name = 'order_items')"
+        committed = ("batch_id NOT IN (SELECT batch_id FROM load_runs WHERE table_name = 'shop_orders'"
+                     " GROUP BY 1 HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0)")
+        orders_bound = (f"(SELECT CASE WHEN 'shop_orders' IN {done} THEN (SELECT max(order_purchase_timestamp)"
+                        f" FROM shop_orders WHERE batch_id < {batch} AND {committed})"
                         " ELSE wts END FROM w WHERE table_name = 'shop_orders')")
     return f"""
 WITH w AS (SELECT *, CASE WHEN last_watermark IS NULL OR trim(last_watermark) = '' THEN NULL

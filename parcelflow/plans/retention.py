@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import retention as R
 from parcelflow.plans.refresh import rebuild, write_whole
-from parcelflow.session import new_work_dir
+from parcelflow.session import new_work_dir, temporary_dir
 from parcelflow.sources.tables import Tables, read_table
 
 DEFAULT_CUTOFF = "2023-01-01 00:00:00"
@@ -23,18 +23,20 @@ def purge_inactive_customers(spark: SparkSession, source_dir: str, cutoff: str =
     has finished.
     """
     t, root = Tables(spark, source_dir), lake_dir or new_work_dir(spark, "retention")
-    work = new_work_dir(spark, "inactive")
-    orders = write_whole(R.orders_of_people(t.shop_orders, t.customers), f"{work}/orders")
-    people = write_whole(R.inactive_people(orders, cutoff), f"{work}/people")
-    removed = write_whole(orders.join(people, "person", "left_semi").select("order_id"), f"{work}/removed")
-    kept = {"customers": R.without_people(t.customers, people),
-            **{name: t[name].join(removed, "order_id", "left_anti").select(*t[name].columns) for name in R.ORDER_TABLES}}
-    counts = None
+    kept, counts = {}, None
+    # The work tables name the people, so they must not outlive the run.
+    with temporary_dir(spark, "inactive") as work:
+        orders = write_whole(R.orders_of_people(t.shop_orders, t.customers), f"{work}/orders")
+        people = write_whole(R.inactive_people(orders, cutoff), f"{work}/people")
+        removed = write_whole(orders.join(people, "person", "left_semi").select("order_id"), f"{work}/removed")
+        left = {"customers": R.without_people(t.customers, people),
+                **{name: t[name].join(removed, "order_id", "left_anti").select(*t[name].columns) for name in R.ORDER_TABLES}}
+        for name, rows in left.items():
+            rows.write.mode("overwrite").parquet(f"{root}/tables/{name}.parquet")
+            kept[name] = read_table(spark, f"{root}/tables", name)
     for name, rows in kept.items():
-        rows.write.mode("overwrite").parquet(f"{root}/tables/{name}.parquet")
-        kept[name] = read_table(spark, f"{root}/tables", name)
         both = (t[name].select(F.lit(1).alias("before"), F.lit(1).alias("removed"))
-                .unionByName(kept[name].select(F.lit(0).alias("before"), F.lit(-1).alias("removed")))
+                .unionByName(rows.select(F.lit(0).alias("before"), F.lit(-1).alias("removed")))
                 .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(f"rows_{c}") for c in ("before", "removed")))
                 .select(F.lit(name).alias("table_name"), "*"))
         counts = both if counts is None else counts.unionByName(both)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/parcelflow/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder under the checkpoint root that is deleted at the end, also after a failure."""
+    path = new_work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

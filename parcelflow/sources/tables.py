@@ -30,9 +30,13 @@ def _exact(field: T.StructField, given: T.DataType):
     if given == field.dataType:
         return c
     fits = c.try_cast(field.dataType)
+    lost = fits.isNull()
+    if isinstance(given, T.NumericType) and isinstance(field.dataType, T.NumericType):
+        # 1.5 can be cast to an integer, but does not fit one.
+        lost = lost | (fits.cast(given) != c)
     wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "),
                                    c.cast("string"))).cast(field.dataType)
-    return F.when(c.isNotNull() & fits.isNull(), wrong).otherwise(fits).alias(field.name)
+    return F.when(c.isNotNull() & lost, wrong).otherwise(fits).alias(field.name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -195,6 +195,24 @@ def test_restart_twice_skips_everything(spark, workdir, data_root):
     assert [r.status for r in restart_stopped_batch(spark, source, lake_dir).collect()] == ["SKIPPED"] * 9
 
 
+def test_restart_selects_items_by_the_watermark_before_the_batch(spark, workdir):
+    root, lake_dir = os.path.join(workdir, "src"), os.path.join(workdir, "lake")
+    orders = [order("a", purchase="2024-01-01 09:00:00", batch="20240102T020000"),
+              order("b", purchase="2024-01-02 09:00:00", batch="20240103T020000")]
+    _write_source(spark, root, orders, [item("a"), item("b"), item("b", 2)])
+    run = {"run_id": 1, "batch_id": "20240103T020000", "table_name": "shop_orders", "status": "SUCCESS"}
+    stopped = {**run, "run_id": 2, "table_name": "order_items", "status": "RUNNING"}
+    frame(spark, "load_runs", [run, stopped]).write.mode("overwrite").parquet(f"{root}/load_runs.parquet")
+    state = _state_rows("2024-01-02 09:00:00")
+    state[2]["last_batch_id"] = "20240103T020000"
+    frame(spark, "load_state", state).write.mode("overwrite").parquet(f"{root}/load_state.parquet")
+    loads = {r.table_name: r for r in restart_stopped_batch(spark, root, lake_dir).collect()}
+    assert loads["shop_orders"].status == "SKIPPED" and loads["order_items"].rows_extracted == 2
+    runs = Lake(spark, lake_dir).runs().collect()
+    # The table that had finished, the stopped attempt, and one record for each of the eight loads since.
+    assert len(runs) == 10 and [r.run_id for r in runs if r.status == "RUNNING"] == [2]
+
+
 def test_state_log_goes_on_from_its_own_records(spark, workdir):
     root, log = os.path.join(workdir, "src"), os.path.join(workdir, "state")
     _write_source(spark, root, [order("a", purchase="2024-01-01 00:00:00", batch="20240102T020000")],
@@ -212,6 +230,9 @@ def test_values_that_do_not_fit_are_errors(spark, workdir):
     df = frame(spark, "order_items", [item("a")]).withColumn("price", F.lit("123456789.12").cast("decimal(12,2)"))
     with pytest.raises(Exception, match="price"):
         bronze.write_batch(df, workdir, "order_items", "2024-01-02", "B1")
+    half = frame(spark, "order_items", [item("a")]).withColumn("order_item_id", F.lit(1.5))
+    with pytest.raises(Exception, match="order_item_id"):
+        bronze.write_batch(half, workdir, "order_items", "2024-01-02", "B1")
     with pytest.raises(ValueError, match="price"):
         bronze.write_batch(df.drop("price"), workdir, "order_items", "2024-01-02", "B2")
 
