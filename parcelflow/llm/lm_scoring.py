@@ -10,20 +10,25 @@ since most pairs are rare and would only say which documents are in the target.
 The counts grow with the corpus, so no process holds them all. Documents are
 dealt to blocks. Each block asks for every different word and pair in it once,
 the counts of all blocks are added up where their hashes lead, and the sums go
-back to the blocks that asked.
+back to the blocks that asked. A pass before counts tokens and words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm import text_arrays as ta
+from parcelflow.llm.work_tables import saved
 
-#: Bytes of text in a block, on average, and blocks for each bucket that adds up counts. Both bound a task's memory.
-BLOCK_BYTES, BLOCKS_PER_BUCKET = 5 << 20, 4
+#: Bytes of text in a block, on average. There are as many buckets as blocks, so this bounds the memory of all tasks.
+BLOCK_BYTES = 5 << 20
+#: The number of different words is worked out from so many of their smallest hashes. Up to so many words it is exact.
+LEAST_HASHES = 4096
 #: Weight of a word's own frequency against the words seen after the one before it.
 PRIOR = 100.0
 
@@ -39,7 +44,8 @@ _KIND[0x80:0xC0], _KIND[0xC3:0xE0] = _REST, _LETTER
 #: Stands before the first token of a text. Hashes of words are even and those of pairs odd.
 _START, _ODD = np.uint64(0), np.uint64(1)
 _ASKED = "bucket long, block long, grams binary, target binary, background binary"
-_TOLD = "block long, bucket long, target binary, background binary, n_words long, target_size long, background_size long"
+_TOLD = "block long, bucket long, target binary, background binary"
+_MEASURED = "doc_id long, n_tokens long, n_bytes long, hashes array<long>"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -102,6 +108,30 @@ def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return docs, (np.isin(ids, ids[marks]) & known)[~marks]
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens and bytes of each text, and in one more row the smallest hashes of words in all of them."""
+    least = np.zeros(0, np.uint64)
+    for batch in batches:
+        for texts in ta.chunks(batch.column(1)):
+            words = _find_tokens(texts)
+            least = np.union1d(least, np.maximum(ta.word_hashes(texts, words) & ~_ODD, np.uint64(2)))[:LEAST_HASHES]
+            n = texts.hi - texts.lo
+            yield pa.record_batch([batch.column(0).slice(texts.lo, n), pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(texts.offsets), pa.int64()),
+                                   pa.nulls(n, pa.list_(pa.int64()))], names=["doc_id", "n_tokens", "n_bytes", "hashes"])
+    yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([(least >> _ODD).astype(np.int64)], pa.list_(pa.int64()))],
+                          names=["doc_id", "n_tokens", "n_bytes", "hashes"])
+
+
+def _corpus_size(docs: DataFrame, target: DataFrame) -> tuple[int, int, int, int]:
+    """Bytes of text, different words, and tokens of the target and of all documents."""
+    measured = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_measure, _MEASURED))
+    n_bytes, size = measured.agg(F.coalesce(F.sum("n_bytes"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    inside = measured.join(target, "doc_id", "left_semi").agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    least = [r.hash for r in measured.select(F.explode("hashes").alias("hash")).distinct().orderBy("hash").limit(LEAST_HASHES).collect()]
+    n_words = len(least) if len(least) < LEAST_HASHES else round((LEAST_HASHES - 1) * 2**63 / least[-1])
+    return n_bytes, n_words, inside, size
+
+
 def _ask(buckets: int):
     """Every different word and pair of a block with its counts, dealt to buckets by the hash."""
     edges = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
@@ -116,9 +146,9 @@ def _ask(buckets: int):
         target[np.searchsorted(seen, part)] = counts
         cuts = [*np.searchsorted(seen, edges), len(seen)]
         block = rows.column("block")[0].as_py()
-        # Every bucket is asked, even for nothing, because each knows a part of the corpus' size.
         out = [(k, block, _packed(np.diff(seen[lo:hi], prepend=np.uint64(0))), _packed(target[lo:hi]), _packed(background[lo:hi].astype(np.uint64)))
-               for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
+               for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+        out = out or [(0, block, b"", b"", b"")]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 2 + [pa.binary()] * 3)],
                         names=["bucket", "block", "grams", "target", "background"])
 
@@ -131,16 +161,12 @@ def _tell(asked: pa.Table) -> pa.Table:
     seen, where = np.unique(np.concatenate(grams), return_inverse=True)
     sums = [np.bincount(where, np.concatenate([_unpacked(raw.as_py()) for raw in asked.column(name)]), len(seen)).astype(np.uint64)
             for name in ("target", "background")]
-    words = (seen & _ODD == 0) & (seen != _START)
-    sizes = [int(words.sum()), *(int(s[words].sum()) for s in sums)]
     parts = np.split(where, np.cumsum([len(g) for g in grams])[:-1])
-    n = len(parts)
-    return pa.table([asked.column("block"), asked.column("bucket"), *(pa.array([_packed(s[p]) for p in parts], pa.binary()) for s in sums),
-                     *(pa.array([size] * n, pa.int64()) for size in sizes)],
-                    names=["block", "bucket", "target", "background", "n_words", "target_size", "background_size"])
+    return pa.table([asked.column("block"), asked.column("bucket"), *(pa.array([_packed(s[p]) for p in parts], pa.binary()) for s in sums)],
+                    names=["block", "bucket", "target", "background"])
 
 
-def _score(rows: pa.Table, told: pa.Table) -> pa.Table:
+def _score(n_words: int, target_size: int, background_size: int, rows: pa.Table, told: pa.Table) -> pa.Table:
     """Mean losses of the documents of a block under both models, each without the document itself."""
     docs, chosen = _documents(rows)
     words, text, ends = _grams(docs.column("text"))
@@ -148,7 +174,7 @@ def _score(rows: pa.Table, told: pa.Table) -> pa.Table:
     means = [np.zeros(docs.num_rows)] * 2
     if len(ends):
         told = told.sort_by("bucket")
-        n_words, *sizes = (sum(told.column(name).to_pylist()) for name in ("n_words", "target_size", "background_size"))
+        sizes = [target_size, background_size]
         target, background = (np.concatenate([_unpacked(raw.as_py()) for raw in told.column(name)]).astype(float) for name in ("target", "background"))
         if not sizes[0]:
             target, sizes[0], chosen = background, sizes[1], np.ones(len(chosen), bool)
@@ -177,13 +203,14 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     target. NULL texts and those without tokens have NULL for all three
     figures. Without target documents both models are alike.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    chosen = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"))
+    n_bytes, *sizes = _corpus_size(docs, chosen)
     blocks = n_bytes // BLOCK_BYTES + 1
     # Rows without an id are dealt by their text.
     block = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(blocks))
-    marks = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("in_target"))
+    marks = chosen.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("in_target"))
     rows = (docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("in_target")).unionByName(marks)
             .select(block.alias("block"), "doc_id", "text", "in_target"))
-    told = rows.groupBy("block").applyInArrow(_ask(-(-blocks // BLOCKS_PER_BUCKET)), _ASKED).groupBy("bucket").applyInArrow(_tell, _TOLD)
-    found = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_score, _LOSSES)
+    told = rows.groupBy("block").applyInArrow(_ask(blocks), _ASKED).groupBy("bucket").applyInArrow(_tell, _TOLD)
+    found = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(lambda rows, told: _score(*sizes, rows, told), _LOSSES)
     return found.withColumn("score", F.col("background_loss") - F.col("target_loss"))

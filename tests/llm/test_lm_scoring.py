@@ -60,3 +60,10 @@ def test_without_target_nothing_is_preferred(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, "other")], "doc_id long, text string")
     assert [abs(r.score) < 1e-9 for r in lm.cross_entropy_difference(docs, docs.limit(0)).collect()] == [True, True]
     assert lm.cross_entropy_difference(docs.limit(0), docs).collect() == []
+
+
+def test_size_of_a_large_vocabulary(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "array_join(transform(sequence(0, 99), k -> concat('w', id * 50 + k)), ' ') AS text")
+    n_bytes, n_words, inside, size = lm._corpus_size(docs.repartition(4), docs.where("doc_id < 3").select("doc_id"))
+    assert (inside, size) == (300, 30000) and n_words == pytest.approx(15050, rel=0.06)
+    assert n_bytes == docs.selectExpr("sum(octet_length(text))").first()[0]
