@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import text_arrays as ta
 
-#: Labelled documents of each language to train on, and languages, at most.
-SAMPLE, LANGUAGES = 600, 500
+#: Labelled documents to train on, at most: of each language, and of all together. Every language has one at least.
+SAMPLE, WHOLE_SAMPLE = 600, 30_000
 #: Hash buckets for pairs and triples of bytes.
 BUCKETS = 2048
 RIDGE = 1e-3
@@ -116,14 +116,17 @@ def train(labelled: DataFrame) -> Coder | None:
     """Fit on rows of doc_id, text and lang; None without any.
 
     Trains on at most SAMPLE texts of each language, chosen by a hash of
-    doc_id, and on the LANGUAGES most frequent languages at most. Rows without
-    a text or a language are left out.
+    doc_id; on fewer where there are so many languages that they would be more
+    than WHOLE_SAMPLE. Rows without a text or a language are left out.
     """
     known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "lang")
+    counts = known.groupBy("lang").count()
+    each = max(1, min(SAMPLE, WHOLE_SAMPLE // max(counts.count(), 1)))
+    # Only a few times as many rows as are wanted are ranked, so a frequent language does not fill a task.
+    near_first = F.xxhash64("doc_id") < F.lit(-2.0**63) + F.lit(2.0**64) * 4 * (each + 10) / F.col("count")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    top = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    sample = (known.join(F.broadcast(top), "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= SAMPLE).select("doc_id", "lang"))
+    sample = (known.join(counts, "lang").where(near_first).withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= each).select("doc_id", "lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,26 +20,36 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.session import new_work_dir
+
 #: Characters before and after a candidate that count as its surroundings.
 AROUND = 48
 MASK = "[SECRET]"
-#: Labelled findings to train on, and words that count as common, at most.
-LABELLED_SAMPLE, COMMON_WORDS = 20_000, 1000
+#: Labelled findings to train on, at most.
+LABELLED_SAMPLE = 20_000
+#: Words with such a share of all words around candidates are common. There can't be more than 1 / COMMON_SHARE.
+COMMON_SHARE = 1e-4
 SECRET_FROM = 0.5
 
 #: Names that secrets are assigned to.
 KEY_NAMES = r"(?i)(secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
-#: What could be a secret: any value that is assigned to such a name, a password before the host of an address, and
-#: every run of 16 or more characters with a digit among them. Groups 1 and 3 stand before the candidate.
-_NAME = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]*?(?i:secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!or\b|ors\b)|bearer)[A-Za-z0-9_.-]{0,64}+"
+_SECRET_NAME = r"(?i:secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!or\b|ors\b)|bearer)"
+#: What could be a secret: a private key; the content of a tag, or any value, with such a name; a password after a user's
+#: name, as an option of a command or before the host of an address; and every run of 16 or more characters with a digit
+#: among them. In each pair the first group stands before the candidate.
+_KEY_BLOCK = r"(-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----)([^-]++(?:-[^-]++)*+)(?=-----END)"
+_TAG = rf"(<[A-Za-z0-9_.:-]*?{_SECRET_NAME}[A-Za-z0-9_.:-]*+>)([^<>\x00-\x1f]++)(?=</)"
+_NAME = rf"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]*?{_SECRET_NAME}[A-Za-z0-9_.-]{{0,64}}+"
 _VALUE = r"(?<=\")[^\"\x00-\x1f]++(?=\")|(?<=')[^'\x00-\x1f]++(?=')|(?<![\"'])[^\s\"'\x00-\x1f][^\s\x00-\x1f]*(?<![.,;:!?)\]}\"'])"
+_OPTION = r"((?<!\S)(?:-u|--user)[ \t=]*+[\"']?[^\s:\"'@/]++:)([^\s\"'/]++)"
 _RUN = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}+(?![\"']?[^\s\"',;)\]}<]))?+"
-CANDIDATE = (rf"({_NAME}[\"']?[ \t]{{0,4}}(?:=>|:=|[=:])[ \t]{{0,4}}(?:(?i:bearer|basic)[ \t]+)?[\"']?)({_VALUE})"
-             rf"|(://[^\s/:@]{{0,256}}:)([^\s/\x00-\x1f]+(?=@))|({_RUN})")
+CANDIDATE = (rf"{_KEY_BLOCK}|{_TAG}|({_NAME}[\"']?[ \t]*+(?:=>|:=|[=:])[ \t]*+(?:(?i:bearer|basic)[ \t]+)?[\"']?)({_VALUE})"
+             rf"|{_OPTION}|(://[^\s/:@]{{0,256}}:)([^\s/\x00-\x1f]+(?=@))|({_RUN})")
 _ASSIGNED = r"(?i)(secret|token|passw\w*|pwd|key|credentials?|auth\w*|bearer)[\"']?\s*([=:]|=>)?\s*[\"']?$"
 #: The end of an assignment to such a name, and of the user's name in an address.
-_SET = KEY_NAMES + r"[\w.-]*[\"']?[ \t]*(=>|:=|[=:])[ \t]*((bearer|basic)[ \t]+)?[\"']?$"
+_SET = KEY_NAMES + r"[\w.-]*([\"']?[ \t]*(=>|:=|[=:])[ \t]*((bearer|basic)[ \t]+)?[\"']?|[\w.:-]*>| KEY[A-Z ]*-----)$"
 _USER = r"://[^\s/:@]*:$"
+_LOGIN = r"(?<!\S)(-u|--user)[ =]?[\"']?[^\s:\"'@/]+:$"
 #: Values that stand for another one or say that there is none, and calls.
 _NO_VALUE = r"(?i)^(true|false|null|none|nil|undefined|required|optional|x+|[*.]+|[$%]?[{(<\[].*|\$\w+|[\w.]+\(.*)$"
 _FORMAT = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_.-]+)$"
@@ -54,7 +64,7 @@ def _count(text: Column, pattern: str) -> Column:
 
 def _parts(text: Column) -> Column:
     """The text cut at its candidates, which are every second part. U+0001 marks the cuts and is doubled before."""
-    marked = F.regexp_replace(F.replace(text, F.lit("\x01"), F.lit("\x01\x02")), CANDIDATE, "$1$3\x01\x03$2$4$5\x01\x03")
+    marked = F.regexp_replace(F.replace(text, F.lit("\x01"), F.lit("\x01\x02")), CANDIDATE, "$1$3$5$7$9\x01\x03$2$4$6$8$10$11\x01\x03")
     return F.split(marked, "\x01\x03")
 
 
@@ -72,21 +82,24 @@ def candidates(docs: DataFrame) -> DataFrame:
     after = F.array_join(F.slice("starts", F.col("k") + 2, F.lit(near)), "")
     return (docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(CANDIDATE))
             .select("doc_id", _parts(F.col("text")).alias("parts"))
-            .select("doc_id", "parts", F.transform("parts", lambda p: F.right(p, F.lit(AROUND))).alias("ends"),
+            .select("doc_id", "parts", F.transform("parts", lambda p: F.right(F.regexp_replace(p, "[ \t]{2,}+", " "), F.lit(AROUND))).alias("ends"),
                     F.transform("parts", lambda p: F.left(p, F.lit(AROUND))).alias("starts"), place.alias("k"))
             .select("doc_id", ((F.col("k") + 1) / 2).cast("int").alias("place"), part(F.col("k") + 1).alias("value"),
                     F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after")))
 
 
 def common_words(found: DataFrame) -> list[str]:
-    """The words that most often stand around candidates, at most COMMON_WORDS."""
+    """The words that make up at least COMMON_SHARE of all words around candidates, if they are there more than twice."""
     words = found.select(F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit("[a-z]{3,}"), 0)).alias("word"))
-    rows = words.groupBy("word").count().where("count > 2").orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
-    return [r.word for r in rows]
+    counts = words.groupBy("word").count().checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r.word for r in counts.where((F.col("count") > 2) & (F.col("count") >= COMMON_SHARE * total)).orderBy("word").collect()]
 
 
 def _in_user_part() -> Column:
-    return F.col("before").rlike(_USER) & F.col("after").startswith("@")
+    """Whether it follows a user's name, in an address or as an option. Numbers there are ports and group ids."""
+    option = F.col("before").rlike(_LOGIN) & ~F.col("value").rlike("^[0-9]+$")
+    return F.col("before").rlike(_USER) & F.col("after").startswith("@") | option
 
 
 def _like_prose() -> Column:
@@ -104,7 +117,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "changes": (F.size(F.split(value, kinds)) - 1) / size,
         "digits": _count(value, "0-9") / size,
         "capitals": _count(value, "A-Z") / size,
-        "different": F.size(F.array_distinct(F.split(F.left(value, F.lit(64)), ""))) / F.least(size, F.lit(64)),
+        "different": F.size(F.array_distinct(F.split(value, ""))) / F.least(size, F.lit(64)),
         "dots_and_slashes": (_count(value, "./") / size),
         "common": F.aggregate(known, F.lit(0), lambda total, w: total + F.length(w)) / size,
         "in_address": (F.col("before").rlike("(://|[@/?&#])[^ ]*$") | F.col("after").rlike("^[@:?&#]")).cast("double"),
@@ -156,7 +169,10 @@ def train(labelled: DataFrame, words: list[str]) -> PipelineModel | None:
     weight = F.when(F.col("label") == 1, sum(counts.values()) / counts[1.0]).otherwise(sum(counts.values()) / counts[0.0])
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, weightCol="weight", featureSubsetStrategy="sqrt",
                                     minInstancesPerNode=1, minWeightFractionPerNode=0.001)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows.withColumn("weight", weight))
+    path = new_work_dir(labelled.sparkSession, "forest")
+    Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows.withColumn("weight", weight)).save(path)
+    # As fitted, it holds on to the session through its training summary, and tasks could not always be sent with it.
+    return PipelineModel.load(path)
 
 
 def judge(found: DataFrame, model: PipelineModel | None, words: list[str]) -> DataFrame:

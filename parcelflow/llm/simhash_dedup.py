@@ -189,9 +189,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose doc_id is the smallest of their near-duplicate group.
 
-    Of rows that repeat a doc_id, one stays. Rows without a doc_id all stay.
+    Of rows that repeat a doc_id and its text, one stays; other texts under the
+    same doc_id stay with it. Rows without a doc_id all stay.
     """
+    text_hash = "text_hash_" + "_".join(docs.columns)
     groups = near_duplicates(docs, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    known = docs.join(kept.hint("merge"), docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    known = docs.join(kept.hint("merge"), docs["doc_id"] == kept["kept_id"], "left_semi")
+    known = known.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
     return known.unionByName(docs.where("doc_id IS NULL"))

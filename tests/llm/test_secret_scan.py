@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from parcelflow.llm import secret_scan as scan
 
 
@@ -88,6 +91,9 @@ def test_short_and_odd_passwords(spark):
     named = [('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), ("DB_PASSWORD=hunter2", "hunter2"), ("OAUTH2_CLIENT_SECRET=swordfish", "swordfish"),
              ("use postgres://admin:s3cr!t@db.example.com/x now", "s3cr!t"), ("at amqp://app:averylongpassword12345@mq.example.com", "averylongpassword12345"),
              ("passphrase: 'correct horse battery'", "correct horse battery"), ("Password: required", None), ("the author: somebody", None),
+             ("password:          hunter2x9", "hunter2x9"), ("<db.password>hunter2</db.password>", "hunter2"), ("curl -u admin:s3same https://x.example", "s3same"),
+             ("-----BEGIN RSA PRIVATE KEY-----\nMIIEpA\nIBAAKC/+x=\n-----END RSA PRIVATE KEY-----", "\nMIIEpA\nIBAAKC/+x=\n"),
+             ("docker run -u 1000:1000 image", None), ("<author>somebody</author>", None),
              ("see https://x.example:8080/a?mail=me@x.example", None), ("max_tokens=2048", None)]
     rows = [text for text, _ in named] * 4 + [text for text, _ in texts()]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
@@ -102,3 +108,12 @@ def test_verdicts_without_both_kinds(spark):
     assert {r.doc_id: r.text for r in scan.mask_secrets(docs).collect()} == dict(enumerate(rows))
     only = spark.createDataFrame([(1, "password=hunter2")], "doc_id long, text string")
     assert [r.text for r in scan.mask_secrets(only).collect()] == [f"password={scan.MASK}"]
+
+
+def test_verdicts_after_an_observed_write(spark, tmp_path):
+    """A session that has observed a write can't send itself to tasks; the forest must not need that."""
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.parquet(str(tmp_path / "rows"))
+    assert seen.get == {"n": 3}
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts())], "doc_id long, text string")
+    assert scan.find_secrets(docs).checkpoint().where("secret").count() == 80
