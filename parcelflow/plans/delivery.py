@@ -20,9 +20,10 @@ from parcelflow.operators import sketches as K
 from parcelflow.operators import places as P
 from parcelflow.operators import review_words as W
 from parcelflow.operators.silver import current_full, current_rows
-from parcelflow.plans.refresh import build_facts, read_facts, write_fact, write_whole
+from parcelflow.plans.refresh import build_facts, read_facts, write_whole
 from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import Tables
+from parcelflow.sources.yearly import write_years
 
 # Cut-off of the point-in-time seller history and the risk back-test.
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
@@ -48,7 +49,7 @@ def facts(spark: SparkSession, source_dir: str, gold_dir: str | None = None) ->
     if gold_dir is not None:
         return read_facts(spark, gold_dir)
     work = new_work_dir(spark, "facts")
-    perf = write_fact(performance(spark, source_dir), f"{work}/performance")
+    perf = write_years(performance(spark, source_dir), f"{work}/performance")
     return perf, G.risk_fact(perf, write_whole(G.seller_history(perf), f"{work}/seller_history"))
 
 
@@ -77,7 +78,7 @@ def shipping_distance(spark: SparkSession, source_dir: str):
 def delivery_performance_fact(spark: SparkSession, source_dir: str, gold_dir: str | None = None):
     """Writes the performance fact as Parquet by purchase year and returns it as written."""
     root = gold_dir or new_work_dir(spark, "gold")
-    return write_fact(performance(spark, source_dir), f"{root}/performance")
+    return write_years(performance(spark, source_dir), f"{root}/performance")
 
 
 def seller_history(spark: SparkSession, source_dir: str):
@@ -185,7 +186,7 @@ def seller_alerts(spark: SparkSession, source_dir: str, year=None, threshold: fl
 def geo_hotspots(spark: SparkSession, source_dir: str, year=None, gold_dir: str | None = None):
     # Both inputs read the fact with different columns; build it once.
     perf = (read_facts(spark, gold_dir)[0] if gold_dir is not None else
-            write_fact(performance(spark, source_dir), new_work_dir(spark, "performance")))
+            write_years(performance(spark, source_dir), new_work_dir(spark, "performance")))
     return Fd.geo_hotspots(A.distance_vs_late_rate(perf, year), A.state_risk(perf, year))
 
 
@@ -216,7 +217,7 @@ def estimated_delivery_error(spark: SparkSession, source_dir: str):
 def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
     s = silver(spark, source_dir)
     # History and scoring read the fact with different columns; build it once.
-    perf = write_fact(G.performance_fact(s), new_work_dir(spark, "performance"))
+    perf = write_years(G.performance_fact(s), new_work_dir(spark, "performance"))
     return I.risk_score_backtest(perf, s.orders, as_of)
 
 

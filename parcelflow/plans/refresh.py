@@ -16,6 +16,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.operators import changes as C
 from parcelflow.operators import gold as G
@@ -25,6 +26,7 @@ from parcelflow.schemas import CURRENT_SPECS, FULL_TABLES, INCREMENTAL_TABLES, S
 from parcelflow.session import new_work_dir
 from parcelflow.sources import versioned
 from parcelflow.sources.tables import Tables
+from parcelflow.sources.yearly import in_years, read_years, write_years, years_of
 
 
 def _next_version(spark: SparkSession, root: str) -> int:
@@ -32,14 +34,10 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return (v[-1] + 1) if v else 1
 
 
-def write_table(df: DataFrame, root: str, partition_by: str | None = None) -> str:
+def write_table(df: DataFrame, root: str) -> str:
     """Writes ``df`` as the next version of the table at ``root``; returns its folder."""
-    spark = df.sparkSession
-    path = versioned.version_path(root, _next_version(spark, root))
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    path = versioned.version_path(root, _next_version(df.sparkSession, root))
+    df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -89,12 +87,6 @@ def silver_upsert_batch(spark: SparkSession, source_dir: str, batch_id: str | No
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
 
 
-def write_fact(fact: DataFrame, root: str) -> DataFrame:
-    """Writes a fact by purchase year and returns it as written; readers skip other years and columns."""
-    path = write_table(fact, root, "order_purchase_year")
-    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact.columns)
-
-
 def write_whole(df: DataFrame, root: str) -> DataFrame:
     """Writes a table as its next version and returns it as written."""
     return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root))
@@ -112,15 +104,15 @@ def build_facts(spark: SparkSession, s: G.Silver, gold_dir: str) -> tuple[DataFr
 
     Returns both facts as written.
     """
-    perf = write_fact(G.performance_fact(s), f"{gold_dir}/performance")
+    perf = write_years(G.performance_fact(s), f"{gold_dir}/performance")
     history = write_whole(G.seller_history(perf), f"{gold_dir}/seller_history")
-    return perf, write_fact(G.risk_fact(perf, history), f"{gold_dir}/risk")
+    return perf, write_years(G.risk_fact(perf, history), f"{gold_dir}/risk")
 
 
 def read_facts(spark: SparkSession, gold_dir: str) -> tuple[DataFrame, DataFrame]:
     """The newest stored performance and risk facts."""
-    return tuple(read_table(spark, f"{gold_dir}/{name}", schema).select(*columns) for name, schema, columns in (
-        ("performance", G.PERFORMANCE_SCHEMA, G.PERFORMANCE_COLUMNS), ("risk", G.RISK_SCHEMA, G.RISK_COLUMNS)))
+    return tuple(read_years(spark, f"{gold_dir}/{name}", T.StructType.fromDDL(schema))
+                 for name, schema in (("performance", G.PERFORMANCE_SCHEMA), ("risk", G.RISK_SCHEMA)))
 
 
 def _year_counts(df: DataFrame, fact: str) -> DataFrame:
@@ -163,7 +155,8 @@ def apply_batch(s: G.Silver, batch: dict[str, DataFrame], perf: DataFrame, risk:
 
     Orders with a new order, item or review row are rebuilt from the merged
     current tables; every row of a seller that had or has a rebuilt row is
-    rescored with that seller's new history. Each table is written before the
+    rescored with that seller's new history. Both facts are rewritten only for
+    the purchase years of such rows; other years keep their files. Each table is written before the
     next step reads it, so nothing is computed twice. Applying a batch again
     gives the same tables.
     """
@@ -178,18 +171,21 @@ def apply_batch(s: G.Silver, batch: dict[str, DataFrame], perf: DataFrame, risk:
         .where(F.col("order_id").isNotNull()).distinct(), f"{lake_dir}/touched/orders")
     scoped = replace(merged, **{part: getattr(merged, part).join(touched, "order_id", "left_semi")
                                 for part in ("orders", "items", "reviews")})
-    new_perf = write_fact(perf.join(touched, "order_id", "left_anti")
-                          .unionByName(G.performance_fact(scoped)), f"{lake_dir}/gold/performance")
-    sellers = write_whole(
-        perf.unionByName(new_perf).join(touched, "order_id", "left_semi").select("seller_id")
-        .where(F.col("seller_id").isNotNull()).distinct(), f"{lake_dir}/touched/sellers")
-    rescore = new_perf.join(sellers, "seller_id", "left_semi").unionByName(
-        new_perf.where(F.col("seller_id").isNull()))
+    rebuilt = write_whole(G.performance_fact(scoped), f"{lake_dir}/touched/rows")
+    replaced = perf.join(touched, "order_id", "left_semi")
+    years = years_of(replaced.unionByName(rebuilt))
+    new_perf = write_years(perf.where(in_years(years)).join(touched, "order_id", "left_anti").select(*perf.columns).unionByName(rebuilt),
+                           f"{lake_dir}/gold/performance", years)
+    sellers = write_whole(replaced.unionByName(rebuilt).select("seller_id").where(F.col("seller_id").isNotNull()).distinct(),
+                          f"{lake_dir}/touched/sellers")
+    rescore = new_perf.join(sellers, "seller_id", "left_semi").unionByName(rebuilt.where(F.col("seller_id").isNull())).select(*perf.columns)
     history = write_whole(G.seller_history(rescore), f"{lake_dir}/touched/history")
-    kept = (risk.where(F.col("seller_id").isNotNull()).join(sellers, "seller_id", "left_anti")
-            .select(*risk.columns))
-    new_risk = write_fact(kept.unionByName(G.risk_fact(rescore.select(*perf.columns), history, model)),
-                          f"{lake_dir}/gold/risk")
+    years = years_of(rescore.unionByName(replaced))
+    kept = risk.where(in_years(years)).join(sellers, "seller_id", "left_anti").select(*risk.columns)
+    # Rows without a seller have no history, so only those of touched orders change.
+    kept = kept.where("seller_id IS NOT NULL").unionByName(
+        kept.where("seller_id IS NULL").join(touched, "order_id", "left_anti").select(*risk.columns))
+    new_risk = write_years(kept.unionByName(G.risk_fact(rescore, history, model)), f"{lake_dir}/gold/risk", years)
     return merged, new_perf, new_risk
 
 

@@ -10,6 +10,8 @@ A log is kept alike, but its versions hold only what each write added.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,6 +54,32 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all. An existing file is an error."""
+    fs, target, jvm = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, target, jvm = _fs(spark, path)
+    source = fs.open(target)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def file_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the files in a folder, none if it does not exist."""
+    fs, path, _ = _fs(spark, root)
+    return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
