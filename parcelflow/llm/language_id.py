@@ -121,11 +121,13 @@ def train(labelled: DataFrame) -> Coder | None:
     """
     known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "lang")
     counts = known.groupBy("lang").count()
-    each = max(1, min(SAMPLE, WHOLE_SAMPLE // max(counts.count(), 1)))
+    n = counts.count()
+    each = max(1, min(SAMPLE, WHOLE_SAMPLE // max(n, 1)))
     # Only a few times as many rows as are wanted are ranked, so a frequent language does not fill a task.
     near_first = F.xxhash64("doc_id") < F.lit(-2.0**63) + F.lit(2.0**64) * 4 * (each + 10) / F.col("count")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (known.join(counts, "lang").where(near_first).withColumn("place", F.row_number().over(order))
+    # A small table is sent to the rows; otherwise those of a frequent language would first meet in one task.
+    sample = (known.join(F.broadcast(counts) if n <= WHOLE_SAMPLE else counts, "lang").where(near_first).withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= each).select("doc_id", "lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
