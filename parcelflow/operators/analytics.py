@@ -8,7 +8,7 @@ orders with :func:`order_level`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions import exact_mean, mean_pct, pct, round_half_up, year_filter
@@ -121,6 +121,11 @@ def _band(col, pick):
     return expr
 
 
+def distance_band(distance: str) -> Column:
+    """The label of a distance's band; NULL for an unknown distance."""
+    return F.when(F.col(distance).isNotNull(), _band(F.col(distance), "label"))
+
+
 def distance_vs_late_rate(perf: DataFrame, year=None) -> DataFrame:
     """Item rows and seller-late rate per distance band (non-empty bands only)."""
     d = F.col("distance_km")

@@ -129,7 +129,8 @@ def _by_table(rules, kind):
     return groups
 
 
-def _parent_keys(tables: Mapping[str, DataFrame], rule: ReferenceRule) -> DataFrame:
+def parent_keys(tables: Mapping[str, DataFrame], rule: ReferenceRule) -> DataFrame:
+    """The distinct keys that a reference may name, as ``_k``."""
     return (tables[rule.parent].select(F.col(rule.parent_column).alias("_k"))
             .where(F.col("_k").isNotNull()).distinct())
 
@@ -150,7 +151,7 @@ def check_counts(tables: Mapping[str, DataFrame], rules: Sequence | None = None)
         elif isinstance(r, ReferenceRule):
             child = tables[r.table].select(F.col(r.column).alias("_k"))
             parts.append(
-                child.join(_parent_keys(tables, r), "_k", "left_anti")
+                child.join(parent_keys(tables, r), "_k", "left_anti")
                 .agg(F.count(F.lit(1)).alias("failed_count"))
                 .select(F.lit(r.check_name).alias("check_name"), "failed_count"))
     return _union(parts).select("check_name", F.col("failed_count").cast("bigint"))
@@ -189,7 +190,7 @@ def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence | None = None)
                          .select(*head, key_text(r.keys, "").alias("key_value"), payload))
         else:
             child = df.withColumn("_k", F.col(r.column))
-            parts.append(child.join(_parent_keys(tables, r), "_k", "left_anti").select(
+            parts.append(child.join(parent_keys(tables, r), "_k", "left_anti").select(
                 *head, key_text(ident, "").alias("key_value"), payload))
     return _union(parts)
 

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import alternatives
 from parcelflow.operators import analytics as A
+from parcelflow.operators import drivers
 from parcelflow.operators import findings as Fd
 from parcelflow.operators import gold as G
 from parcelflow.operators import hubs
 from parcelflow.operators import insights as I
 from parcelflow.operators import models as M
 from parcelflow.operators import sketches as K
+from parcelflow.operators import payments
 from parcelflow.operators import places as P
+from parcelflow.operators import purchase_features
 from parcelflow.operators import review_words as W
 from parcelflow.operators.silver import current_full, current_rows
 from parcelflow.plans.refresh import build_facts, read_facts, write_whole
@@ -315,3 +318,27 @@ def late_review_words(spark: SparkSession, source_dir: str):
     s = silver(spark, source_dir)
     return W.late_words(write_whole(W.word_counts(s.reviews, s.orders),
                                     new_work_dir(spark, "review-words")))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str):
+    s = silver(spark, source_dir)
+    return payments.reconcile_payments(s.orders, s.items,
+                                       current_full(Tables(spark, source_dir).order_payments, "order_payments"))
+
+
+def late_rate_drivers(spark: SparkSession, source_dir: str, year: int | None = None, gold_dir: str | None = None):
+    """Contributions to the change of the late rate from the year before ``year``, by default the newest."""
+    perf = (read_facts(spark, gold_dir)[0] if gold_dir is not None else
+            write_years(performance(spark, source_dir), new_work_dir(spark, "performance")))
+    newest = year or perf.agg(F.max("order_purchase_year")).first()[0]
+    return drivers.late_rate_drivers(perf, newest or 0)
+
+
+def purchase_time_features(spark: SparkSession, source_dir: str, open_days: int = 14, features_dir: str | None = None):
+    """Writes the training table of delivery models and returns it as written."""
+    root = features_dir or new_work_dir(spark, "purchase-features")
+    # Sellers, states and the items themselves each read these rows, so they are built once.
+    rows = write_whole(G.performance_rows(silver(spark, source_dir)).select(
+        *G.PERFORMANCE_COLUMNS, "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date"),
+        f"{root}/rows")
+    return write_whole(purchase_features.purchase_time_features(rows, open_days), f"{root}/features")

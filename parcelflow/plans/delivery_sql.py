@@ -608,6 +608,64 @@ def _hub_placement(k: int = 5) -> str:
 
 HUB_PLACEMENT_SQL = _hub_placement()
 
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH o AS {CURRENT_ORDERS_SQL},
+i AS (SELECT order_id, CASE WHEN count(*) = count(price + freight_value) THEN sum(price + freight_value) END AS due
+      FROM {CURRENT_ITEMS_SQL} GROUP BY 1),
+p AS (SELECT order_id, coalesce(sum(payment_value), 0) AS paid FROM (SELECT * FROM order_payments
+      QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential) = 1) GROUP BY 1),
+ids AS (SELECT order_id FROM o UNION SELECT order_id FROM i UNION SELECT order_id FROM p)
+SELECT ids.order_id, o.order_status, i.due, coalesce(p.paid, 0) AS paid, coalesce(p.paid, 0) - i.due AS difference,
+       CASE WHEN o.order_id IS NULL THEN 'no order' WHEN i.order_id IS NULL THEN 'no items' WHEN i.due IS NULL THEN 'unknown'
+            WHEN coalesce(p.paid, 0) = i.due THEN 'paid' WHEN coalesce(p.paid, 0) = 0 THEN 'unpaid'
+            WHEN p.paid < i.due THEN 'underpaid' ELSE 'overpaid' END AS outcome
+FROM ids LEFT JOIN o USING (order_id) LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id)"""
+
+LATE_RATE_DRIVERS_SQL = f"""{_W},
+newest AS (SELECT max(order_purchase_year) AS y FROM perf),
+known AS (
+    SELECT o.*, o.order_purchase_year = y AS is_new,
+           (SELECT CASE WHEN count(DISTINCT seller_id) > 1 THEN 'several' ELSE min(seller_id) END
+            FROM perf p WHERE p.order_id = o.order_id) AS seller,
+           CASE WHEN distance_km < 50 THEN '0-50 km' WHEN distance_km < 150 THEN '50-150 km' WHEN distance_km < 300 THEN '150-300 km'
+                WHEN distance_km < 600 THEN '300-600 km' WHEN distance_km < 1000 THEN '600-1000 km'
+                WHEN distance_km IS NOT NULL THEN '1000+ km' END AS distance
+    FROM olvl o, newest WHERE order_purchase_year IN (y - 1, y) AND is_delivery_late IS NOT NULL),
+parts AS (SELECT 'seller' AS dimension, seller AS segment, is_new, is_delivery_late AS late FROM known
+          UNION ALL SELECT 'customer_state', customer_state, is_new, is_delivery_late FROM known
+          UNION ALL SELECT 'distance', distance, is_new, is_delivery_late FROM known),
+counted AS (
+    SELECT dimension, segment, count(*) FILTER (WHERE NOT is_new) AS n0, count(*) FILTER (WHERE NOT is_new AND late = 1) AS l0,
+           count(*) FILTER (WHERE is_new) AS n1, count(*) FILTER (WHERE is_new AND late = 1) AS l1 FROM parts GROUP BY 1, 2),
+whole AS (SELECT count(*) FILTER (WHERE NOT is_new) AS t0, count(*) FILTER (WHERE is_new) AS t1,
+                 100.0 * avg(is_delivery_late) FILTER (WHERE NOT is_new) AS w0, 100.0 * avg(is_delivery_late) FILTER (WHERE is_new) AS w1
+          FROM known),
+rated AS (SELECT *, CASE WHEN n0 > 0 THEN 100.0 * l0 / n0 ELSE 100.0 * l1 / n1 END AS r0,
+                 CASE WHEN n1 > 0 THEN 100.0 * l1 / n1 ELSE 100.0 * l0 / n0 END AS r1 FROM counted)
+SELECT dimension, segment, n0 AS orders_before, l0 AS late_before, n1 AS orders_after, l1 AS late_after,
+       round((n0 / t0 + n1 / t1) / 2 * (r1 - r0), 6) AS rate_effect,
+       round((n1 / t1 - n0 / t0) * ((r0 + r1) / 2 - (w0 + w1) / 2), 6) AS mix_effect
+FROM rated, whole WHERE t0 > 0 AND t1 > 0"""
+
+PURCHASE_TIME_FEATURES_SQL = f"""{_W},
+timed AS (SELECT f.*, o.order_purchase_timestamp AS bought, o.order_delivered_carrier_date AS carrier,
+                 o.order_delivered_customer_date AS delivered
+          FROM perf f JOIN cur_orders o USING (order_id) WHERE o.order_purchase_timestamp IS NOT NULL),
+of_seller AS (
+    SELECT t.order_id, t.order_item_id, count(*) FILTER (WHERE e.carrier < t.bought) AS handovers,
+           avg(e.is_seller_late) FILTER (WHERE e.carrier < t.bought) AS late,
+           avg(e.seller_processing_days) FILTER (WHERE e.carrier < t.bought) AS days,
+           count(*) FILTER (WHERE e.bought >= t.bought - INTERVAL 14 DAY AND (e.carrier IS NULL OR e.carrier >= t.bought)) AS waiting
+    FROM timed t JOIN timed e ON e.seller_id = t.seller_id AND e.bought < t.bought GROUP BY 1, 2),
+of_state AS (
+    SELECT t.order_id, t.order_item_id, avg(e.is_delivery_late) AS late
+    FROM timed t JOIN timed e ON e.customer_state IS NOT DISTINCT FROM t.customer_state
+     AND e.bought < t.bought AND e.delivered < t.bought GROUP BY 1, 2)
+SELECT t.order_id, t.order_item_id, t.seller_id, coalesce(s.handovers, 0) AS seller_handovers, s.late AS seller_late_rate,
+       s.days AS seller_processing_days, coalesce(s.waiting, 0) AS seller_open_items, d.late AS state_late_rate,
+       t.distance_km, t.order_purchase_date, t.is_delivery_late
+FROM timed t LEFT JOIN of_seller s USING (order_id, order_item_id) LEFT JOIN of_state d USING (order_id, order_item_id)"""
+
 DELIVERY_SQL = {
     "hub_placement": HUB_PLACEMENT_SQL,
     "lower_risk_seller": LOWER_RISK_SELLER_SQL,
@@ -652,4 +710,7 @@ DELIVERY_SQL = {
     "repeat_customer_lateness": REPEAT_CUSTOMER_LATENESS_SQL,
     "clean_places": CLEAN_PLACES_SQL,
     "late_review_words": LATE_REVIEW_WORDS_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "late_rate_drivers": LATE_RATE_DRIVERS_SQL,
+    "purchase_time_features": PURCHASE_TIME_FEATURES_SQL,
 }

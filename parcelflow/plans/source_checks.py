@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.operators import conform as C
+from parcelflow.operators import load_quality as L
 from parcelflow.operators import profiling as P
 from parcelflow.operators import quality as Q
 from parcelflow.schemas import LOAD_ORDER
 from parcelflow.session import new_work_dir
+from parcelflow.sources import versioned
 from parcelflow.sources.tables import Tables
 
 
@@ -96,6 +99,38 @@ def quality_failing_rows(spark: SparkSession, source_dir: str, quarantine_dir: s
         "check_name", "table_name", "key_value", "rows")
 
 
+def quality_by_load(spark: SparkSession, source_dir: str, record_dir: str | None = None):
+    """Extends the stored record of failures per check and load by the loads it lacks, and returns it whole."""
+    return extend_quality_record(Tables(spark, source_dir), record_dir or new_work_dir(spark, "quality-by-load"))
+
+
+def extend_quality_record(t: Tables, root: str):
+    """Checks only loads after the last one recorded, and appends them to the record at ``root``.
+
+    Keys are written before the failures. A run that stops in between leaves
+    keys of a version without failures, which the next run replaces.
+    """
+    spark, rules = t.spark, L.load_rules()
+    record_schema, keys_schema = (T.StructType.fromDDL(s) for s in (L.RECORD_SCHEMA, L.KEYS_SCHEMA))
+    versions = versioned.committed_versions(spark, f"{root}/failures")
+    version = versions[-1] + 1 if versions else 1
+    record = versioned.read_log(spark, f"{root}/failures", record_schema)
+    # One row per check: the last load recorded and the failures up to it.
+    recorded = {r.check_name: r for r in record.groupBy("check_name").agg(
+        F.max("batch_id").alias("last"), F.sum("failed_new").alias("recorded")).collect()}
+    new = {table: t[table] for table in dict.fromkeys(r.parent for r in rules if isinstance(r, Q.ReferenceRule))}
+    for rule in rules:
+        last = recorded.get(rule.check_name)
+        new[rule.table] = t[rule.table] if last is None else t[rule.table].where(F.col("batch_id") > last.last)
+    keys = versioned.version_path(f"{root}/keys", version)
+    L.key_counts(new, rules).write.mode("overwrite").parquet(keys)
+    totals = spark.createDataFrame([(name, r.recorded) for name, r in recorded.items()], "check_name string, recorded bigint")
+    found = L.failures_by_load(new, rules, spark.read.schema(f"{L.KEYS_SCHEMA}, batch_id string").parquet(keys),
+                               versioned.read_log(spark, f"{root}/keys", keys_schema, below=version).drop("v"), totals)
+    versioned.write_version(found, f"{root}/failures", version)
+    return versioned.read_log(spark, f"{root}/failures", record_schema).drop("v")
+
+
 def conform_schema_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None):
     """Writes each table once, split into clean and quarantined rows; returns rule counts.
 

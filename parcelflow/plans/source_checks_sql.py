@@ -237,3 +237,20 @@ def _failing_sql() -> str:
 
 QUALITY_FAILING_ROWS_SQL = _failing_sql()
 SOURCE_CHECKS_SQL["quality_failing_rows"] = QUALITY_FAILING_ROWS_SQL
+
+
+def _by_load_sql() -> str:
+    """Row by row: the second stored row of a key, in load order, is the one that repeats it."""
+    parts = []
+    for check, table, kind, what in _FAILING:
+        if table in ("shop_orders", "order_items", "order_reviews"):
+            failed = f"({what})" if kind == "row" else f"row_number() OVER (PARTITION BY {', '.join(what)} ORDER BY batch_id) = 2"
+            parts.append(f"SELECT '{check}' AS check_name, batch_id, coalesce({failed}, false) AS failed FROM {table}")
+    return f"""
+SELECT check_name, batch_id, count(*) AS rows, count(*) FILTER (WHERE failed) AS failed_new,
+       CAST(sum(count(*) FILTER (WHERE failed)) OVER (PARTITION BY check_name ORDER BY batch_id) AS BIGINT) AS failed_total
+FROM ({' UNION ALL '.join(parts)}) GROUP BY 1, 2"""
+
+
+QUALITY_BY_LOAD_SQL = _by_load_sql()
+SOURCE_CHECKS_SQL["quality_by_load"] = QUALITY_BY_LOAD_SQL
