@@ -30,11 +30,6 @@ def order_level(perf: DataFrame, year=None) -> DataFrame:
     )
 
 
-def _orders(perf: DataFrame, year, orders: DataFrame | None) -> DataFrame:
-    """The given order rollup of the year, for callers that share one, or a new one."""
-    return order_level(perf, year) if orders is None else orders
-
-
 def available_years(perf: DataFrame) -> DataFrame:
     """Distinct non-NULL purchase years, newest first."""
     return (perf.where(F.col("order_purchase_year").isNotNull())
@@ -51,26 +46,28 @@ def yearly_summary(perf: DataFrame) -> DataFrame:
             .orderBy("year"))
 
 
-def late_rate_trend(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
+def late_rate_trend(perf: DataFrame, year=None) -> DataFrame:
     """Orders and late delivery rate per non-NULL purchase month, ascending."""
-    return (_orders(perf, year, orders).where(F.col("order_purchase_month").isNotNull())
+    return (order_level(perf, year).where(F.col("order_purchase_month").isNotNull())
             .groupBy(F.col("order_purchase_month").alias("period"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  mean_pct("is_delivery_late").alias("late_rate"))
             .orderBy("period"))
 
 
-def delivery_status_split(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
+def _delivery_status() -> Column:
+    return F.when(F.col("is_delivery_late") == 1, F.lit("Late Delivery")).otherwise(F.lit("On Time"))
+
+
+def delivery_status_split(perf: DataFrame, year=None) -> DataFrame:
     """Orders labelled 'Late Delivery' (flag 1) or 'On Time' (0 and NULL alike)."""
-    label = F.when(F.col("is_delivery_late") == 1, F.lit("Late Delivery")).otherwise(
-        F.lit("On Time"))
-    return (_orders(perf, year, orders).groupBy(label.alias("delivery_status"))
+    return (order_level(perf, year).groupBy(_delivery_status().alias("delivery_status"))
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def delay_reason(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
+def delay_reason(perf: DataFrame, year=None) -> DataFrame:
     """For late orders, mean of the per-order maxima of each stage; always one row."""
-    late = _orders(perf, year, orders).where(F.col("is_delivery_late") == 1)
+    late = order_level(perf, year).where(F.col("is_delivery_late") == 1)
     return late.agg(*[round_half_up(F.avg(c), 2).alias(c) for c in
                       ("seller_processing_days", "carrier_transit_days", "total_delivery_days")])
 
@@ -86,9 +83,9 @@ def top_risk_sellers(perf: DataFrame, year=None, min_orders: int = 20,
     return ranked.limit(limit) if limit is not None else ranked
 
 
-def state_risk(perf: DataFrame, year=None, orders: DataFrame | None = None) -> DataFrame:
+def state_risk(perf: DataFrame, year=None) -> DataFrame:
     """Per customer state, over orders with coordinates: orders, late rate, mean position."""
-    placed = _orders(perf, year, orders).where(
+    placed = order_level(perf, year).where(
         F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull())
     return (placed.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -99,6 +96,40 @@ def state_risk(perf: DataFrame, year=None, orders: DataFrame | None = None) -> D
                      F.col("customer_state").asc_nulls_last()))
 
 
+_STAGES = ("seller_processing_days", "carrier_transit_days", "total_delivery_days")
+
+
+def order_summary(orders: DataFrame) -> DataFrame:
+    """Orders summed by month, by delivery status, by customer state and as a whole, in a single pass.
+
+    :func:`order_panels` takes apart what this returns. It has one row per
+    month, status and state, however many orders there are.
+    """
+    late, placed = F.col("is_delivery_late") == 1, F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()
+    groups = ("period", "delivery_status", "customer_state")
+    return (orders.withColumns({"period": F.col("order_purchase_month"), "delivery_status": _delivery_status()})
+            .groupingSets([[g] for g in groups] + [[]], *groups)
+            .agg(F.grouping_id().alias("grouped_by"), F.count(F.lit(1)).alias("orders"), mean_pct("is_delivery_late").alias("late_rate"),
+                 F.count_if(placed).alias("placed_orders"),
+                 mean_pct(F.when(placed, F.col("is_delivery_late"))).alias("placed_late_rate"),
+                 *(round_half_up(F.avg(F.when(placed, F.col(f"customer_{c}"))), 4).alias(c) for c in ("lat", "lng")),
+                 *(round_half_up(F.avg(F.when(late, F.col(c))), 2).alias(c) for c in _STAGES)))
+
+
+def order_panels(summary: DataFrame) -> dict[str, DataFrame]:
+    """The results of the functions of these names, taken from an :func:`order_summary`."""
+    # A grouping id has a 0 bit for the column that its rows are grouped by.
+    by_month, by_status, by_state, whole = (summary.where(F.col("grouped_by") == n) for n in (0b011, 0b101, 0b110, 0b111))
+    return {
+        "late_rate_trend": by_month.where("period IS NOT NULL").select("period", F.col("orders").alias("total_orders"), "late_rate"),
+        "delivery_status_split": by_status.select("delivery_status", "orders"),
+        "state_risk": by_state.where("placed_orders > 0").select(
+            "customer_state", F.col("placed_orders").alias("orders"), F.col("placed_late_rate").alias("late_rate"), "lat", "lng"),
+        # Without any order there is still one row.
+        "delay_reason": whole.agg(*(F.max(c).alias(c) for c in _STAGES)),
+    }
+
+
 # Shipping distance bands: lower bound included, label and order number.
 DISTANCE_BANDS = [
     (50.0, "0-50 km", 1),

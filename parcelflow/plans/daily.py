@@ -31,13 +31,12 @@ def _panel(name: str, df: DataFrame, order: list | None = None) -> DataFrame:
                      F.to_json(F.struct(*cols)).alias("payload"))
 
 
-def dashboard_panels(perf: DataFrame, risk: DataFrame, orders: DataFrame, year) -> list[DataFrame]:
-    """Panels of one year; ``orders`` is the order rollup of that year."""
-    trend = A.late_rate_trend(perf, year, orders)
-    split = A.delivery_status_split(perf, year, orders)
-    reason = A.delay_reason(perf, year, orders)
+def dashboard_panels(perf: DataFrame, risk: DataFrame, summary: DataFrame, year) -> list[DataFrame]:
+    """Panels of one year; ``summary`` is the order summary of that year."""
+    of_orders = A.order_panels(summary)
+    trend, split = of_orders["late_rate_trend"], of_orders["delivery_status_split"]
+    reason, states = of_orders["delay_reason"], of_orders["state_risk"]
     sellers = A.top_risk_sellers(perf, year)
-    states = A.state_risk(perf, year, orders)
     bands = A.distance_vs_late_rate(perf, year)
     risk_trend = A.risk_level_trend(risk, year)
     kpis = A.overview_kpis(perf, risk, year, with_year=True)
@@ -84,8 +83,8 @@ def dashboard_snapshot(spark: SparkSession, source_dir: str, year="latest",
     perf, risk = build_facts(spark, G.Silver.from_tables(Tables(spark, source_dir)), root)
     if isinstance(year, str) and year.lower() == "latest":
         year = A.newest_year(perf).first()[0]
-    orders = write_whole(A.order_level(perf, year), f"{root}/orders")
-    return _union(dashboard_panels(perf, risk, orders, year))
+    summary = write_whole(A.order_summary(A.order_level(perf, year)), f"{root}/order_summary")
+    return _union(dashboard_panels(perf, risk, summary, year))
 
 
 def daily_end_to_end(spark: SparkSession, source_dir: str, lake_dir: str | None = None,

@@ -5,6 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import diff_rows, spark_rows
+from parcelflow.operators import analytics as A
 from parcelflow.plans import daily, delivery
 
 
@@ -27,6 +29,17 @@ def test_dashboard_panels_equal_the_single_queries(spark, data_root, tmp_path):
         spark, source, year).count()
 
 
+def test_one_scan_gives_all_panels_of_orders(spark, data_root, tmp_path):
+    perf = delivery.delivery_performance_fact(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "gold"))
+    for year in (None, 2023, 1999):
+        summary = A.order_summary(A.order_level(perf, year))
+        assert summary._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+        for name, panel in A.order_panels(summary).items():
+            columns, expected = spark_rows(getattr(A, name)(perf, year))
+            assert panel.columns == columns
+            assert diff_rows(spark_rows(panel)[1], expected) == [], (name, year)
+
+
 def test_daily_run_loads_every_table_and_reports_quality(spark, data_root, tmp_path):
     source = os.path.join(data_root, "sf0.001")
     out = daily.daily_end_to_end(spark, source, str(tmp_path / "lake"))
