@@ -2,11 +2,15 @@
 
 from decimal import Decimal
 
+import pytest
+
 from builders import frame, item, order, silver, ts
 from parcelflow.operators import changes as C
 from parcelflow.operators import gold as G
 from parcelflow.operators import insights as I
+from parcelflow.operators.hubs import place_hubs
 from parcelflow.operators.places import clean_places
+from parcelflow.operators.review_words import late_words, word_counts
 
 B1, B2, B3 = "20240302T020000", "20240304T020000", "20240306T020000"
 
@@ -86,3 +90,21 @@ def test_a_scorecard_counts_items_and_orders_apart(spark):
     perf = G.performance_fact(silver(spark, [order("a"), order("b", carrier="2024-03-04 10:00:00")], [item("a"), item("a", 2), item("b")]))
     risk = spark.createDataFrame([("s1", "HIGH"), ("s1", "LOW"), ("s1", "MEDIUM")], "seller_id string, risk_level string")
     assert [tuple(r) for r in I.seller_scorecard(perf, risk).collect()] == [("s1", "RJ", 3, 2, 33.33, 0.0, None, 1.67, 33.33)]
+
+
+def test_hubs_stand_where_most_distance_is_saved(spark):
+    places = spark.createDataFrame([(1, -23.0, -46.0), (2, -22.0, -46.0), (3, -10.0, -46.0)], "zip_code_prefix int, lat double, lng double")
+    demand = spark.createDataFrame([(-23.0, -46.0, 10), (-22.0, -46.0, 1), (-10.0, -46.0, 5)], "lat double, lng double, orders bigint")
+    hubs = place_hubs(demand, places, 2).orderBy("step").collect()
+    assert [(h.step, h.zip_code_prefix, h.orders) for h in hubs] == [(1, 1, 11), (2, 3, 5)]
+    degree = 6371 * 3.141592653589793 / 180
+    assert [h.mean_km for h in hubs] == pytest.approx([(1 + 5 * 13) * degree / 16, degree / 16])
+
+
+def test_a_word_counts_once_in_each_review(spark):
+    orders = [order("late", delivered="2024-03-15 10:00:00"), order("punctual"), order("lost", delivered=None)]
+    reviews = [{"review_id": o, "order_id": o, "review_comment_message": text} for o, text in (
+        ("late", "Atrasado! Muito ATRASADO"), ("punctual", "muito bom"), ("punctual", None), ("lost", "nada"))]
+    counts = word_counts(frame(spark, "order_reviews", reviews), frame(spark, "shop_orders", orders))
+    got = {r.word: (r.late_reviews, r.punctual_reviews, r.late_share, r.punctual_share, r.lift) for r in late_words(counts).collect()}
+    assert got == {"atrasado": (1, 0, 1.0, 0.0, None), "muito": (1, 1, 1.0, 1.0, 1.0), "bom": (0, 1, 0.0, 1.0, 0.0)}
