@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelflow.llm import lm_scoring as lm
@@ -67,3 +69,24 @@ def test_size_of_a_large_vocabulary(spark):
     n_bytes, n_words, inside, size = lm._corpus_size(docs.repartition(4), docs.where("doc_id < 3").select("doc_id"))
     assert (inside, size) == (300, 30000) and n_words == pytest.approx(15050, rel=0.06)
     assert n_bytes == docs.selectExpr("sum(octet_length(text))").first()[0]
+
+
+def test_order_of_hashes_that_differ_in_their_last_bits():
+    hashes = np.array([9 << 32, 7, 5, 7, 6, 5, 9 << 32], np.uint64)
+    assert lm._order(hashes).tolist() == [2, 5, 4, 1, 3, 0, 6]
+    assert lm._order(hashes[:0]).tolist() == []
+
+
+def test_each_block_is_told_the_sums_of_what_it_asked():
+    texts = [" ".join(f"w{k % 700}" for k in range(n, 3 * n)) for n in (400, 900)]
+    blocks = [pa.table({"block": [b, b], "doc_id": [b, b], "text": [t, None], "in_target": [False, b == 1]}) for b, t in enumerate(texts)]
+    asked = pa.concat_tables([lm._ask(50)(rows) for rows in blocks])
+    # Sixteen bytes for each word or pair, in one value for each bucket.
+    assert asked.schema.names == ["bucket", "block", "counts"] and asked.num_rows == 100
+    told = pa.concat_tables([lm._tell(asked.filter(pa.array(asked.column("bucket").to_numpy() == k))) for k in range(50)])
+    grams = [lm._with_pairs(words, ends) for words, _, ends in (lm._grams(rows.column("text")) for rows in blocks)]
+    for b, own in enumerate(grams):
+        sums, _ = lm._unpacked(told.filter(pa.array(told.column("block").to_numpy() == b)).column("counts"), lm._SUM)
+        seen = np.unique(own)
+        assert sums["background"].tolist() == [sum(int((g == s).sum()) for g in grams) for s in seen]
+        assert sums["target"].tolist() == [int((grams[1] == s).sum()) for s in seen]
